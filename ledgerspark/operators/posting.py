@@ -41,6 +41,13 @@ PLAN_COLUMNS = (
     "cost_code",
 )
 
+PLAN_SCHEMA = (
+    "row_id bigint, ruleset_id string, scenario_id string, row_category_auto string, "
+    "calc_tag string, row_category string, is_medic boolean, posting_line_type_id string, "
+    "posting_amount double, destination_bucket string, destination_entity string, "
+    "cost_code string"
+)
+
 # Rule-side tables are broadcast only while they stay under this many rows;
 # beyond it the planner's own join choice (shuffle join) takes over.
 BROADCAST_ROW_LIMIT = 2_000_000

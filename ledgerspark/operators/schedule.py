@@ -38,6 +38,10 @@ SCHEDULE_COLUMNS = (
     "total_activity_cost",
 )
 
+SCHEDULE_SCHEMA = ", ".join(
+    f"{c} {'int' if c in ('sheet_idx', 'row_idx') else 'string'}" for c in SCHEDULE_COLUMNS
+)
+
 
 def move_unscheduled(acts_wide: DataFrame) -> DataFrame:
     """Send itemised rows of ordinary sheets to 'Unscheduled Activities'.

@@ -15,6 +15,7 @@ from ledgerspark.operators import posting as P
 from ledgerspark.operators import rules as R
 from ledgerspark.operators.ordering import dense_index
 from ledgerspark.operators.overrides import apply_overrides, latest_overrides
+from ledgerspark.sources.csv import read_csv_text, write_csv
 from ledgerspark.sources.tables import read_table, record_version, versioned_path, write_version
 
 ACTIVITY_COLUMNS = (
@@ -352,3 +353,11 @@ def unmatched_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flagged.select(
         "row_id", "ruleset_id", "scenario_id", "row_category", "is_medic", reason.alias("reason")
     )
+
+
+def posting_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the posting plan as CSV with a header and NA for null; read it back as text."""
+    plan = posting_plan(spark, tables_dir)
+    path = write_csv(plan, versioned_path(spark, "posting_csv"))
+    record_version(spark, "posting_csv", path)
+    return read_csv_text(spark, path, list(P.PLAN_COLUMNS))

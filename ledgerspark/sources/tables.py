@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -94,3 +95,20 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
         return None
     last = log.orderBy(F.col("committed_at").desc(), F.col("path").desc()).select("path").first()
     return None if last is None else last["path"]
+
+
+def job_state_path(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Shared folder holding the durable progress of ``job`` over one input folder.
+
+    Keyed by the input folder, so runs over different portfolios never mix.
+    """
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/{job}/input={key}"
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """A progress log written as Parquet appends, or None before the first commit."""
+    try:
+        return spark.read.parquet(path)
+    except Exception:  # nothing committed yet
+        return None
