@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import posting as P
 from ledgerspark.operators import sheets as W
+from ledgerspark.operators.schedule import SCHEDULE_SCHEMA
 from ledgerspark.plans.posting import ACTIVITY_COLUMNS, _catalog, _context
 from ledgerspark.plans.workbooks import build_schedule, grid
 from ledgerspark.sources.tables import job_state_path, read_log, read_table
@@ -124,7 +125,8 @@ def workbook_ingest_resume(
             "target_sheet"
         ).parquet(sched_path)
         rows = (
-            spark.read.parquet(sched_path)
+            spark.read.schema(SCHEDULE_SCHEMA)
+            .parquet(sched_path)
             .groupBy("workbook_id")
             .agg(F.count(F.lit(1)).alias("schedule_rows"))
         )

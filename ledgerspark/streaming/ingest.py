@@ -132,11 +132,14 @@ def workbook_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
             return
         ids = batch.distinct()
         if done:
-            seen = session.read.parquet(*[f"{p}/_workbooks" for p in done.values()])
+            seen = session.read.schema("workbook_id string").parquet(
+                *[f"{p}/_workbooks" for p in done.values()]
+            )
             ids = ids.join(seen, "workbook_id", "left_anti")
         path = f"{state}/schedule/epoch={epoch}"
         ids.write.mode("overwrite").parquet(f"{path}/_workbooks")
-        new_cells = cells.join(session.read.parquet(f"{path}/_workbooks"), "workbook_id", "left_semi")
+        landed = session.read.schema("workbook_id string").parquet(f"{path}/_workbooks")
+        new_cells = cells.join(landed, "workbook_id", "left_semi")
         build_schedule(new_cells, W.layout(new_cells)).write.mode("overwrite").parquet(
             f"{path}/rows"
         )
@@ -146,4 +149,5 @@ def workbook_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     done = committed_paths(spark, log_path)
     if not done:
         return spark.createDataFrame([], SCHEDULE_SCHEMA)
-    return spark.read.parquet(*[f"{p}/rows" for p in done.values()]).select(*SCHEDULE_COLUMNS)
+    rows = spark.read.schema(SCHEDULE_SCHEMA).parquet(*[f"{p}/rows" for p in done.values()])
+    return rows.select(*SCHEDULE_COLUMNS)

@@ -1,4 +1,4 @@
-"""Shared Spark session and data locations for the test suite."""
+"""Shared Spark session, data locations and small-table helpers for the tests."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
@@ -46,4 +47,20 @@ def sf01(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
-    return os.path.join(data_root, "odd")
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables beside the scale folders")
+    return path
+
+
+@pytest.fixture()
+def tables_dir(tmp_path):
+    """A fresh folder into which a test lands its own input tables."""
+    return str(tmp_path / "tables")
+
+
+def land(tables_dir: str, **tables: DataFrame) -> str:
+    """Write each DataFrame as ``<name>.parquet`` under ``tables_dir``."""
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{tables_dir}/{name}.parquet")
+    return tables_dir
