@@ -118,26 +118,33 @@ def sanitise_name(c: Column) -> Column:
     return F.when(c.isNull(), F.lit("NA.")).otherwise(named)
 
 
-def sanitise_names(cells: Column) -> Column:
-    """Sanitise a header row and make the names unique, left to right.
+def unique_names(clean: Column) -> Column:
+    """Make sanitised names unique, left to right.
 
-    A name equal to k earlier names gets the suffix '.k'.
+    A name equal to k earlier names gets the suffix '.k'. One left-to-right
+    ``aggregate`` carries the names seen so far, so ``clean`` is evaluated
+    once even when the optimizer inlines it.
     """
-    clean = F.transform(cells, sanitise_name)
-    return F.transform(
-        clean,
-        lambda name, i: F.when(
-            F.size(F.filter(F.slice(clean, 1, i), lambda prev: prev == name)) > 0,
-            F.concat(
-                name,
-                F.lit("."),
-                F.size(F.filter(F.slice(clean, 1, i), lambda prev: prev == name)).cast(
-                    "string"
-                ),
-            ),
-        ).otherwise(name),
+    start = F.struct(
+        F.array().cast("array<string>").alias("seen"),
+        F.array().cast("array<string>").alias("out"),
     )
 
+    def step(acc: Column, name: Column) -> Column:
+        k = F.size(F.filter(acc["seen"], lambda prev: prev == name))
+        named = F.when(k > 0, F.concat(name, F.lit("."), k.cast("string"))).otherwise(name)
+        return F.struct(
+            F.array_append(acc["seen"], name).alias("seen"),
+            F.array_append(acc["out"], named).alias("out"),
+        )
+
+    return F.aggregate(clean, start, step, lambda acc: acc["out"])
+
+
+def sanitise_names(cells: Column) -> Column:
+    """Sanitise a header row and make the names unique (for a small frame or a test)."""
+    return unique_names(F.transform(cells, sanitise_name))
+
 
 def cell(cells: Column, pos: Column | int) -> Column:
     """Cell ``pos`` (1-based) of a row, null past the end or for a null position."""

@@ -29,7 +29,8 @@ from ledgerspark.functions.text import (
     blank_to_null,
     cell,
     label_trim,
-    sanitise_names,
+    sanitise_name,
+    unique_names,
     visit_count,
     visit_number,
 )
@@ -72,6 +73,19 @@ def _pos(names: Column, name: str) -> Column:
     return F.when(p > 0, p)
 
 
+def per_sheet_side(per_sheet: DataFrame) -> DataFrame:
+    """Mark a one-row-per-sheet table as the build side of its join with the grid.
+
+    The grid and the table are both hash-partitioned on the sheet key, so the
+    windows that follow reuse that partitioning and the grid is shuffled
+    once. Without the hint the static planner may broadcast the grid itself,
+    whose compressed file size looks smaller than the table's estimate;
+    adaptive execution still broadcasts the per-sheet table when its runtime
+    size is small.
+    """
+    return per_sheet.hint("shuffle_hash")
+
+
 def is_header_row(cells: Column) -> Column:
     """The row holds each header signature cell exactly, at any position."""
     conds = [F.array_position(cells, h) > 0 for h in HEADER_SIGNATURE]
@@ -83,19 +97,29 @@ def sheet_facts(grid: DataFrame) -> DataFrame:
 
     For each label ('Study', 'Study Id') only the first row whose trimmed
     first cell matches counts; a blank value there gives null.
+
+    Only label and header rows - a few per sheet - reach the aggregation that
+    keeps whole rows, so the full grid is never sorted for it.
     """
     label = label_trim(cell(F.col("cells"), 1))
     value = label_trim(cell(F.col("cells"), 2))
+    header = is_header_row(F.col("cells"))
+    candidates = grid.where(label.isin("Study", "Study Id") | header).select(
+        *SK, "row_idx", "cells", label.alias("_label"), value.alias("_value"), header.alias("_is_header")
+    )
 
     def first(cond: Column, v: Column) -> Column:
         return F.min(F.when(cond, F.struct(F.col("row_idx"), v)))
 
-    return grid.groupBy(*SK).agg(
-        F.min("sheet_name").alias("sheet_name"),
-        first(label == "Study", value.alias("v")).alias("_study"),
-        first(label == "Study Id", value.alias("v")).alias("_cpms"),
-        first(is_header_row(F.col("cells")), F.col("cells").alias("v")).alias("_header"),
+    found = candidates.groupBy(*SK).agg(
+        first(F.col("_label") == "Study", F.col("_value").alias("v")).alias("_study"),
+        first(F.col("_label") == "Study Id", F.col("_value").alias("v")).alias("_cpms"),
+        first(F.col("_is_header"), F.col("cells").alias("v")).alias("_header"),
     )
+    # A sheet's name is fixed by its file; distinct (key, name) pairs
+    # aggregate by hash before the shuffle.
+    sheets = grid.select(*SK, "sheet_name").distinct()
+    return sheets.join(found, SK, "left")
 
 
 def layout(grid: DataFrame) -> DataFrame:
@@ -106,15 +130,16 @@ def layout(grid: DataFrame) -> DataFrame:
     between them. ``has_ua_sheet`` tells whether the sheet's workbook already
     has a sound 'Unscheduled Activities' sheet.
     """
-    facts = sheet_facts(grid)
-    names = sanitise_names(F.col("_header.v"))
+    facts = sheet_facts(grid).withColumn(
+        "_clean", F.transform(F.col("_header.v"), sanitise_name)
+    )
     out = facts.select(
         *SK,
         "sheet_name",
         blank_to_null(F.col("_study.v")).alias("study"),
         blank_to_null(F.col("_cpms.v")).alias("cpms_id"),
         F.col("_header.row_idx").alias("header_row"),
-        F.when(F.col("_header").isNotNull(), names).alias("names"),
+        F.when(F.col("_header").isNotNull(), unique_names(F.col("_clean"))).alias("names"),
     )
     cost, total = _pos(F.col("names"), "Activity.Cost"), _pos(F.col("names"), "Total.Activity.Cost")
     out = out.withColumns({"cost_pos": cost, "total_pos": total})
@@ -149,7 +174,7 @@ def layout(grid: DataFrame) -> DataFrame:
 def body_rows(grid: DataFrame, lay: DataFrame) -> DataFrame:
     """Rows after the first header of every sheet that has one, with its layout."""
     with_header = lay.where(F.col("header_row").isNotNull()).drop("sheet_name")
-    joined = grid.join(with_header, SK)
+    joined = grid.join(per_sheet_side(with_header), SK)
     return joined.where(F.col("row_idx") > F.col("header_row"))
 
 
@@ -215,7 +240,7 @@ def sections(grid: DataFrame, lay: DataFrame | None = None) -> DataFrame:
     """Rows from each sheet's first header on, numbered by the headers above them."""
     lay = layout(grid) if lay is None else lay
     with_header = lay.where(F.col("header_row").isNotNull()).select(*SK, "header_row")
-    rows = grid.join(with_header, SK).where(F.col("row_idx") >= F.col("header_row"))
+    rows = grid.join(per_sheet_side(with_header), SK).where(F.col("row_idx") >= F.col("header_row"))
     rows = rows.withColumn("is_header", is_header_row(F.col("cells")))
     running = Window.partitionBy(*SK).orderBy("row_idx").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*SK)
@@ -271,16 +296,22 @@ def table_cells(grid: DataFrame) -> DataFrame:
     """Already-tabular sheets as long (row, column, value) cells.
 
     The lowest row of each sheet names the columns, spaces replaced by '.'.
+    One window over the sheet key finds that row, so the grid is shuffled
+    once and never aggregated whole.
     """
-    heads = grid.groupBy(*SK).agg(F.min(F.struct("row_idx", "cells")).alias("_h")).select(
-        *SK,
-        F.col("_h.row_idx").alias("_head_row"),
-        F.transform("_h.cells", lambda x: F.replace(x, F.lit(" "), F.lit("."))).alias("_names"),
+    sheet = Window.partitionBy(*SK).orderBy("row_idx").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
     )
-    rows = grid.join(heads, SK).where(F.col("row_idx") > F.col("_head_row"))
-    exploded = rows.select(
-        *ROW_KEY, "_names", F.posexplode("cells").alias("_p", "cell_value")
+    rows = grid.select(
+        *ROW_KEY,
+        "cells",
+        F.first("row_idx").over(sheet).alias("_head_row"),
+        F.first("cells").over(sheet).alias("_head"),
+    ).where(F.col("row_idx") > F.col("_head_row"))
+    named = rows.withColumn(
+        "_names", F.transform("_head", lambda x: F.replace(x, F.lit(" "), F.lit(".")))
     )
+    exploded = named.select(*ROW_KEY, "_names", F.posexplode("cells").alias("_p", "cell_value"))
     return exploded.where(
         F.col("cell_value").isNotNull() & (F.col("_p") < F.size("_names"))
     ).select(

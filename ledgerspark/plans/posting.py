@@ -101,9 +101,13 @@ def posting_plan_with_overrides(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def all_scenario_context(activities: DataFrame) -> DataFrame:
-    """Context with every activity repeated under each of the eight scenarios."""
+    """Context with every activity repeated under each of the eight scenarios.
+
+    Category, medic flag and cost do not depend on the scenario, so they are
+    derived once per activity and the rows are repeated afterwards.
+    """
     scenarios = F.array(*[F.lit(s) for s in P.ALL_SCENARIOS])
-    return _context(activities.withColumn("scenario_id", F.explode(scenarios)))
+    return _context(activities).withColumn("scenario_id", F.explode(scenarios))
 
 
 def posting_plan_all_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:

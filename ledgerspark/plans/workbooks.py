@@ -295,6 +295,8 @@ def posting_plan_from_workbooks(
 ) -> DataFrame:
     """Post the workbook schedule directly, one job from grids to ledger lines.
 
+    The schedule is landed as a table first, so the numbering, validation
+    and posting passes read it instead of normalising the workbooks again.
     Schedule rows are numbered densely in (workbook, sheet, row, visit) order
     and carry no organisations, tag, scenario or ruleset, so the parameters
     apply. Visit costs are never posted: they already include the market
@@ -303,9 +305,9 @@ def posting_plan_from_workbooks(
     from ledgerspark.plans.posting import _catalog, plan_from_context
 
     g, lay = _prepared(spark, tables_dir)
-    sched = build_schedule(g, lay)
+    landed = read_schedule(spark, publish_schedule(spark, build_schedule(g, lay)))
     numbered = dense_index(
-        sched, ["workbook_id", "sheet_idx", "row_idx", "visit_number"], out_col="row_id"
+        landed, ["workbook_id", "sheet_idx", "row_idx", "visit_number"], out_col="row_id"
     ).select("row_id", "activity_type", "staff_role", "activity_cost")
     ctx = P.derive_context(P.conform_input(numbered, scenario_id, ruleset_id))
     return plan_from_context(

@@ -27,9 +27,25 @@ INPUT_TABLES = (
 OUTPUT_DIR_KEY = "spark.ledgerspark.outputDir"
 
 
+# Tables that grow with the portfolio. The rule catalog stays small and is
+# read as it is.
+GROWING_TABLES = ("sheet_cells", "workbook_uploads", "activity_rows", "tag_overrides", "cost_batches")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table of a portfolio folder, as stored."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """One input table of a portfolio folder.
+
+    A growing table whose files yield fewer scan partitions than the cluster
+    has cores is spread over that many partitions, so a small portfolio does
+    not run its whole job in one task. A large one is split by the scan
+    itself and is left untouched: no extra shuffle is planned for it.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if name in GROWING_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def output_root(spark: SparkSession) -> str:
