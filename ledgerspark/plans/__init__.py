@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
@@ -13,5 +14,10 @@ def reference_sql_names() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """The SQL statement (DuckDB dialect, tables as views) stating a job's result."""
-    return (_HERE / f"{name}.sql").read_text()
+    """The SQL statement (DuckDB dialect, tables as views) stating a job's result.
+
+    ``{{other}}`` inside a statement stands for the statement of job
+    ``other``, so a statement can build on another job's result.
+    """
+    text = (_HERE / f"{name}.sql").read_text()
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: reference_sql(m.group(1)), text)
