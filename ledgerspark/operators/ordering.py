@@ -5,9 +5,12 @@ Instead the rows are range-partitioned on the ordering keys and sorted within
 each partition; each row's position inside its partition comes from
 ``monotonically_increasing_id`` and each partition's offset from a prefix sum
 over the per-partition counts. Those counts have one row per partition, a
-number fixed by configuration, so they are safe to broadcast. The range
-exchange appears twice in the plan and Spark reuses it, so the data is
-shuffled once.
+number fixed by configuration, so they are safe to broadcast.
+
+The range-partitioned rows are materialised before the counts are taken: two
+separate range exchanges may sample different bounds, and a recomputed
+partition after a lost executor must keep its numbers. Both sides therefore
+read the same stored partitions.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.sources.tables import materialise
+
 
 def dense_index(
     df: DataFrame,
@@ -29,14 +34,15 @@ def dense_index(
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = materialise(
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn(
             "_local",
             F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33),
-        )
+        ),
+        "dense_index",
     )
     offsets = (
         ranged.groupBy("_pid")

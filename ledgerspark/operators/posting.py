@@ -157,7 +157,7 @@ def derive_context(df: DataFrame) -> DataFrame:
     ).withColumn("row_category", F.coalesce(F.col("calc_tag"), F.col("row_category_auto")))
 
 
-def _case_join(facts: DataFrame, cases: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
+def case_join(facts: DataFrame, cases: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
     """Join facts to resolved rule cases on exact keys and a null-safe medic flag."""
     f, c = facts.alias("f"), cases.alias("c")
     cond = [F.col(f"f.{k}") == F.col(f"c.{k}") for k in keys]
@@ -168,7 +168,7 @@ def _case_join(facts: DataFrame, cases: DataFrame, keys: tuple[str, ...], how: s
 
 def fan_out(ctx: DataFrame, catalog: RuleCatalog) -> DataFrame:
     """One row per activity and distinct line type its case calls for."""
-    return _case_join(
+    return case_join(
         ctx, catalog.line_cases, ("ruleset_id", "scenario_id", "row_category"), "inner"
     )
 
@@ -186,7 +186,7 @@ def price(lines: DataFrame, catalog: RuleCatalog, mff_rate: float = DEFAULT_MFF)
 
 def route(lines: DataFrame, catalog: RuleCatalog) -> DataFrame:
     """Add the winning routing rule and its destination bucket (null when none)."""
-    return _case_join(
+    return case_join(
         lines, catalog.route_cases, ("ruleset_id", "scenario_id", "posting_line_type_id"), "left"
     )
 
@@ -244,7 +244,7 @@ def case_counts(ctx: DataFrame) -> DataFrame:
 
 def lines_by_case(counts: DataFrame, catalog: RuleCatalog) -> DataFrame:
     """Line types each counted case produces, with how many lines that makes."""
-    return _case_join(
+    return case_join(
         counts, catalog.line_cases, ("ruleset_id", "scenario_id", "row_category"), "inner"
     )
 
@@ -260,7 +260,7 @@ def missing_amounts(case_lines: DataFrame, catalog: RuleCatalog) -> DataFrame:
 
 def missing_routes(case_lines: DataFrame, catalog: RuleCatalog) -> DataFrame:
     """Produced (ruleset, scenario, line type) lines no routing rule places."""
-    routed = _case_join(
+    routed = case_join(
         case_lines, catalog.route_cases, ("ruleset_id", "scenario_id", "posting_line_type_id"), "left"
     )
     return (

@@ -296,7 +296,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = ctx.groupBy(*P.CASE_KEYS, F.col("cost").isNull().alias("cost_null")).agg(
         F.count(F.lit(1)).alias("activities")
     )
-    per_case = P._case_join(
+    per_case = P.case_join(
         counts, catalog.line_cases, ("ruleset_id", "scenario_id", "row_category"), "left"
     ).join(catalog.priced_types.withColumn("priced", F.lit(True)), "posting_line_type_id", "left")
     case_totals = per_case.groupBy(*P.CASE_KEYS, "cost_null", "activities").agg(
@@ -334,7 +334,7 @@ def unmatched_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
     cases = catalog.line_cases.select(
         "ruleset_id", "scenario_id", "row_category", "is_medic"
     ).distinct()
-    unmatched = P._case_join(ctx, cases, ("ruleset_id", "scenario_id", "row_category"), "left_anti")
+    unmatched = P.case_join(ctx, cases, ("ruleset_id", "scenario_id", "row_category"), "left_anti")
     rulesets = F.broadcast(dist.select("ruleset_id").distinct().withColumn("_r", F.lit(True)))
     scen = F.broadcast(
         dist.select("ruleset_id", "scenario_id").distinct().withColumn("_s", F.lit(True))

@@ -295,8 +295,9 @@ def posting_plan_from_workbooks(
 ) -> DataFrame:
     """Post the workbook schedule directly, one job from grids to ledger lines.
 
-    The schedule is landed as a table first, so the numbering, validation
-    and posting passes read it instead of normalising the workbooks again.
+    The schedule and then its numbered rows are landed as tables, so the
+    numbering, validation and posting passes each read a table instead of
+    normalising the workbooks or range-shuffling the schedule again.
     Schedule rows are numbered densely in (workbook, sheet, row, visit) order
     and carry no organisations, tag, scenario or ruleset, so the parameters
     apply. Visit costs are never posted: they already include the market
@@ -306,9 +307,11 @@ def posting_plan_from_workbooks(
 
     g, lay = _prepared(spark, tables_dir)
     landed = read_schedule(spark, publish_schedule(spark, build_schedule(g, lay)))
-    numbered = dense_index(
+    numbered_path = versioned_path(spark, "posting_input_from_workbooks")
+    dense_index(
         landed, ["workbook_id", "sheet_idx", "row_idx", "visit_number"], out_col="row_id"
-    ).select("row_id", "activity_type", "staff_role", "activity_cost")
+    ).select("row_id", "activity_type", "staff_role", "activity_cost").write.parquet(numbered_path)
+    numbered = spark.read.parquet(numbered_path)
     ctx = P.derive_context(P.conform_input(numbered, scenario_id, ruleset_id))
     return plan_from_context(
         spark, ctx, _catalog(spark, tables_dir), mff_rate, table="posting_plan_from_workbooks"

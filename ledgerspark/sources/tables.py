@@ -128,3 +128,18 @@ def read_log(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path)
     except Exception:  # nothing committed yet
         return None
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Cut the lineage of ``df`` so every later use reads the same rows.
+
+    Uses ``checkpoint()`` into the session's checkpoint folder when the
+    cluster names one; otherwise writes a table under the output root and
+    reads it back.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = versioned_path(spark, f"_materialised/{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
