@@ -42,8 +42,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     if name in GROWING_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            scan_partitions = df.rdd.getNumPartitions()
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            return df
+        if scan_partitions < cores:
             df = df.repartition(cores)
     return df
 
@@ -138,7 +142,11 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     reads it back.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
+    try:
+        has_dir = bool(spark.sparkContext.getCheckpointDir())
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        has_dir = bool(spark.conf.get("spark.checkpoint.dir", None))
+    if has_dir:
         return df.checkpoint(eager=True)
     path = versioned_path(spark, f"_materialised/{name}")
     df.write.parquet(path)
