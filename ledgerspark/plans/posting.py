@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.text import parse_cost
+from ledgerspark.functions import text as T
 from ledgerspark.operators import posting as P
 from ledgerspark.operators import rules as R
 from ledgerspark.operators.ordering import dense_index
@@ -156,10 +156,10 @@ def medic_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acts.select("row_id", "staff_role", P.medic_flag(F.col("staff_role")).alias("is_medic"))
 
 
-def parse_cost_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Free-text activity costs read as numbers."""
     acts = read_table(spark, tables_dir, "activity_rows")
-    return acts.select("row_id", "activity_cost", parse_cost(F.col("activity_cost")).alias("cost"))
+    return acts.select("row_id", "activity_cost", T.parse_cost(F.col("activity_cost")).alias("cost"))
 
 
 def tag_override(spark: SparkSession, tables_dir: str) -> DataFrame:

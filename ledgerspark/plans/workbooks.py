@@ -17,7 +17,13 @@ from ledgerspark.operators import posting as P
 from ledgerspark.operators import schedule as S
 from ledgerspark.operators import sheets as W
 from ledgerspark.operators.ordering import dense_index
-from ledgerspark.sources.tables import read_table, record_version, versioned_path, write_version
+from ledgerspark.sources.tables import (
+    materialise,
+    read_table,
+    record_version,
+    versioned_path,
+    write_version,
+)
 
 GRID_COLUMNS = ("workbook_id", "sheet_idx", "sheet_name", "row_idx", "cells")
 
@@ -27,13 +33,19 @@ def grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sheet_cells").select(*GRID_COLUMNS)
 
 
-def _prepared(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def grid_and_layout(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The grid and its per-sheet layout, the layout landed once per job.
+
+    The layout is one small row per sheet but costs two passes over the grid;
+    landing it lets every branch of a job (errors, activities, totals rows,
+    schedule) read it instead of recomputing it.
+    """
     g = grid(spark, tables_dir)
-    return g, W.layout(g)
+    return g, materialise(W.layout(g), "layout")
 
 
 def _acts_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g, lay = _prepared(spark, tables_dir)
+    g, lay = grid_and_layout(spark, tables_dir)
     return W.activities_wide(g, lay)
 
 
@@ -62,13 +74,13 @@ def section_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def header_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sheet's first header row as sanitised, unique column names."""
-    _, lay = _prepared(spark, tables_dir)
+    _, lay = grid_and_layout(spark, tables_dir)
     return lay.where(F.col("header_row").isNotNull()).select(*W.SK, "header_row", "names")
 
 
 def visit_block(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost anchors, the visit names between them, and an error where that fails."""
-    _, lay = _prepared(spark, tables_dir)
+    _, lay = grid_and_layout(spark, tables_dir)
     return lay.where(F.col("header_row").isNotNull()).select(
         *W.SK, "cost_pos", "total_pos", "visit_names", "error"
     )
@@ -76,19 +88,19 @@ def visit_block(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visit_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard visit numbers beside the sanitised visit names of sound sheets."""
-    _, lay = _prepared(spark, tables_dir)
+    _, lay = grid_and_layout(spark, tables_dir)
     return W.visit_labels(lay)
 
 
 def sheet_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sheet's structure in one table."""
-    g, lay = _prepared(spark, tables_dir)
+    g, lay = grid_and_layout(spark, tables_dir)
     return W.sheet_layout(g, lay)
 
 
 def sheet_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sheets with a header that cannot be normalised, and why."""
-    _, lay = _prepared(spark, tables_dir)
+    _, lay = grid_and_layout(spark, tables_dir)
     return W.sheet_errors(lay)
 
 
@@ -115,7 +127,7 @@ def study_identity_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The section flag of every body row."""
-    g, lay = _prepared(spark, tables_dir)
+    g, lay = grid_and_layout(spark, tables_dir)
     return W.with_flags(W.body_rows(g, lay)).select(*W.ROW_KEY, "flag")
 
 
@@ -154,7 +166,7 @@ def clean_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     Faulty sheets are written to the ``sheet_errors`` table and skipped; the
     rest of the portfolio is processed.
     """
-    g, lay = _prepared(spark, tables_dir)
+    g, lay = grid_and_layout(spark, tables_dir)
     publish_sheet_errors(spark, lay)
     return publish_activities(spark, W.activities(g, lay))
 
@@ -175,7 +187,7 @@ def activity_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mff_visit_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sound sheet's first totals row, one cost row per visit."""
-    g, lay = _prepared(spark, tables_dir)
+    g, lay = grid_and_layout(spark, tables_dir)
     return C.mff_visit_costs(g, lay)
 
 
@@ -197,7 +209,7 @@ def build_visit_costs(g: DataFrame, lay: DataFrame) -> DataFrame:
 
 def visit_cost_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-visit costs of every study arm: totals rows plus expanded occurrences."""
-    g, lay = _prepared(spark, tables_dir)
+    g, lay = grid_and_layout(spark, tables_dir)
     return build_visit_costs(g, lay)
 
 
@@ -247,8 +259,14 @@ def build_schedule(g: DataFrame, lay: DataFrame) -> DataFrame:
 
 
 def publish_schedule(spark: SparkSession, sched: DataFrame, table: str = "schedule") -> str:
-    """Write a schedule as a new table version partitioned by target sheet."""
-    path = write_version(sched, versioned_path(spark, table), partition_by=["target_sheet"])
+    """Write a schedule as a new table version partitioned by target sheet.
+
+    Rows are rebalanced on the target sheet first, so each task writes few
+    partition folders; adaptive execution splits a target sheet too large
+    for one task and merges small ones, so a dominant sheet is not one file.
+    """
+    balanced = sched.hint("rebalance", "target_sheet")
+    path = write_version(balanced, versioned_path(spark, table), partition_by=["target_sheet"])
     record_version(spark, table, path)
     return path
 
@@ -260,13 +278,13 @@ def read_schedule(spark: SparkSession, path: str) -> DataFrame:
 
 def reshape_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activities regrouped into target sheets and unpivoted to visits, published."""
-    g, lay = _prepared(spark, tables_dir)
+    g, lay = grid_and_layout(spark, tables_dir)
     return read_schedule(spark, publish_schedule(spark, build_schedule(g, lay)))
 
 
 def schedule_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the schedule partitioned by target sheet and report what was written."""
-    g, lay = _prepared(spark, tables_dir)
+    g, lay = grid_and_layout(spark, tables_dir)
     landed = read_schedule(spark, publish_schedule(spark, build_schedule(g, lay)))
     return landed.groupBy("target_sheet").agg(
         F.count(F.lit(1)).cast("bigint").alias("row_count"),
@@ -276,7 +294,7 @@ def schedule_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schedule_visit_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled activities per study, target sheet and visit."""
-    g, lay = _prepared(spark, tables_dir)
+    g, lay = grid_and_layout(spark, tables_dir)
     load = S.schedule_visit_load(build_schedule(g, lay))
     return load.select(
         "cpms_id",
@@ -305,7 +323,7 @@ def posting_plan_from_workbooks(
     """
     from ledgerspark.plans.posting import _catalog, plan_from_context
 
-    g, lay = _prepared(spark, tables_dir)
+    g, lay = grid_and_layout(spark, tables_dir)
     landed = read_schedule(spark, publish_schedule(spark, build_schedule(g, lay)))
     numbered_path = versioned_path(spark, "posting_input_from_workbooks")
     dense_index(

@@ -135,19 +135,14 @@ def read_log(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def materialise(df: DataFrame, name: str) -> DataFrame:
-    """Cut the lineage of ``df`` so every later use reads the same rows.
+    """Cut the lineage of ``df`` so every later use reads the same stored rows.
 
-    Uses ``checkpoint()`` into the session's checkpoint folder when the
-    cluster names one; otherwise writes a table under the output root and
-    reads it back.
+    The rows are written once as a Parquet table in the shared output folder
+    (inside the cluster's ``spark.checkpoint.dir`` when it names one) and read
+    back. Unlike an eager ``checkpoint()``, which computes its input a second
+    time to write it, this computes ``df`` once.
     """
     spark = df.sparkSession
-    try:
-        has_dir = bool(spark.sparkContext.getCheckpointDir())
-    except Exception:  # sessions without a local SparkContext (Spark Connect)
-        has_dir = bool(spark.conf.get("spark.checkpoint.dir", None))
-    if has_dir:
-        return df.checkpoint(eager=True)
     path = versioned_path(spark, f"_materialised/{name}")
     df.write.parquet(path)
     return spark.read.parquet(path)
