@@ -7,7 +7,7 @@ appends a commit record to the job's log. A restarted job reads the log,
 skips committed runs and redoes the rest, so no run is lost or applied twice.
 Readers use only folders named in the log.
 
-The driver-side loop is over runs, a number bounded by the time span and the
+The loop on the Spark driver is over runs, a number bounded by the time span and the
 period, never by the data; each run is a distributed Spark job.
 """
 
