@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import posting as P
 from ledgerspark.operators import sheets as W
 from ledgerspark.operators.schedule import SCHEDULE_SCHEMA
-from ledgerspark.plans.posting import ACTIVITY_COLUMNS, _catalog, _context
+from ledgerspark.plans.posting import ACTIVITY_COLUMNS, posting_context, rule_catalog
 from ledgerspark.plans.workbooks import build_schedule, grid
 from ledgerspark.sources.tables import job_state_path, read_log, read_table
 
@@ -76,9 +76,9 @@ def posting_plan_incremental(
     log_path = f"{state}/_commits"
     acts = read_table(spark, tables_dir, "activity_rows").select(*ACTIVITY_COLUMNS, "exported_at")
     todo, committed = pending_runs(spark, acts, "exported_at", period, log_path)
-    catalog = _catalog(spark, tables_dir)
+    catalog = rule_catalog(spark, tables_dir)
     for start, end in todo[:max_runs] if max_runs is not None else todo:
-        ctx = _context(acts.where(in_run("exported_at", start, end)).drop("exported_at"))
+        ctx = posting_context(acts.where(in_run("exported_at", start, end)).drop("exported_at"))
         P.validate_catalog_for(ctx, catalog)
         path = f"{state}/runs/run_start={start}"
         P.plan_columns(P.lines_from_context(ctx, catalog)).write.mode("overwrite").parquet(path)

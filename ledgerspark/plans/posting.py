@@ -32,11 +32,13 @@ ACTIVITY_COLUMNS = (
 )
 
 
-def _activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+def activity_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The posting input columns of every exported activity row."""
     return read_table(spark, tables_dir, "activity_rows").select(*ACTIVITY_COLUMNS)
 
 
-def _catalog(spark: SparkSession, tables_dir: str) -> P.RuleCatalog:
+def rule_catalog(spark: SparkSession, tables_dir: str) -> P.RuleCatalog:
+    """The distribution rules, multipliers and routing rules of a portfolio folder."""
     return P.RuleCatalog(
         read_table(spark, tables_dir, "dist_rules"),
         read_table(spark, tables_dir, "amount_map"),
@@ -44,11 +46,12 @@ def _catalog(spark: SparkSession, tables_dir: str) -> P.RuleCatalog:
     )
 
 
-def _context(
+def posting_context(
     activities: DataFrame,
     scenario_id: str = P.DEFAULT_SCENARIO,
     ruleset_id: str = P.DEFAULT_RULESET,
 ) -> DataFrame:
+    """Activities conformed, stamped and given category, medic flag and cost."""
     return P.derive_context(P.conform_input(activities, scenario_id, ruleset_id))
 
 
@@ -86,17 +89,17 @@ def posting_plan(
     Fails before writing anything if the produced lines include line types
     without multipliers or lines without a route.
     """
-    ctx = _context(_activities(spark, tables_dir), scenario_id, ruleset_id)
-    return plan_from_context(spark, ctx, _catalog(spark, tables_dir), mff_rate)
+    ctx = posting_context(activity_table(spark, tables_dir), scenario_id, ruleset_id)
+    return plan_from_context(spark, ctx, rule_catalog(spark, tables_dir), mff_rate)
 
 
 def posting_plan_with_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The posting plan after the latest manual tag override of each row is applied."""
     acts = apply_overrides(
-        _activities(spark, tables_dir), read_table(spark, tables_dir, "tag_overrides")
+        activity_table(spark, tables_dir), read_table(spark, tables_dir, "tag_overrides")
     ).drop("overridden")
     return plan_from_context(
-        spark, _context(acts), _catalog(spark, tables_dir), table="posting_plan_with_overrides"
+        spark, posting_context(acts), rule_catalog(spark, tables_dir), table="posting_plan_with_overrides"
     )
 
 
@@ -107,13 +110,13 @@ def all_scenario_context(activities: DataFrame) -> DataFrame:
     derived once per activity and the rows are repeated afterwards.
     """
     scenarios = F.array(*[F.lit(s) for s in P.ALL_SCENARIOS])
-    return _context(activities).withColumn("scenario_id", F.explode(scenarios))
+    return posting_context(activities).withColumn("scenario_id", F.explode(scenarios))
 
 
 def posting_plan_all_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every activity posted under all eight scenarios; scenario is a key column."""
-    ctx = all_scenario_context(_activities(spark, tables_dir))
-    catalog = _catalog(spark, tables_dir)
+    ctx = all_scenario_context(activity_table(spark, tables_dir))
+    catalog = rule_catalog(spark, tables_dir)
     return plan_from_context(spark, ctx, catalog, table="posting_plan_all_scenarios")
 
 
@@ -122,7 +125,7 @@ def posting_plan_all_scenarios(spark: SparkSession, tables_dir: str) -> DataFram
 
 def conform_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posting input checked for required columns and stamped with scenario and ruleset."""
-    acts = P.conform_input(_activities(spark, tables_dir))
+    acts = P.conform_input(activity_table(spark, tables_dir))
     return acts.select(
         "row_id",
         "activity_type",
@@ -146,7 +149,7 @@ def classify_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def effective_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category after a manual tag overrides the automatic one."""
-    ctx = P.derive_context(P.conform_input(_activities(spark, tables_dir)))
+    ctx = P.derive_context(P.conform_input(activity_table(spark, tables_dir)))
     return ctx.select("row_id", "calc_tag", "row_category_auto", "row_category")
 
 
@@ -165,7 +168,7 @@ def parse_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tag_override(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activities with manual overrides applied and their category recomputed."""
     acts = apply_overrides(
-        _activities(spark, tables_dir), read_table(spark, tables_dir, "tag_overrides")
+        activity_table(spark, tables_dir), read_table(spark, tables_dir, "tag_overrides")
     ).withColumn("calc_tag_raw", F.col("calc_tag"))
     ctx = P.derive_context(P.conform_input(acts))
     return ctx.select(
@@ -187,8 +190,8 @@ def rule_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def posting_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each activity expanded into the distinct line types its case calls for."""
-    ctx = _context(_activities(spark, tables_dir))
-    lines = P.fan_out(ctx, _catalog(spark, tables_dir))
+    ctx = posting_context(activity_table(spark, tables_dir))
+    lines = P.fan_out(ctx, rule_catalog(spark, tables_dir))
     return lines.select(
         "row_id", "ruleset_id", "scenario_id", "row_category", "is_medic", "posting_line_type_id"
     )
@@ -196,8 +199,8 @@ def posting_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def posting_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fanned-out line priced from cost, market forces factor and multipliers."""
-    catalog = _catalog(spark, tables_dir)
-    lines = P.price(P.fan_out(_context(_activities(spark, tables_dir)), catalog), catalog)
+    catalog = rule_catalog(spark, tables_dir)
+    lines = P.price(P.fan_out(posting_context(activity_table(spark, tables_dir)), catalog), catalog)
     return lines.select(
         "row_id", "posting_line_type_id", "cost", "base_mult", "split_mult", "posting_amount"
     )
@@ -205,8 +208,8 @@ def posting_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The destination bucket, and the rule choosing it, of every line."""
-    catalog = _catalog(spark, tables_dir)
-    lines = P.route(P.fan_out(_context(_activities(spark, tables_dir)), catalog), catalog)
+    catalog = rule_catalog(spark, tables_dir)
+    lines = P.route(P.fan_out(posting_context(activity_table(spark, tables_dir)), catalog), catalog)
     return lines.select(
         "row_id",
         "ruleset_id",
@@ -220,9 +223,9 @@ def route_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def destination_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The receiving entity of every routed line."""
-    catalog = _catalog(spark, tables_dir)
+    catalog = rule_catalog(spark, tables_dir)
     lines = P.resolve_entity(
-        P.route(P.fan_out(_context(_activities(spark, tables_dir)), catalog), catalog)
+        P.route(P.fan_out(posting_context(activity_table(spark, tables_dir)), catalog), catalog)
     )
     return lines.select(
         "row_id", "posting_line_type_id", "destination_bucket", "destination_entity", "cost_code"
@@ -230,8 +233,8 @@ def destination_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _case_lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, P.RuleCatalog]:
-    catalog = _catalog(spark, tables_dir)
-    counts = P.case_counts(_context(_activities(spark, tables_dir)))
+    catalog = rule_catalog(spark, tables_dir)
+    counts = P.case_counts(posting_context(activity_table(spark, tables_dir)))
     return P.lines_by_case(counts, catalog), catalog
 
 
@@ -249,8 +252,8 @@ def missing_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ordered_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plan's published columns numbered in (row_id, line type name) order."""
-    ctx = _context(_activities(spark, tables_dir))
-    plan = plan_from_context(spark, ctx, _catalog(spark, tables_dir), table=None)
+    ctx = posting_context(activity_table(spark, tables_dir))
+    plan = plan_from_context(spark, ctx, rule_catalog(spark, tables_dir), table=None)
     numbered = dense_index(plan, ["row_id", "posting_line_type_id"], out_col="seq")
     return numbered.select(
         "seq",
@@ -266,14 +269,14 @@ def ordered_output(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trace_first_row(spark: SparkSession, tables_dir: str, category: str = "BASELINE") -> DataFrame:
     """The posting lines of the first activity of an automatic category."""
-    ctx = _context(_activities(spark, tables_dir))
+    ctx = posting_context(activity_table(spark, tables_dir))
     first = (
         ctx.where(F.col("row_category_auto") == category)
         .agg(F.min("row_id").alias("row_id"))
         .where(F.col("row_id").isNotNull())
     )
     chosen = ctx.join(F.broadcast(first), "row_id", "left_semi")
-    lines = P.lines_from_context(chosen, _catalog(spark, tables_dir))
+    lines = P.lines_from_context(chosen, rule_catalog(spark, tables_dir))
     return lines.select(
         "row_id",
         "row_category_auto",
@@ -291,8 +294,8 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     Computed from the activities aggregated to their distinct cases, so the
     summary costs one pass and never builds the lines themselves.
     """
-    catalog = _catalog(spark, tables_dir)
-    ctx = _context(_activities(spark, tables_dir))
+    catalog = rule_catalog(spark, tables_dir)
+    ctx = posting_context(activity_table(spark, tables_dir))
     counts = ctx.groupBy(*P.CASE_KEYS, F.col("cost").isNull().alias("cost_null")).agg(
         F.count(F.lit(1)).alias("activities")
     )
@@ -329,8 +332,8 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activities that produce no posting line, with the first reason that holds."""
     dist = read_table(spark, tables_dir, "dist_rules")
-    catalog = _catalog(spark, tables_dir)
-    ctx = _context(_activities(spark, tables_dir))
+    catalog = rule_catalog(spark, tables_dir)
+    ctx = posting_context(activity_table(spark, tables_dir))
     cases = catalog.line_cases.select(
         "ruleset_id", "scenario_id", "row_category", "is_medic"
     ).distinct()

@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import posting as P
 from ledgerspark.plans.posting import (
-    _activities,
-    _catalog,
-    _context,
+    activity_table,
     all_scenario_context,
+    posting_context,
+    rule_catalog,
 )
 from ledgerspark.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ctx = _context(_activities(spark, tables_dir))
-    return P.lines_from_context(ctx, _catalog(spark, tables_dir))
+    ctx = posting_context(activity_table(spark, tables_dir))
+    return P.lines_from_context(ctx, rule_catalog(spark, tables_dir))
 
 
 def _sum_or_null(c: F.Column) -> F.Column:
@@ -54,8 +54,8 @@ def study_income_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scenario_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each of the eight scenarios would pay per study, in total and to the provider."""
-    acts = _activities(spark, tables_dir)
-    lines = P.lines_from_context(all_scenario_context(acts), _catalog(spark, tables_dir))
+    acts = activity_table(spark, tables_dir)
+    lines = P.lines_from_context(all_scenario_context(acts), rule_catalog(spark, tables_dir))
     per = lines.groupBy("study_id", "scenario_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("posting_amount").alias("total_amount"),
@@ -84,9 +84,9 @@ def ruleset_impact(
     to_ruleset: str = "ALLOC_2026_V2",
 ) -> DataFrame:
     """Per study, total income under one ruleset version against another."""
-    acts = _activities(spark, tables_dir)
+    acts = activity_table(spark, tables_dir)
     both = acts.withColumn("ruleset_id", F.explode(F.array(F.lit(from_ruleset), F.lit(to_ruleset))))
-    lines = P.lines_from_context(_context(both), _catalog(spark, tables_dir))
+    lines = P.lines_from_context(posting_context(both), rule_catalog(spark, tables_dir))
     totals = lines.groupBy("study_id").agg(
         F.sum(F.when(F.col("ruleset_id") == from_ruleset, F.col("posting_amount"))).alias("f"),
         F.sum(F.when(F.col("ruleset_id") == to_ruleset, F.col("posting_amount"))).alias("t"),
@@ -105,8 +105,8 @@ def posting_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Copies of an activity row are identical, so one copy per row_id is posted.
     """
-    acts = _activities(spark, tables_dir).dropDuplicates(["row_id"])
-    lines = P.lines_from_context(_context(acts), _catalog(spark, tables_dir))
+    acts = activity_table(spark, tables_dir).dropDuplicates(["row_id"])
+    lines = P.lines_from_context(posting_context(acts), rule_catalog(spark, tables_dir))
     per = lines.groupBy("row_id").agg(
         F.any_value("row_category").alias("row_category"),
         F.count(F.lit(1)).alias("lines"),

@@ -321,7 +321,7 @@ def posting_plan_from_workbooks(
     apply. Visit costs are never posted: they already include the market
     forces factor.
     """
-    from ledgerspark.plans.posting import _catalog, plan_from_context
+    from ledgerspark.plans.posting import plan_from_context, rule_catalog
 
     g, lay = grid_and_layout(spark, tables_dir)
     landed = read_schedule(spark, publish_schedule(spark, build_schedule(g, lay)))
@@ -332,5 +332,5 @@ def posting_plan_from_workbooks(
     numbered = spark.read.parquet(numbered_path)
     ctx = P.derive_context(P.conform_input(numbered, scenario_id, ruleset_id))
     return plan_from_context(
-        spark, ctx, _catalog(spark, tables_dir), mff_rate, table="posting_plan_from_workbooks"
+        spark, ctx, rule_catalog(spark, tables_dir), mff_rate, table="posting_plan_from_workbooks"
     )

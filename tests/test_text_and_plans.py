@@ -70,8 +70,8 @@ def ancestors(plan_text: str, marker: str) -> list[str]:
 def test_posting_does_not_shuffle_activities(spark, sf01):
     plan = posting.plan_from_context(
         spark,
-        posting._context(posting._activities(spark, sf01)),
-        posting._catalog(spark, sf01),
+        posting.posting_context(posting.activity_table(spark, sf01)),
+        posting.rule_catalog(spark, sf01),
         table=None,
     )
     text = plan._jdf.queryExecution().executedPlan().toString()
