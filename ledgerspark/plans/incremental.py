@@ -1,14 +1,16 @@
 """Incremental jobs that run in time-ordered runs and resume after a stop.
 
-Input rows are cut into runs by a period of their own timestamp (a quarter by
-default), taken in ascending order. Each run writes its output to a folder of
-its own, replacing whatever a stopped attempt left there, and only then
-appends a commit record to the job's log. A restarted job reads the log,
-skips committed runs and redoes the rest, so no run is lost or applied twice.
-Readers use only folders named in the log.
-
-The loop on the Spark driver is over runs, a number bounded by the time span and the
-period, never by the data; each run is a distributed Spark job.
+Input rows are grouped into periods of their own timestamp (a quarter by
+default), taken in ascending order. One call is one run: it takes the
+periods not yet committed (all of them, or the first ``max_periods``), makes
+one pass over the inputs for them, writes its output to a folder of its own,
+replacing whatever a stopped attempt left there, and then appends the commit
+records of all its periods in one write. A restarted job reads the log,
+skips committed periods and redoes the rest, so no period is lost or applied
+twice. Readers use only folders named in the log.
+
+The loop on the Spark driver is over committed log rows and period starts,
+numbers bounded by the time span, never by the data.
 """
 
 from __future__ import annotations
@@ -24,65 +26,77 @@ from ledgerspark.plans.workbooks import build_schedule, grid
 from ledgerspark.sources.tables import job_state_path, read_log, read_table
 
 DEFAULT_PERIOD = "quarter"
+PROGRESS_SCHEMA = "workbook_id string, first_upload_id bigint, status string, schedule_rows bigint"
 
 
-def _run_start(ts: str, period: str) -> F.Column:
+def _period_start(ts: str, period: str) -> F.Column:
     return F.unix_micros(F.date_trunc(period, F.col(ts)))
 
 
-def pending_runs(
-    spark: SparkSession, rows: DataFrame, ts: str, period: str, log_path: str
-) -> tuple[list[tuple[int, int | None]], list[str]]:
-    """Runs still to do as (start, end) micros, and the output paths already committed."""
+def next_run(
+    spark: SparkSession,
+    rows: DataFrame,
+    ts: str,
+    period: str,
+    log_path: str,
+    max_periods: int | None,
+) -> tuple[list[int], int | None, list[str]]:
+    """Periods of the next run, the end of its time range, and committed folders.
+
+    The run takes the earliest uncommitted periods in order; its rows are those
+    with a timestamp in [first period start, end), where end is the start of
+    the first period left for a later run (None: no upper bound).
+    """
     starts = [
         r["s"]
-        for r in rows.select(_run_start(ts, period).alias("s")).distinct().orderBy("s").collect()
+        for r in rows.select(_period_start(ts, period).alias("s")).distinct().orderBy("s").collect()
     ]
     log = read_log(spark, log_path)
     done = {} if log is None else {r["run_start"]: r["path"] for r in log.collect()}
-    bounds = list(zip(starts, [*starts[1:], None]))
-    todo = [(s, e) for s, e in bounds if s not in done]
-    return todo, [done[s] for s in sorted(done)]
+    pending = [s for s in starts if s not in done]
+    take = pending if max_periods is None else pending[:max_periods]
+    rest = pending[len(take):]
+    committed = sorted(set(done.values()))
+    return take, (rest[0] if rest else None), committed
 
 
-def in_run(ts: str, start: int, end: int | None) -> F.Column:
-    """Rows whose timestamp falls in the half-open run [start, end)."""
+def in_range(ts: str, start: int, end: int | None) -> F.Column:
+    """Rows whose timestamp falls in the half-open range [start, end)."""
     micros = F.unix_micros(F.col(ts))
     cond = micros >= F.lit(start)
     return cond if end is None else cond & (micros < F.lit(end))
 
 
-def commit_run(spark: SparkSession, log_path: str, start: int, path: str) -> None:
-    """Append the commit record of a finished run."""
-    spark.createDataFrame([(start, path)], "run_start bigint, path string").withColumn(
+def commit_periods(spark: SparkSession, log_path: str, periods: list[int], path: str) -> None:
+    """Append the commit records of a finished run, all in one write."""
+    spark.createDataFrame([(p, path) for p in periods], "run_start bigint, path string").withColumn(
         "committed_at", F.current_timestamp()
-    ).write.mode("append").parquet(log_path)
+    ).coalesce(1).write.mode("append").parquet(log_path)
 
 
 def posting_plan_incremental(
     spark: SparkSession,
     tables_dir: str,
     period: str = DEFAULT_PERIOD,
-    max_runs: int | None = None,
+    max_periods: int | None = None,
 ) -> DataFrame:
-    """Post activities run by run in export order, appending to the plan table.
+    """Post newly exported activities in export order, appending to the plan table.
 
-    ``max_runs`` bounds how many runs this call performs (a later call
-    resumes); by default all pending runs are done. Each run validates
-    multipliers and routes for its own rows before writing. Returns the plan
+    Each call posts the activities of the uncommitted periods in one pass,
+    after validating multipliers and routes for them, and returns the plan
     table as committed so far.
     """
     state = job_state_path(spark, "posting_plan_incremental", tables_dir)
     log_path = f"{state}/_commits"
     acts = read_table(spark, tables_dir, "activity_rows").select(*ACTIVITY_COLUMNS, "exported_at")
-    todo, committed = pending_runs(spark, acts, "exported_at", period, log_path)
-    catalog = rule_catalog(spark, tables_dir)
-    for start, end in todo[:max_runs] if max_runs is not None else todo:
-        ctx = posting_context(acts.where(in_run("exported_at", start, end)).drop("exported_at"))
+    periods, end, committed = next_run(spark, acts, "exported_at", period, log_path, max_periods)
+    if periods:
+        catalog = rule_catalog(spark, tables_dir)
+        ctx = posting_context(acts.where(in_range("exported_at", periods[0], end)).drop("exported_at"))
         P.validate_catalog_for(ctx, catalog)
-        path = f"{state}/runs/run_start={start}"
+        path = f"{state}/runs/run_start={periods[0]}"
         P.plan_columns(P.lines_from_context(ctx, catalog)).write.mode("overwrite").parquet(path)
-        commit_run(spark, log_path, start, path)
+        commit_periods(spark, log_path, periods, path)
         committed.append(path)
     if not committed:
         return spark.createDataFrame([], P.PLAN_SCHEMA)
@@ -93,13 +107,15 @@ def workbook_ingest_resume(
     spark: SparkSession,
     tables_dir: str,
     period: str = DEFAULT_PERIOD,
-    max_runs: int | None = None,
+    max_periods: int | None = None,
 ) -> DataFrame:
-    """Process workbook uploads run by run in upload order; resume after a stop.
+    """Process workbook uploads in upload order; resume after a stop.
 
-    A workbook is processed once, in the run of its first upload; its schedule
-    rows are appended to the job's schedule table. Workbooks without grid rows
-    are recorded as missing. Returns one progress row per workbook committed.
+    A workbook is processed once, in the run holding its first upload; its
+    schedule rows are appended to the job's schedule table. Workbooks without
+    grid rows are recorded as missing. Each call reads the grid once for all
+    the workbooks it processes. Returns one progress row per committed
+    workbook.
     """
     state = job_state_path(spark, "workbook_ingest_resume", tables_dir)
     log_path = f"{state}/_commits"
@@ -108,46 +124,40 @@ def workbook_ingest_resume(
         .select("upload_id", "workbook_id", "uploaded_at")
         .distinct()
     )
-    todo, committed = pending_runs(spark, notices, "uploaded_at", period, log_path)
-    cells = grid(spark, tables_dir)
-    for start, end in todo[:max_runs] if max_runs is not None else todo:
+    periods, end, committed = next_run(spark, notices, "uploaded_at", period, log_path, max_periods)
+    if periods:
         firsts = (
-            notices.where(in_run("uploaded_at", start, end))
+            notices.where(in_range("uploaded_at", periods[0], end))
             .groupBy("workbook_id")
             .agg(F.min_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("first_upload_id"))
         )
         if committed:
-            seen = spark.read.parquet(*committed).select("workbook_id")
+            seen = spark.read.schema(PROGRESS_SCHEMA).parquet(
+                *[f"{p}/progress" for p in committed]
+            ).select("workbook_id")
             firsts = firsts.join(seen, "workbook_id", "left_anti")
-        new_cells = cells.join(firsts.select("workbook_id"), "workbook_id", "left_semi")
-        sched_path = f"{state}/schedule/run_start={start}"
-        build_schedule(new_cells, W.layout(new_cells)).write.mode("overwrite").partitionBy(
+        path = f"{state}/runs/run_start={periods[0]}"
+        firsts.write.mode("overwrite").parquet(f"{path}/_new")
+        new = spark.read.parquet(f"{path}/_new")
+        cells = grid(spark, tables_dir).join(new.select("workbook_id"), "workbook_id", "left_semi")
+        build_schedule(cells, W.layout(cells)).write.mode("overwrite").partitionBy(
             "target_sheet"
-        ).parquet(sched_path)
+        ).parquet(f"{path}/schedule")
         rows = (
             spark.read.schema(SCHEDULE_SCHEMA)
-            .parquet(sched_path)
+            .parquet(f"{path}/schedule")
             .groupBy("workbook_id")
             .agg(F.count(F.lit(1)).alias("schedule_rows"))
         )
-        present = new_cells.select("workbook_id").distinct().withColumn("present", F.lit(True))
-        progress = (
-            firsts.join(present, "workbook_id", "left")
-            .join(rows, "workbook_id", "left")
-            .select(
-                "workbook_id",
-                "first_upload_id",
-                F.when(F.col("present"), F.lit("processed")).otherwise(F.lit("missing")).alias("status"),
-                F.coalesce(F.col("schedule_rows"), F.lit(0)).cast("bigint").alias("schedule_rows"),
-            )
-        )
-        path = f"{state}/progress/run_start={start}"
-        progress.write.mode("overwrite").parquet(path)
-        commit_run(spark, log_path, start, path)
+        present = cells.select("workbook_id").distinct().withColumn("present", F.lit(True))
+        new.join(present, "workbook_id", "left").join(rows, "workbook_id", "left").select(
+            "workbook_id",
+            "first_upload_id",
+            F.when(F.col("present"), F.lit("processed")).otherwise(F.lit("missing")).alias("status"),
+            F.coalesce(F.col("schedule_rows"), F.lit(0)).cast("bigint").alias("schedule_rows"),
+        ).write.mode("overwrite").parquet(f"{path}/progress")
+        commit_periods(spark, log_path, periods, path)
         committed.append(path)
-    schema = "workbook_id string, first_upload_id bigint, status string, schedule_rows bigint"
     if not committed:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(*committed).select(
-        "workbook_id", "first_upload_id", "status", "schedule_rows"
-    )
+        return spark.createDataFrame([], PROGRESS_SCHEMA)
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(*[f"{p}/progress" for p in committed])

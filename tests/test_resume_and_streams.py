@@ -14,7 +14,7 @@ def bag(df, cols=None):
 
 
 def test_incremental_posting_resumes_to_full_plan(spark, sf001):
-    first = incremental.posting_plan_incremental(spark, sf001, max_runs=2)
+    first = incremental.posting_plan_incremental(spark, sf001, max_periods=2)
     full = posting.posting_plan(spark, sf001)
     assert 0 < first.count() < full.count()
     resumed = incremental.posting_plan_incremental(spark, sf001)
@@ -23,7 +23,7 @@ def test_incremental_posting_resumes_to_full_plan(spark, sf001):
 
 
 def test_ingest_resume_processes_each_workbook_once(spark, sf001):
-    incremental.workbook_ingest_resume(spark, sf001, max_runs=1)
+    incremental.workbook_ingest_resume(spark, sf001, max_periods=1)
     done = incremental.workbook_ingest_resume(spark, sf001).collect()
     ids = [r["workbook_id"] for r in done]
     assert len(ids) == len(set(ids))
