@@ -313,9 +313,9 @@ def posting_plan_from_workbooks(
 ) -> DataFrame:
     """Post the workbook schedule directly, one job from grids to ledger lines.
 
-    The schedule and then its numbered rows are landed as tables, so the
-    numbering, validation and posting passes each read a table instead of
-    normalising the workbooks or range-shuffling the schedule again.
+    The numbering lands the range-partitioned schedule rows once, so the
+    validation and posting passes read that table instead of normalising the
+    workbooks or range-shuffling the schedule again.
     Schedule rows are numbered densely in (workbook, sheet, row, visit) order
     and carry no organisations, tag, scenario or ruleset, so the parameters
     apply. Visit costs are never posted: they already include the market
@@ -324,12 +324,11 @@ def posting_plan_from_workbooks(
     from ledgerspark.plans.posting import plan_from_context, rule_catalog
 
     g, lay = grid_and_layout(spark, tables_dir)
-    landed = read_schedule(spark, publish_schedule(spark, build_schedule(g, lay)))
-    numbered_path = versioned_path(spark, "posting_input_from_workbooks")
-    dense_index(
-        landed, ["workbook_id", "sheet_idx", "row_idx", "visit_number"], out_col="row_id"
-    ).select("row_id", "activity_type", "staff_role", "activity_cost").write.parquet(numbered_path)
-    numbered = spark.read.parquet(numbered_path)
+    keys = ["workbook_id", "sheet_idx", "row_idx", "visit_number"]
+    sched = build_schedule(g, lay).select(*keys, "activity_type", "staff_role", "activity_cost")
+    numbered = dense_index(sched, keys, out_col="row_id").select(
+        "row_id", "activity_type", "staff_role", "activity_cost"
+    )
     ctx = P.derive_context(P.conform_input(numbered, scenario_id, ruleset_id))
     return plan_from_context(
         spark, ctx, rule_catalog(spark, tables_dir), mff_rate, table="posting_plan_from_workbooks"
