@@ -64,15 +64,37 @@ def run_stream(
     query.awaitTermination()
 
 
+STORE_BUCKETS = 64
+MANIFEST_SCHEMA = "epoch bigint, bucket int, path string"
+
+
+def store_bucket(buckets: int = STORE_BUCKETS) -> F.Column:
+    """The store bucket of a row: a hash of its (study, visit, arm) key."""
+    return F.pmod(F.xxhash64(*ST.STORE_KEY), F.lit(buckets)).cast("int")
+
+
+def latest_manifest(spark: SparkSession, log_path: str) -> tuple[set[int], dict[int, str]]:
+    """Committed epochs, and the bucket folders of the newest one."""
+    log = read_log(spark, log_path)
+    if log is None:
+        return set(), {}
+    rows = log.collect()
+    epochs = {r["epoch"] for r in rows}
+    newest = max(epochs)
+    return epochs, {r["bucket"]: r["path"] for r in rows if r["epoch"] == newest}
+
+
 def cost_batch_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge cost batches into the stored cost table as they arrive on a stream.
 
-    Rejected batches go to a quarantine folder per micro-batch; accepted ones
-    are merged so that each (study, visit, arm) holds the rows of the latest
-    batch containing it. Returns the store after the stream's current input.
+    The store is split into buckets by a hash of its (study, visit, arm) key.
+    A micro-batch rewrites only the buckets its keys fall in; its commit is a
+    manifest naming, per bucket, the folder holding it, so untouched buckets
+    are carried forward by reference. Rejected batches go to a quarantine
+    folder per micro-batch. Returns the store after the stream's current input.
     """
     state = job_state_path(spark, "cost_batch_stream_upsert", tables_dir)
-    log_path = f"{state}/_commits"
+    log_path = f"{state}/_manifests"
     schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/cost_batches.parquet").schema
     source = (
         spark.readStream.schema(schema)
@@ -80,31 +102,42 @@ def cost_batch_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         .parquet(source_path(tables_dir, "cost_batches"))
         .select(*BATCH_COLUMNS)
     )
+    stored_schema = f"{ST.COST_SCHEMA}, source_batch_id bigint"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        done = committed_paths(session, log_path)
-        if epoch in done:
+        epochs, manifest = latest_manifest(session, log_path)
+        if epoch in epochs:
             return
         batch = batch.persist()
         ST.quarantine(batch).write.mode("overwrite").parquet(f"{state}/quarantine/epoch={epoch}")
-        incoming = ST.accepted_rows(batch).withColumn("source_batch_id", F.col("batch_id"))
-        if done:
-            stored = session.read.parquet(done[max(done)])
-        else:
-            stored = session.createDataFrame(
-                [], incoming.select(*ST.COST_COLUMNS, "source_batch_id").schema
-            )
+        incoming = (
+            ST.accepted_rows(batch)
+            .withColumn("source_batch_id", F.col("batch_id"))
+            .withColumn("bucket", store_bucket())
+        )
+        touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
+        old = [manifest[b] for b in touched if b in manifest]
+        stored = (
+            session.read.schema(stored_schema).parquet(*old)
+            if old
+            else session.createDataFrame([], stored_schema)
+        )
         path = f"{state}/store/epoch={epoch}"
-        ST.merge_into_store(stored, incoming).write.mode("overwrite").parquet(path)
-        commit_epoch(session, log_path, epoch, path)
+        ST.merge_into_store(stored, incoming).withColumn("bucket", store_bucket()).write.mode(
+            "overwrite"
+        ).partitionBy("bucket").parquet(path)
+        new = {**manifest, **{b: f"{path}/bucket={b}" for b in touched}}
+        session.createDataFrame(
+            [(epoch, b, p) for b, p in sorted(new.items())], MANIFEST_SCHEMA
+        ).coalesce(1).write.mode("append").parquet(log_path)
         batch.unpersist()
 
     run_stream(spark, source, state, handle)
-    done = committed_paths(spark, log_path)
-    if not done:
+    _, manifest = latest_manifest(spark, log_path)
+    if not manifest:
         return spark.createDataFrame([], ST.COST_SCHEMA)
-    return spark.read.parquet(done[max(done)]).select(*ST.COST_COLUMNS)
+    return spark.read.schema(stored_schema).parquet(*manifest.values()).select(*ST.COST_COLUMNS)
 
 
 def workbook_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,3 +61,38 @@ def test_csv_round_trip(spark, sf001):
     )
     assert set(back["is_medic"].dropna()) <= {"TRUE", "FALSE"}
     assert sorted(back["calc_tag"].dropna()) == sorted(plan["calc_tag"].dropna())
+
+
+def test_cost_stream_over_several_files_and_a_restart(spark, sf01, tmp_path):
+    """Batches arrive as four files in batch order, the last two after a restart."""
+    import time
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from ledgerspark.operators import store as ST
+
+    table = pq.read_table(f"{sf01}/cost_batches.parquet")
+    ids = sorted(set(table.column("batch_id").to_pylist()))
+    bounds = [ids[len(ids) * k // 4] for k in range(4)] + [ids[-1] + 1]
+    folder = tmp_path / "tables" / "cost_batches.parquet"
+    folder.mkdir(parents=True)
+
+    def deliver(k):
+        part = table.filter(
+            pc.and_(pc.greater_equal(table["batch_id"], bounds[k]), pc.less(table["batch_id"], bounds[k + 1]))
+        )
+        pq.write_table(part, folder / f"part-{k}.parquet")
+        time.sleep(1.1)
+
+    tables_dir = str(tmp_path / "tables")
+    deliver(0)
+    deliver(1)
+    first = ingest.cost_batch_stream_upsert(spark, tables_dir)
+    first_part = spark.read.parquet(str(folder))
+    assert bag(first) == bag(ST.upsert_store(first_part), COST_COLUMNS)
+    deliver(2)
+    deliver(3)
+    resumed = ingest.cost_batch_stream_upsert(spark, tables_dir)
+    everything = spark.read.parquet(f"{sf01}/cost_batches.parquet")
+    assert bag(resumed) == bag(ST.upsert_store(everything), COST_COLUMNS)
