@@ -96,3 +96,37 @@ def test_cost_stream_over_several_files_and_a_restart(spark, sf01, tmp_path):
     resumed = ingest.cost_batch_stream_upsert(spark, tables_dir)
     everything = spark.read.parquet(f"{sf01}/cost_batches.parquet")
     assert bag(resumed) == bag(ST.upsert_store(everything), COST_COLUMNS)
+
+
+def test_upload_stream_over_several_files_and_a_restart(spark, sf01, tmp_path):
+    """Notices arrive as three files in time order, the last two after a restart."""
+    import shutil
+    import time
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    tables = tmp_path / "tables"
+    folder = tables / "workbook_uploads.parquet"
+    folder.mkdir(parents=True)
+    shutil.copy(f"{sf01}/sheet_cells.parquet", tables / "sheet_cells.parquet")
+    notices = pq.read_table(f"{sf01}/workbook_uploads.parquet").sort_by("uploaded_at")
+    n = notices.num_rows
+    cuts = [0, n // 3, 2 * n // 3, n]
+
+    def deliver(k):
+        pq.write_table(notices.slice(cuts[k], cuts[k + 1] - cuts[k]), folder / f"part-{k}.parquet")
+        time.sleep(1.1)
+
+    def expected(upto):
+        seen = pc.unique(notices.slice(0, cuts[upto]).column("workbook_id")).to_pylist()
+        sched = workbooks.reshape_schedule(spark, str(tables))
+        return bag(sched.where(sched.workbook_id.isin(seen)), sched.columns)
+
+    deliver(0)
+    first = ingest.workbook_stream_ingest(spark, str(tables))
+    assert bag(first) == expected(1)
+    deliver(1)
+    deliver(2)
+    resumed = ingest.workbook_stream_ingest(spark, str(tables))
+    assert bag(resumed) == expected(3)
