@@ -58,7 +58,8 @@ def cost_store_as_of_batch(
     """
     batches = cost_batches(spark, tables_dir)
     if as_of_batch_id is None:
-        mid = batches.agg(F.percentile_approx("batch_id", 0.5).alias("m")).first()["m"]
+        ids = batches.select("batch_id").distinct()
+        mid = ids.agg(F.percentile_approx("batch_id", 0.5).alias("m")).first()["m"]
         as_of_batch_id = -1 if mid is None else int(mid)
     return ST.upsert_store(batches.where(F.col("batch_id") <= F.lit(as_of_batch_id)))
 
