@@ -80,26 +80,27 @@ class RuleCatalog:
         )
         self._small = sizes <= BROADCAST_ROW_LIMIT
 
-    def _side(self, df: DataFrame) -> DataFrame:
+    def small_side(self, df: DataFrame) -> DataFrame:
+        """Mark a table derived from the rule tables for broadcast when they passed the size check."""
         return F.broadcast(df) if self._small else df
 
     @property
     def line_cases(self) -> DataFrame:
-        return self._side(R.line_types_by_case(self.dist_rules))
+        return self.small_side(R.line_types_by_case(self.dist_rules))
 
     @property
     def route_cases(self) -> DataFrame:
-        return self._side(R.route_by_case(self.routing_rules))
+        return self.small_side(R.route_by_case(self.routing_rules))
 
     @property
     def multipliers(self) -> DataFrame:
-        return self._side(
+        return self.small_side(
             self.amount_map.select("posting_line_type_id", "base_mult", "split_mult")
         )
 
     @property
     def priced_types(self) -> DataFrame:
-        return self._side(R.priced_line_types(self.amount_map).select("posting_line_type_id"))
+        return self.small_side(R.priced_line_types(self.amount_map).select("posting_line_type_id"))
 
 
 def conform_input(

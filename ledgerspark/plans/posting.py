@@ -334,15 +334,17 @@ def unmatched_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
     dist = read_table(spark, tables_dir, "dist_rules")
     catalog = rule_catalog(spark, tables_dir)
     ctx = posting_context(activity_table(spark, tables_dir))
-    cases = catalog.line_cases.select(
-        "ruleset_id", "scenario_id", "row_category", "is_medic"
-    ).distinct()
+    cases = catalog.small_side(
+        catalog.line_cases.select("ruleset_id", "scenario_id", "row_category", "is_medic").distinct()
+    )
     unmatched = P.case_join(ctx, cases, ("ruleset_id", "scenario_id", "row_category"), "left_anti")
-    rulesets = F.broadcast(dist.select("ruleset_id").distinct().withColumn("_r", F.lit(True)))
-    scen = F.broadcast(
+    rulesets = catalog.small_side(
+        dist.select("ruleset_id").distinct().withColumn("_r", F.lit(True))
+    )
+    scen = catalog.small_side(
         dist.select("ruleset_id", "scenario_id").distinct().withColumn("_s", F.lit(True))
     )
-    cats = F.broadcast(
+    cats = catalog.small_side(
         dist.select("ruleset_id", "scenario_id", "row_category").distinct().withColumn("_c", F.lit(True))
     )
     flagged = (
