@@ -105,14 +105,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def distinct_by_row(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's distinct hashes, sorted and cut to 52 bits, with the rows' offsets."""
-    rows = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(offsets))
-    keys = np.sort((rows << np.uint64(HASH_BITS)) | (hashes >> np.uint64(64 - HASH_BITS)))
+    return distinct_pairs(np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), hashes, len(offsets) - 1)
+
+
+def distinct_pairs(rows: np.ndarray, hashes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same from a row number for each hash, in any order; ``count`` rows of a chunk in all."""
+    keys = np.sort((rows.astype(np.uint64) << np.uint64(HASH_BITS)) | (hashes >> np.uint64(64 - HASH_BITS)))
     keys = keys[np.r_[True, keys[1:] != keys[:-1]]] if len(keys) else keys
-    borders = np.arange(len(offsets), dtype=np.uint64) << np.uint64(HASH_BITS)
-    ends = np.searchsorted(keys, borders[1:])
-    if len(offsets) - 1 == CHUNK_ROWS:  # the last border wraps to 0
-        ends[-1] = len(keys)
-    return keys & HASH_MASK, np.r_[0, ends]
+    return keys & HASH_MASK, np.searchsorted(keys >> np.uint64(HASH_BITS), np.arange(count + 1))
 
 
 def windows(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
