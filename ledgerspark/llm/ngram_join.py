@@ -14,7 +14,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.graph import connected_components
@@ -62,7 +62,8 @@ def shingle_classes(documents: DataFrame, width: int = 5) -> DataFrame:
     smallest doc_id of the class. Null and blank texts have no shingles and are
     classes of their own; fewer than ``width`` words are one shingle. A null
     doc_id takes part and never names a class that has another. Other columns are
-    ignored.
+    ignored. Two more columns serve ``one_of_each_class``: text_id, a hash of the
+    text, and stays, true for one text of each class.
     """
     spark = documents.sparkSession
     work = Workspace(spark, "ngram-join")
@@ -82,9 +83,24 @@ def shingle_classes(documents: DataFrame, width: int = 5) -> DataFrame:
 
     links = _subset_links(keyed, width, top).unionByName(_list_links(keyed, measured, width, top, work))
     classes = connected_components(links, work)
-    grouped = measured.join(classes, "id", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).alias("class"))
-    first = grouped.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"))
-    return grouped.join(first, "class", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
+    group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).alias("class")
+    grouped = measured.join(classes, "id", "left").select("doc_id", "text_id", "n_shingles", group)
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
+    first = grouped.where("class is not null").groupBy("class").agg(F.min(own).alias("first"))
+    component = F.coalesce("first.doc_id", "doc_id").alias("component_id")
+    stays = F.col("first").isNull() | own.eqNullSafe(F.col("first"))
+    return grouped.join(first, "class", "left").select("doc_id", "n_shingles", component, "text_id", stays.alias("stays"))
+
+
+def one_of_each_class(documents: DataFrame, classes: DataFrame) -> DataFrame:
+    """``documents`` with one row for each class that ``shingle_classes`` finds."""
+
+    def key(text_id: Column) -> Column:
+        return F.to_json(F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_id.alias("text_id"))).alias("key")
+
+    kept = classes.where("stays").select(key(F.col("text_id")))
+    rows = documents.select(F.struct("*").alias("row"), key(F.xxhash64("text")))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def _subset_links(keyed: DataFrame, width: int, top: int) -> DataFrame:
@@ -156,4 +172,5 @@ def _list_links(keyed: DataFrame, measured: DataFrame, width: int, top: int, wor
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document, by shingles of five words."""
-    return shingle_classes(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    classes = shingle_classes(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return classes.select("doc_id", "n_shingles", "component_id")
