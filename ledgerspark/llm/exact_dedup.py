@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.staging import Workspace
+
 PREFIX_CHARACTERS = 256
 
 
@@ -33,12 +35,13 @@ def copy_groups(documents: DataFrame) -> DataFrame:
     ``drop_copies`` leaves one of them. A null doc_id stays only if no other does.
     """
     text = normalised("text")
-    rows = documents.select(
+    fingerprints = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.octet_length(text).alias("length"),
         F.xxhash64(F.substring(text, 1, PREFIX_CHARACTERS)).alias("prefix"),
         F.sha2(text, 256).alias("text_sha256"),
     )
+    rows = Workspace(documents.sparkSession, "exact-dedup").land(fingerprints, "fingerprints")
     same_length = rows.groupBy("length").count().where("count > 1").select("length")
     same_prefix = rows.select("length", "prefix").join(same_length, "length", "left_semi")
     same_prefix = same_prefix.groupBy("length", "prefix").count().where("count > 1").select("length", "prefix")
