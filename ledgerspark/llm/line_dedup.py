@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.graph import connected_components
 from ledgerspark.llm.near_links import PACKED_KEYS, links_in_groups, packed_by_bucket, repeated_keys
 from ledgerspark.llm.staging import Workspace
-from ledgerspark.llm.text_arrays import BYTE_CODES, character_shingles, mix, span_hashes, text_chunks, windows
+from ledgerspark.llm.text_arrays import BYTE_CODES, LARGE_CHUNK_BYTES, character_shingles, mix, span_hashes, text_chunks, windows
 
 PERCENT = 80
 EMPTY = np.uint64(2**64 - 1)
@@ -29,7 +29,7 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarr
     rows = np.repeat(np.arange(count), np.diff(offsets))
     bins = ((hashes >> np.uint64(32)) * np.uint64(length) >> np.uint64(32)).astype(np.int64)
     least = np.full(count * length, EMPTY)
-    np.minimum.at(least, rows * length + bins, mix(hashes))
+    np.minimum.at(least, rows * length + bins, hashes)
     least = least.reshape(count, length)
     place = np.where(least == EMPTY, -1, np.arange(length))
     place = np.maximum.accumulate(np.hstack([place, np.where(place < 0, -1, place + length)]), axis=1)[:, length:]
@@ -61,13 +61,14 @@ def line_classes(documents: DataFrame, width: int = 8, bands: int = 16, rows_per
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id").to_numpy()
-            for first, end, data, offsets in text_chunks(batch.column("text")):
+            for first, end, data, offsets in text_chunks(batch.column("text"), LARGE_CHUNK_BYTES):
                 begins = np.flatnonzero((data & 0xC0) != 0x80)
                 borders = np.r_[begins, len(data)]
                 starts, ends, rows = windows(np.searchsorted(begins, offsets), width)
                 found = signatures(span_hashes(BYTE_CODES[data], borders[starts], borders[ends]), rows, bands * rows_per_band)
                 weights = mix(np.arange(bands * rows_per_band, dtype=np.uint64)) | np.uint64(1)
-                keys = mix((found * weights).reshape(-1, bands, rows_per_band).sum(axis=2, dtype=np.uint64))
+                # Neighbouring bins may hold one borrowed value, so a band takes bins that lie apart.
+                keys = mix((found * weights).reshape(-1, rows_per_band, bands).sum(axis=1, dtype=np.uint64))
                 yield packed_by_bucket(keys.ravel(), np.repeat(ids[first:end], bands), np.repeat(np.diff(rows), bands), buckets)
 
     written = lines.where("id is not null").select("id", "text")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.graph import connected_components
 from ledgerspark.llm.near_links import PACKED_KEYS, links_in_groups, packed_by_bucket, repeated_keys
 from ledgerspark.llm.staging import Workspace
-from ledgerspark.llm.text_arrays import mix, running_sum, text_chunks, word_shingles
+from ledgerspark.llm.text_arrays import LARGE_CHUNK_BYTES, mix, running_sum, text_chunks, word_shingles
 
 PERCENT = 80
 LARGEST_SMALL_SET = 16
@@ -150,7 +150,7 @@ def _list_links(keyed: DataFrame, measured: DataFrame, width: int, top: int, wor
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column("text")):
+            for _, _, data, offsets in text_chunks(batch.column("text"), LARGE_CHUNK_BYTES):
                 items, rows = word_shingles(data, offsets, width)
                 ids, sizes = set_ids(items, rows), np.diff(rows)
                 taken = np.where(sizes >= smallest, -(-LISTED_PERCENT * sizes // 100), 0)

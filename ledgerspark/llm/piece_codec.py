@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ledgerspark.llm.text_arrays import mix, ragged_range, running_sum, span_hashes, text_chunks
+from ledgerspark.llm.text_arrays import LARGE_CHUNK_BYTES, mix, ragged_range, running_sum, span_hashes, text_chunks
 
 MARK = 0x2581  # stands for a space
 MODEL_FILE = "piece_bpe_32k.model"
@@ -216,7 +216,7 @@ def encode_documents(documents: DataFrame, model_file: str, text: str = "text")
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(text)
-            for first, end, _, _ in text_chunks(column):
+            for first, end, _, _ in text_chunks(column, LARGE_CHUNK_BYTES):
                 part = column.slice(first, end - first)
                 ids, offsets = encode_texts(["" if x is None else x for x in part.to_pylist()], pieces)
                 lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids), mask=part.is_null())

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 18  # what the processor's cache holds with its working arrays
+LARGE_CHUNK_BYTES = 4 << 20
 CHUNK_ROWS = 4096  # a row number takes the upper 12 bits of a sort key
 HASH_BITS = 52
 HASH_MASK = np.uint64((1 << HASH_BITS) - 1)
@@ -68,7 +69,7 @@ def ragged_range(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(before[-1]) + np.repeat(starts - before[:-1], counts)
 
 
-def text_chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) of bounded runs of texts; null counts as empty.
 
     A text longer than a chunk gets a chunk of its own, so memory follows the
@@ -80,7 +81,7 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     data = np.frombuffer(data_buffer, np.uint8) if data_buffer else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        end = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1
+        end = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
         end = min(max(end, first + 1), first + CHUNK_ROWS, len(column))
         yield first, end, data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
         first = end
