@@ -12,24 +12,32 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.graph import connected_components
 from ledgerspark.llm.near_links import PACKED_KEYS, links_in_groups, packed_by_bucket, repeated_keys
 from ledgerspark.llm.staging import Workspace
-from ledgerspark.llm.text_arrays import BYTE_CODES, LARGE_CHUNK_BYTES, character_shingles, mix, span_hashes, text_chunks, windows
+from ledgerspark.llm.text_arrays import BYTE_CODES, LARGE_CHUNK_BYTES, character_shingles, mix, ragged_range, span_hashes, text_chunks, window_hashes
 
 PERCENT = 80
 EMPTY = np.uint64(2**64 - 1)
 
 
-def signatures(hashes: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-    """MinHash signatures of rows of item hashes, from a single hash of each item.
+def signatures(data: np.ndarray, offsets: np.ndarray, width: int, length: int) -> np.ndarray:
+    """MinHash signatures of texts, from a single hash of each shingle.
 
-    Every item falls into one of ``length`` bins and each bin keeps its least
-    value. An empty bin borrows from the nearest filled one before it, changed by
-    the distance. Rows must not be empty.
+    Shingles are ``width`` bytes here, which finds the same candidates as characters
+    do and needs no look at where these begin. Every shingle falls into one of
+    ``length`` bins and each bin keeps its least hash. An empty bin borrows from the
+    nearest filled one before it, changed by the distance. Texts must not be empty.
     """
-    count = len(offsets) - 1
-    rows = np.repeat(np.arange(count), np.diff(offsets))
-    bins = ((hashes >> np.uint64(32)) * np.uint64(length) >> np.uint64(32)).astype(np.int64)
+    count, sizes = len(offsets) - 1, np.diff(offsets)
+    codes = BYTE_CODES[data]
+    hashes = np.full(len(data), EMPTY)
+    hashes[: max(0, len(data) - width + 1)] = window_hashes(codes, width)
+    cut = ragged_range(np.maximum(offsets[1:] - width + 1, offsets[:-1]), np.minimum(sizes, width - 1))
+    hashes[cut] = EMPTY  # these would reach into the next text
+    short = np.flatnonzero(sizes < width)
+    hashes[offsets[short]] = span_hashes(codes, offsets[short], offsets[short + 1])
+    bins = ((hashes >> np.uint64(32)) * np.uint64(length) >> np.uint64(32)).view(np.int64)
+    bins += np.repeat(np.arange(count) * length, sizes)
     least = np.full(count * length, EMPTY)
-    np.minimum.at(least, rows * length + bins, hashes)
+    np.minimum.at(least, bins, hashes)
     least = least.reshape(count, length)
     place = np.where(least == EMPTY, -1, np.arange(length))
     place = np.maximum.accumulate(np.hstack([place, np.where(place < 0, -1, place + length)]), axis=1)[:, length:]
@@ -62,14 +70,11 @@ def line_classes(documents: DataFrame, width: int = 8, bands: int = 16, rows_per
         for batch in batches:
             ids = batch.column("id").to_numpy()
             for first, end, data, offsets in text_chunks(batch.column("text"), LARGE_CHUNK_BYTES):
-                begins = np.flatnonzero((data & 0xC0) != 0x80)
-                borders = np.r_[begins, len(data)]
-                starts, ends, rows = windows(np.searchsorted(begins, offsets), width)
-                found = signatures(span_hashes(BYTE_CODES[data], borders[starts], borders[ends]), rows, bands * rows_per_band)
+                found = signatures(data, offsets, width, bands * rows_per_band)
                 weights = mix(np.arange(bands * rows_per_band, dtype=np.uint64)) | np.uint64(1)
                 # Neighbouring bins may hold one borrowed value, so a band takes bins that lie apart.
                 keys = mix((found * weights).reshape(-1, rows_per_band, bands).sum(axis=1, dtype=np.uint64))
-                yield packed_by_bucket(keys.ravel(), np.repeat(ids[first:end], bands), np.repeat(np.diff(rows), bands), buckets)
+                yield packed_by_bucket(keys.ravel(), np.repeat(ids[first:end], bands), np.repeat(np.diff(offsets), bands), buckets)
 
     written = lines.where("id is not null").select("id", "text")
     shared = work.land(repeated_keys(written.mapInArrow(banded, PACKED_KEYS)), "shared")

@@ -25,9 +25,12 @@ INVERSE_BASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers; one to one."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 SPACE = np.zeros(256, bool)
@@ -63,6 +66,16 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
+    """What ``span_hashes`` gives for every ``width`` neighbouring codes, in fewer steps."""
+    powers, inverse = _powers(1 << int(len(codes)).bit_length())
+    total = running_sum(codes * powers[: len(codes)])
+    found = total[width:] - total[:-width]
+    found *= inverse[: len(found)]
+    found += np.uint64(width)
+    return mix(found)
+
+
 def ragged_range(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for each start, as many as its count, one after the other."""
     before = running_sum(counts)
