@@ -69,7 +69,7 @@ def suffix_order(letters: np.ndarray, depth: int) -> np.ndarray:
         key <<= bits
         key[: len(letters) - i] |= letters[i:]
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         if known >= depth:
             return order
         rank = np.empty(len(key), np.int64)
@@ -110,6 +110,25 @@ def piece_edges(text: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarra
     return order[ragged_range(low, counts)], np.repeat(np.arange(len(sizes)), counts)
 
 
+def by_word_and_rank(start: np.ndarray, piece: np.ndarray, word: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Edges ordered by their word, then by the rank of the piece, then by position.
+
+    One number holds all three, as sorting numbers is several times faster than
+    sorting by columns. A batch has a few million letters, so it fits.
+    """
+    begins = np.searchsorted(word, np.arange(word[-1] + 1))
+    place = int(np.diff(np.r_[begins, len(word)]).max()).bit_length()
+    ranks = len(pieces.rank).bit_length()
+    if int(word[-1]).bit_length() + ranks + place > 63:  # one text of many gigabytes
+        order = np.lexsort((start, pieces.rank[piece], word[start]))
+        return start[order], piece[order]
+    of = word[start]
+    key = np.sort((of << (ranks + place)) | (pieces.rank[piece] << place) | (start - begins[of]))
+    by_rank = np.argsort(pieces.rank)
+    start = begins[key >> (ranks + place)] + (key & ((1 << place) - 1))
+    return start.astype(np.int32), by_rank[(key >> place) & ((1 << ranks) - 1)].astype(np.int32)
+
+
 def merge_words(text: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """(starts, ids) of the symbols of all words, a 0 ending each word in ``text``.
 
@@ -125,10 +144,10 @@ def merge_words(text: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarra
     symbol[start[size == 1]] = pieces.ids[piece[size == 1]]
     begins = np.ones(len(text) + 1, bool)
     begins[:-1] = text != 0
-    word = running_sum((text == 0).astype(np.int64))
-    start, piece, end = (x[size > 1] for x in (start, piece, start + size))
-    by_rank = np.lexsort((start, pieces.rank[piece], word[start]))
-    start, piece, end = start[by_rank], piece[by_rank], end[by_rank]
+    word = running_sum((text == 0).astype(np.int64))[:-1]
+    several = size > 1
+    start, piece = by_word_and_rank(start[several], piece[several], word, pieces)
+    word, after, end = word.astype(np.int32), after.astype(np.int32), start + np.diff(pieces.offsets).astype(np.int32)[piece]
     while len(start):
         ready = np.flatnonzero(after[after[start]] == end)
         if not len(ready):
