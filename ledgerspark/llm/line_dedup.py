@@ -81,7 +81,7 @@ def line_classes(documents: DataFrame, width: int = 8, bands: int = 16, rows_per
     groups = connected_components(shared.select(F.col("id").alias("a"), F.xxhash64("key").alias("b")), work)
     sizes = shared.groupBy("id").agg(F.min("size").alias("size"))
     members = work.land(sizes.join(groups.withColumnRenamed("component", "group"), "id"), "candidates")
-    links = links_in_groups(members, written, lambda data, offsets: character_shingles(data, offsets, width), PERCENT)
+    links = links_in_groups(members.withColumn("text_id", F.col("id")), written.withColumnRenamed("id", "text_id"), lambda data, offsets: character_shingles(data, offsets, width), PERCENT)
     classes = connected_components(links, work)
 
     placed = lines.select("doc_id", "line_no", "id").join(classes, "id", "left")

@@ -62,9 +62,9 @@ def repeated_keys(packed: DataFrame) -> DataFrame:
 def links_in_groups(members: DataFrame, texts: DataFrame, sets: Sets, percent: int) -> DataFrame:
     """(a, b) edges that connect all sets of a group linked by Jaccard similarity.
 
-    ``members`` (id, group, size) are the candidates, ``texts`` (id, text) holds
-    their texts, perhaps repeated and among others, and ``sets`` makes packed
-    sets of them. Two sets link when 100 * intersection >= percent * union. Of
+    ``members`` (id, text_id, group, size) are the candidates, ``texts`` (text_id,
+    text) holds their texts, perhaps repeated and among others, and ``sets`` makes
+    packed sets of them. Two sets link when 100 * intersection >= percent * union. Of
     the links between compared sets a spanning forest is returned, so a group
     of thousands of copies gives thousands of rows, not millions. The larger a
     group, the more often its sets are shipped: once for each block.
@@ -72,7 +72,7 @@ def links_in_groups(members: DataFrame, texts: DataFrame, sets: Sets, percent: i
     totals = members.groupBy("group").agg(F.count("*").alias("sets"), F.sum("size").alias("items"))
     cut = F.greatest(F.ceil(F.col("sets") / BLOCK_SETS), F.ceil(F.col("items") / BLOCK_ITEMS)).cast("int")
     totals = totals.where("sets > 1").select("group", cut.alias("blocks"))
-    placed = members.join(totals, "group").select("id", "group", "blocks", F.expr("cast(pmod(xxhash64(id), blocks) as int)").alias("block"))
+    placed = members.join(totals, "group").select("id", "text_id", "group", "blocks", F.expr("cast(pmod(xxhash64(id), blocks) as int)").alias("block"))
     # Groups of one block share tasks; as many tasks as the whole volume needs.
     packs = F.greatest(F.lit(1), F.ceil(F.sum("size") / BLOCK_ITEMS)).alias("packs")
     placed = placed.crossJoin(F.broadcast(members.agg(packs)))  # one row
@@ -84,7 +84,8 @@ def links_in_groups(members: DataFrame, texts: DataFrame, sets: Sets, percent: i
                 yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), pack_rows(*sets(data, offsets))], names=[*kept, "items"])
 
     kept = ["id", "group", "blocks", "block", "packs"]
-    ready = texts.join(placed, "id").dropDuplicates(["id"]).select(*kept, "text")
+    # The same plan at every size; texts are shuffled once, as both steps need them by text_id.
+    ready = texts.join(placed.hint("merge"), "text_id").dropDuplicates(["text_id"]).select(*kept, "text")
     ready = ready.mapInArrow(with_sets, "id long, group long, blocks int, block int, packs long, items binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     task = F.when(F.col("blocks") == 1, F.expr("pmod(group, packs)")).otherwise(

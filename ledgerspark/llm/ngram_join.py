@@ -164,10 +164,9 @@ def _list_links(keyed: DataFrame, measured: DataFrame, width: int, top: int, wor
     rarest = shared.withColumn("repeated", F.count("*").over(of_set)).withColumn("rank", F.row_number().over(of_set.orderBy("sharers", "key")))
     edges = rarest.where(F.col("rank") <= F.col("repeated") - needed + 1).select(F.col("id").alias("a"), F.xxhash64("key").alias("b"))
     groups = connected_components(edges, work).withColumnRenamed("component", "group")
-    texts = measured.groupBy("id").agg(F.min("text_id").alias("text_id"), F.min("n_shingles").alias("size")).join(groups, "id")
-    texts = work.land(texts, "candidates")
-    own = keyed.select("text_id", "text").join(texts.select("text_id", "id"), "text_id").select("id", "text")
-    return links_in_groups(texts.select("id", "group", "size"), own, lambda data, offsets: word_shingles(data, offsets, width), PERCENT)
+    members = measured.groupBy("id").agg(F.min("text_id").alias("text_id"), F.min("n_shingles").alias("size")).join(groups, "id")
+    members = work.land(members, "candidates")
+    return links_in_groups(members, keyed.select("text_id", "text"), lambda data, offsets: word_shingles(data, offsets, width), PERCENT)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
