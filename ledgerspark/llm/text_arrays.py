@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 18  # what the processor's cache holds with its working arrays
-LARGE_CHUNK_BYTES = 4 << 20
+LARGE_CHUNK_BYTES = 1 << 20  # where a step gains from many words at once
 CHUNK_ROWS = 4096  # a row number takes the upper 12 bits of a sort key
 HASH_BITS = 52
 HASH_MASK = np.uint64((1 << HASH_BITS) - 1)
@@ -40,16 +40,21 @@ LOWER[65:91] += 32
 BYTE_CODES = mix(LOWER.astype(np.uint64) + np.uint64(1))
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=1)
+def _powers(millions: int) -> tuple[np.ndarray, np.ndarray]:
     def series(base: np.uint64) -> np.ndarray:
-        steps = np.full(size, base, np.uint64)
+        steps = np.full(millions << 20, base, np.uint64)
         steps[0] = 1
         return np.multiply.accumulate(steps)
 
     return series(BASE), series(INVERSE_BASE)
 
 
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, ``size`` or more of each; a worker keeps one pair."""
+    return _powers((size >> 20) + 2)
+
+
 def running_sum(values: np.ndarray) -> np.ndarray:
     """Sums of all values before each position, one longer than ``values``; wraps around."""
     total = np.zeros(len(values) + 1, values.dtype)
@@ -61,17 +66,17 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     """A 64-bit hash of each span ``codes[start:end]``, equal for equal spans anywhere."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    powers, inverse = _powers(1 << int(len(codes)).bit_length())
-    total = running_sum(codes * powers[: len(codes)])
-    return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    up, down = powers(len(codes))
+    total = running_sum(codes * up[: len(codes)])
+    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
 def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
     """What ``span_hashes`` gives for every ``width`` neighbouring codes, in fewer steps."""
-    powers, inverse = _powers(1 << int(len(codes)).bit_length())
-    total = running_sum(codes * powers[: len(codes)])
+    up, down = powers(len(codes))
+    total = running_sum(codes * up[: len(codes)])
     found = total[width:] - total[:-width]
-    found *= inverse[: len(found)]
+    found *= down[: len(found)]
     found += np.uint64(width)
     return mix(found)
 
