@@ -40,8 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with the ids of their pieces and the text that these give back."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], piece_codec.MODEL_FILE)
-    encoded = piece_codec.encode_documents(docs, model_file)
-    return piece_codec.decode_documents(encoded.select("doc_id", "source", "lang", "pieces"), model_file)
+    return piece_codec.encode_documents(docs, model_file, and_back=True).drop("text")
 
 
 STAGES = [

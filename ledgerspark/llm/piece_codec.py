@@ -223,26 +223,32 @@ def decode_ids(ids: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> list[str
     return [data[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(borders[:-1], borders[1:], strict=True)]
 
 
-def encode_documents(documents: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+def encode_documents(documents: DataFrame, model_file: str, and_back: bool = False) -> DataFrame:
     """``documents`` with their texts' piece ids in ``pieces``, equal to the model's own encoding.
 
-    The model is read once, where the job is planned. Null texts have null pieces,
-    empty ones none.
+    With ``and_back``, ``decoded`` has the text that the ids give again; it differs
+    only where a text has the model's own mark for a space. The model is read
+    once, where the job is planned. Null texts have null pieces, empty ones none.
+    Columns of these two names are replaced.
     """
     pieces = load_pieces(model_file)
-    schema = documents.drop("pieces").withColumn("pieces", F.array(F.lit(0)))
+    documents = documents.drop("pieces", "decoded")
+    schema = documents.withColumn("pieces", F.array(F.lit(0)))
+    schema = schema.withColumn("decoded", F.lit("")) if and_back else schema
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column(text)
+            column = batch.column(place)
             for first, end, _, _ in text_chunks(column, LARGE_CHUNK_BYTES):
                 part = column.slice(first, end - first)
                 ids, offsets = encode_texts(["" if x is None else x for x in part.to_pylist()], pieces)
                 lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids), mask=part.is_null())
                 rows = batch.slice(first, end - first)
-                yield pa.RecordBatch.from_arrays([*rows.columns, lists], names=[*rows.schema.names, "pieces"])
+                texts = [pa.array(decode_ids(ids, offsets, pieces), pa.string(), mask=part.is_null().to_numpy(zero_copy_only=False))] if and_back else []
+                yield pa.RecordBatch.from_arrays([*rows.columns, lists, *texts], names=names)
 
-    return documents.drop("pieces").mapInArrow(encoded, _nullable(schema))
+    place, names = documents.columns.index("text"), schema.columns
+    return documents.mapInArrow(encoded, _nullable(schema))
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -273,5 +279,5 @@ def encoded_documents(spark: SparkSession, tables_dir: str, model_file: str | No
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    back = decode_documents(encode_documents(documents, model_file), model_file)
+    back = encode_documents(documents, model_file, and_back=True)
     return back.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("text").eqNullSafe(F.col("decoded")).alias("restored"))
