@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ledgerspark.functions.text import blank_to_null, parse_cost, unicode_trim
 from ledgerspark.operators import rules as R
@@ -48,10 +49,6 @@ PLAN_SCHEMA = (
     "cost_code string"
 )
 
-# Rule-side tables are broadcast only while they stay under this many rows;
-# beyond it the planner's own join choice (shuffle join) takes over.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 CASE_KEYS = ("ruleset_id", "scenario_id", "row_category", "is_medic")
 
 
@@ -60,47 +57,31 @@ class PostingValidationError(ValueError):
 
 
 class RuleCatalog:
-    """The three rule-side tables of one posting run, resolved once.
+    """The three rule-side tables of one posting run, resolved to cases.
 
-    The raw tables' row counts are checked in a single job; while they stay
-    under ``BROADCAST_ROW_LIMIT`` the resolved cases (at most three per rule)
-    are marked for broadcast, beyond it the planner joins them by shuffle.
+    Spark itself broadcasts them while their size in bytes allows it.
     """
 
     def __init__(self, dist_rules: DataFrame, amount_map: DataFrame, routing_rules: DataFrame):
         self.dist_rules = dist_rules
         self.amount_map = amount_map
         self.routing_rules = routing_rules
-        sizes = (
-            dist_rules.select(F.lit(1).alias("t"))
-            .unionByName(routing_rules.select(F.lit(2).alias("t")))
-            .unionByName(amount_map.select(F.lit(3).alias("t")))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .first()["n"]
-        )
-        self._small = sizes <= BROADCAST_ROW_LIMIT
-
-    def small_side(self, df: DataFrame) -> DataFrame:
-        """Mark a table derived from the rule tables for broadcast when they passed the size check."""
-        return F.broadcast(df) if self._small else df
 
     @property
     def line_cases(self) -> DataFrame:
-        return self.small_side(R.line_types_by_case(self.dist_rules))
+        return R.line_types_by_case(self.dist_rules)
 
     @property
     def route_cases(self) -> DataFrame:
-        return self.small_side(R.route_by_case(self.routing_rules))
+        return R.route_by_case(self.routing_rules)
 
     @property
     def multipliers(self) -> DataFrame:
-        return self.small_side(
-            self.amount_map.select("posting_line_type_id", "base_mult", "split_mult")
-        )
+        return self.amount_map.select("posting_line_type_id", "base_mult", "split_mult")
 
     @property
     def priced_types(self) -> DataFrame:
-        return self.small_side(R.priced_line_types(self.amount_map).select("posting_line_type_id"))
+        return R.priced_line_types(self.amount_map).select("posting_line_type_id")
 
 
 def conform_input(
@@ -146,6 +127,13 @@ def medic_flag(staff_role: Column) -> Column:
     return unicode_trim(staff_role) == F.lit("Medical Staff")
 
 
+def cost_of(df: DataFrame, column: str) -> Column:
+    """The cost in ``column``: read from text, or the plain amount of a number."""
+    if isinstance(df.schema[column].dataType, NumericType):
+        return F.abs(F.col(column)).cast("double")
+    return parse_cost(F.col(column).cast("string"))
+
+
 def derive_context(df: DataFrame) -> DataFrame:
     """Add category, tag, medic flag and parsed cost to conformed activities."""
     return df.withColumns(
@@ -153,7 +141,7 @@ def derive_context(df: DataFrame) -> DataFrame:
             "row_category_auto": row_category_auto(F.col("activity_type")),
             "calc_tag": effective_tag(F.col("calc_tag")),
             "is_medic": medic_flag(F.col("staff_role")),
-            "cost": parse_cost(F.col("activity_cost").cast("string")),
+            "cost": cost_of(df, "activity_cost"),
         }
     ).withColumn("row_category", F.coalesce(F.col("calc_tag"), F.col("row_category_auto")))
 

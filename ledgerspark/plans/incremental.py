@@ -1,16 +1,14 @@
-"""Incremental jobs that run in time-ordered runs and resume after a stop.
-
-Input rows are grouped into periods of their own timestamp (a quarter by
-default), taken in ascending order. One call is one run: it takes the
-periods not yet committed (all of them, or the first ``max_periods``), makes
-one pass over the inputs for them, writes its output to a folder of its own,
-replacing whatever a stopped attempt left there, and then appends the commit
-records of all its periods in one write. A restarted job reads the log,
-skips committed periods and redoes the rest, so no period is lost or applied
-twice. Readers use only folders named in the log.
-
-The loop on the Spark driver is over committed log rows and period starts,
-numbers bounded by the time span, never by the data.
+"""Incremental jobs that take only what earlier runs have not, and resume after a stop.
+
+What is new is decided by the rows themselves, not by their time: a row that
+arrives late, has an old timestamp or none at all, or repeats an earlier row is
+still taken, exactly once. One call is one run: it writes its output and an account of the
+rows it took to a new folder, and commits the folder with one record in a log. A
+stopped run leaves no record, so its rows are taken again; readers use only
+folders named in the log.
+
+``max_periods`` limits a run to the earliest periods (quarters by default) that
+have new rows. Only those periods' starts reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -21,57 +19,59 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import posting as P
 from ledgerspark.operators import sheets as W
 from ledgerspark.operators.schedule import SCHEDULE_SCHEMA
-from ledgerspark.plans.posting import ACTIVITY_COLUMNS, posting_context, rule_catalog
+from ledgerspark.plans.posting import activity_table, posting_context, rule_catalog
 from ledgerspark.plans.workbooks import build_schedule, grid
-from ledgerspark.sources.tables import job_state_path, read_log, read_table
+from ledgerspark.sources.tables import job_state_path, new_run_id, read_log, read_table
 
 DEFAULT_PERIOD = "quarter"
 PROGRESS_SCHEMA = "workbook_id string, first_upload_id bigint, status string, schedule_rows bigint"
 
 
-def _period_start(ts: str, period: str) -> F.Column:
-    return F.unix_micros(F.date_trunc(period, F.col(ts)))
+def earliest_periods(rows: DataFrame, ts: str, period: str, most: int | None) -> DataFrame:
+    """The rows of the ``most`` earliest periods that have any; a null timestamp comes first."""
+    if most is None:
+        return rows
+    start = F.date_trunc(period, F.col(ts))
+    taken = [r["start"] for r in rows.select(start.alias("start")).distinct().orderBy("start").limit(most).collect()]
+    fits = F.lit(False)
+    for at in taken:
+        fits = fits | start.eqNullSafe(F.lit(at))
+    return rows.where(fits)
 
 
-def next_run(
-    spark: SparkSession,
-    rows: DataFrame,
-    ts: str,
-    period: str,
-    log_path: str,
-    max_periods: int | None,
-) -> tuple[list[int], int | None, list[str]]:
-    """Periods of the next run, the end of its time range, and committed folders.
-
-    The run takes the earliest uncommitted periods in order; its rows are those
-    with a timestamp in [first period start, end), where end is the start of
-    the first period left for a later run (None: no upper bound).
-    """
-    starts = [
-        r["s"]
-        for r in rows.select(_period_start(ts, period).alias("s")).distinct().orderBy("s").collect()
-    ]
+def committed_runs(spark: SparkSession, log_path: str) -> list[str]:
+    """Folders of all finished runs."""
     log = read_log(spark, log_path)
-    done = {} if log is None else {r["run_start"]: r["path"] for r in log.collect()}
-    pending = [s for s in starts if s not in done]
-    take = pending if max_periods is None else pending[:max_periods]
-    rest = pending[len(take):]
-    committed = sorted(set(done.values()))
-    return take, (rest[0] if rest else None), committed
+    return [] if log is None else sorted(r["path"] for r in log.select("path").distinct().collect())
+
 
+def commit_run(spark: SparkSession, log_path: str, path: str) -> None:
+    """Append the record that makes a finished run count."""
+    record = spark.createDataFrame([(path,)], "path string").withColumn("committed_at", F.current_timestamp())
+    record.coalesce(1).write.mode("append").parquet(log_path)
 
-def in_range(ts: str, start: int, end: int | None) -> F.Column:
-    """Rows whose timestamp falls in the half-open range [start, end)."""
-    micros = F.unix_micros(F.col(ts))
-    cond = micros >= F.lit(start)
-    return cond if end is None else cond & (micros < F.lit(end))
 
+def new_copies(rows: DataFrame, account: DataFrame | None) -> DataFrame:
+    """One row for each distinct row of ``rows`` with ``copies``, how many the account lacks.
 
-def commit_periods(spark: SparkSession, log_path: str, periods: list[int], path: str) -> None:
-    """Append the commit records of a finished run, all in one write."""
-    spark.createDataFrame([(p, path) for p in periods], "run_start bigint, path string").withColumn(
-        "committed_at", F.current_timestamp()
-    ).coalesce(1).write.mode("append").parquet(log_path)
+    The account counts the copies taken of each row, named by its row_id and a hash
+    of its columns, and its export day. Days on which nothing was added are left out
+    before any row is compared; a null day is a day of its own.
+    """
+    named = rows.withColumns({"row_hash": F.xxhash64(*rows.columns), "day": F.to_date("exported_at")})
+    if account is not None:
+        days = named.groupBy("day").count().alias("n")
+        known = account.groupBy("day").agg(F.sum("copies").alias("taken")).alias("k")
+        grown = days.join(known, F.col("n.day").eqNullSafe(F.col("k.day")), "left").where("taken is null or taken <> count")
+        grown = grown.select(F.col("n.day").alias("grown_day"))
+        named = named.join(grown, named["day"].eqNullSafe(F.col("grown_day")), "left_semi")
+    counted = named.groupBy(*named.columns).agg(F.count("*").alias("copies"))
+    if account is None:
+        return counted
+    taken = account.groupBy(F.col("row_id").alias("taken_id"), F.col("row_hash").alias("taken_hash")).agg(F.sum("copies").alias("taken"))
+    same = F.col("row_id").eqNullSafe(F.col("taken_id")) & (F.col("row_hash") == F.col("taken_hash"))
+    left = F.col("copies") - F.coalesce("taken", F.lit(0))
+    return counted.join(taken, same, "left").withColumn("copies", left).drop("taken_id", "taken_hash", "taken").where("copies > 0")
 
 
 def posting_plan_incremental(
@@ -80,27 +80,31 @@ def posting_plan_incremental(
     period: str = DEFAULT_PERIOD,
     max_periods: int | None = None,
 ) -> DataFrame:
-    """Post newly exported activities in export order, appending to the plan table.
+    """Post activities that no earlier run has posted, appending to the plan table.
 
-    Each call posts the activities of the uncommitted periods in one pass,
-    after validating multipliers and routes for them, and returns the plan
-    table as committed so far.
+    Repeated activity rows are posted as often as they occur. Multipliers and
+    routes are validated for the new rows before anything is written. Returns the
+    plan table as committed so far.
     """
     state = job_state_path(spark, "posting_plan_incremental", tables_dir)
     log_path = f"{state}/_commits"
-    acts = read_table(spark, tables_dir, "activity_rows").select(*ACTIVITY_COLUMNS, "exported_at")
-    periods, end, committed = next_run(spark, acts, "exported_at", period, log_path, max_periods)
-    if periods:
+    runs = committed_runs(spark, log_path)
+    account = spark.read.parquet(*(f"{path}/account" for path in runs)) if runs else None
+    pending = new_copies(activity_table(spark, tables_dir, "exported_at"), account)
+    path = f"{state}/runs/{new_run_id()}"
+    earliest_periods(pending, "exported_at", period, max_periods).write.parquet(f"{path}/account")
+    taken = spark.read.parquet(f"{path}/account")
+    if not taken.isEmpty():
         catalog = rule_catalog(spark, tables_dir)
-        ctx = posting_context(acts.where(in_range("exported_at", periods[0], end)).drop("exported_at"))
+        rows = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        ctx = posting_context(rows.drop("copy", "copies", "row_hash", "day", "exported_at"))
         P.validate_catalog_for(ctx, catalog)
-        path = f"{state}/runs/run_start={periods[0]}"
-        P.plan_columns(P.lines_from_context(ctx, catalog)).write.mode("overwrite").parquet(path)
-        commit_periods(spark, log_path, periods, path)
-        committed.append(path)
-    if not committed:
+        P.plan_columns(P.lines_from_context(ctx, catalog)).write.parquet(f"{path}/lines")
+        commit_run(spark, log_path, path)
+        runs.append(path)
+    if not runs:
         return spark.createDataFrame([], P.PLAN_SCHEMA)
-    return spark.read.parquet(*committed).select(*P.PLAN_COLUMNS)
+    return spark.read.parquet(*(f"{path}/lines" for path in runs)).select(*P.PLAN_COLUMNS)
 
 
 def workbook_ingest_resume(
@@ -111,7 +115,7 @@ def workbook_ingest_resume(
 ) -> DataFrame:
     """Process workbook uploads in upload order; resume after a stop.
 
-    A workbook is processed once, in the run holding its first upload; its
+    A workbook is processed once, in the first run that finds it; its
     schedule rows are appended to the job's schedule table. Workbooks without
     grid rows are recorded as missing. Each call reads the grid once for all
     the workbooks it processes. Returns one progress row per committed
@@ -124,21 +128,18 @@ def workbook_ingest_resume(
         .select("upload_id", "workbook_id", "uploaded_at")
         .distinct()
     )
-    periods, end, committed = next_run(spark, notices, "uploaded_at", period, log_path, max_periods)
-    if periods:
-        firsts = (
-            notices.where(in_range("uploaded_at", periods[0], end))
-            .groupBy("workbook_id")
-            .agg(F.min_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("first_upload_id"))
-        )
-        if committed:
-            seen = spark.read.schema(PROGRESS_SCHEMA).parquet(
-                *[f"{p}/progress" for p in committed]
-            ).select("workbook_id")
-            firsts = firsts.join(seen, "workbook_id", "left_anti")
-        path = f"{state}/runs/run_start={periods[0]}"
-        firsts.write.mode("overwrite").parquet(f"{path}/_new")
-        new = spark.read.parquet(f"{path}/_new")
+    committed = committed_runs(spark, log_path)
+    firsts = notices.groupBy("workbook_id").agg(
+        F.min(F.struct("uploaded_at", "upload_id")).alias("first")
+    ).select("workbook_id", F.col("first.upload_id").alias("first_upload_id"), "first.uploaded_at")
+    if committed:
+        seen = spark.read.schema(PROGRESS_SCHEMA).parquet(*[f"{p}/progress" for p in committed])
+        seen = seen.select(F.col("workbook_id").alias("seen_id"))
+        firsts = firsts.join(seen, F.col("workbook_id").eqNullSafe(F.col("seen_id")), "left_anti")
+    path = f"{state}/runs/{new_run_id()}"
+    earliest_periods(firsts, "uploaded_at", period, max_periods).drop("uploaded_at").write.parquet(f"{path}/_new")
+    new = spark.read.parquet(f"{path}/_new")
+    if not new.isEmpty():
         cells = grid(spark, tables_dir).join(new.select("workbook_id"), "workbook_id", "left_semi")
         build_schedule(cells, W.layout(cells)).write.mode("overwrite").partitionBy(
             "target_sheet"
@@ -156,7 +157,7 @@ def workbook_ingest_resume(
             F.when(F.col("present"), F.lit("processed")).otherwise(F.lit("missing")).alias("status"),
             F.coalesce(F.col("schedule_rows"), F.lit(0)).cast("bigint").alias("schedule_rows"),
         ).write.mode("overwrite").parquet(f"{path}/progress")
-        commit_periods(spark, log_path, periods, path)
+        commit_run(spark, log_path, path)
         committed.append(path)
     if not committed:
         return spark.createDataFrame([], PROGRESS_SCHEMA)

@@ -32,9 +32,14 @@ ACTIVITY_COLUMNS = (
 )
 
 
-def activity_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The posting input columns of every exported activity row."""
-    return read_table(spark, tables_dir, "activity_rows").select(*ACTIVITY_COLUMNS)
+def activity_table(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
+    """The posting input columns of every exported activity row, as far as the table has them.
+
+    ``conform_input`` then names the required columns that are missing and adds the
+    optional ones.
+    """
+    rows = read_table(spark, tables_dir, "activity_rows")
+    return rows.select(*(c for c in (*ACTIVITY_COLUMNS, *more) if c in rows.columns))
 
 
 def rule_catalog(spark: SparkSession, tables_dir: str) -> P.RuleCatalog:
@@ -334,17 +339,17 @@ def unmatched_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
     dist = read_table(spark, tables_dir, "dist_rules")
     catalog = rule_catalog(spark, tables_dir)
     ctx = posting_context(activity_table(spark, tables_dir))
-    cases = catalog.small_side(
+    cases = (
         catalog.line_cases.select("ruleset_id", "scenario_id", "row_category", "is_medic").distinct()
     )
     unmatched = P.case_join(ctx, cases, ("ruleset_id", "scenario_id", "row_category"), "left_anti")
-    rulesets = catalog.small_side(
+    rulesets = (
         dist.select("ruleset_id").distinct().withColumn("_r", F.lit(True))
     )
-    scen = catalog.small_side(
+    scen = (
         dist.select("ruleset_id", "scenario_id").distinct().withColumn("_s", F.lit(True))
     )
-    cats = catalog.small_side(
+    cats = (
         dist.select("ruleset_id", "scenario_id", "row_category").distinct().withColumn("_c", F.lit(True))
     )
     flagged = (

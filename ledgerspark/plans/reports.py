@@ -68,9 +68,10 @@ def scenario_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
         .withColumn("scenario_id", F.explode(F.array(*[F.lit(s) for s in P.ALL_SCENARIOS])))
     )
-    return grid.join(per, ["study_id", "scenario_id"], "left").select(
-        "study_id",
-        "scenario_id",
+    same = F.col("g.study_id").eqNullSafe(F.col("p.study_id")) & (F.col("g.scenario_id") == F.col("p.scenario_id"))
+    return grid.alias("g").join(per.alias("p"), same, "left").select(
+        "g.study_id",
+        "g.scenario_id",
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
         "total_amount",
         "provider_amount",
@@ -92,10 +93,11 @@ def ruleset_impact(
         F.sum(F.when(F.col("ruleset_id") == to_ruleset, F.col("posting_amount"))).alias("t"),
     )
     studies = acts.select("study_id").distinct()
-    joined = studies.join(totals, "study_id", "left").select(
-        "study_id",
-        F.coalesce(F.col("f"), F.lit(0.0)).alias("total_from"),
-        F.coalesce(F.col("t"), F.lit(0.0)).alias("total_to"),
+    same = F.col("s.study_id").eqNullSafe(F.col("t.study_id"))
+    joined = studies.alias("s").join(totals.alias("t"), same, "left").select(
+        "s.study_id",
+        F.coalesce(F.col("t.f"), F.lit(0.0)).alias("total_from"),
+        F.coalesce(F.col("t.t"), F.lit(0.0)).alias("total_to"),
     )
     return joined.withColumn("delta", F.col("total_to") - F.col("total_from"))
 

@@ -6,50 +6,16 @@ import hashlib
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Names of the input tables a portfolio folder holds, one Parquet file each.
-INPUT_TABLES = (
-    "sheet_cells",
-    "workbook_uploads",
-    "activity_rows",
-    "tag_overrides",
-    "cost_batches",
-    "rulesets",
-    "posting_line_types",
-    "provider_orgs",
-    "amount_map",
-    "dist_rules",
-    "routing_rules",
-)
-
 OUTPUT_DIR_KEY = "spark.ledgerspark.outputDir"
 
 
-# Tables that grow with the portfolio. The rule catalog stays small and is
-# read as it is.
-GROWING_TABLES = ("sheet_cells", "workbook_uploads", "activity_rows", "tag_overrides", "cost_batches")
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table of a portfolio folder.
-
-    A growing table whose files yield fewer scan partitions than the cluster
-    has cores is spread over that many partitions, so a small portfolio does
-    not run its whole job in one task. A large one is split by the scan
-    itself and is left untouched: no extra shuffle is planned for it.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    if name in GROWING_TABLES:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            scan_partitions = df.rdd.getNumPartitions()
-        except Exception:  # sessions without a local SparkContext (Spark Connect)
-            return df
-        if scan_partitions < cores:
-            df = df.repartition(cores)
-    return df
+    """One input table of a portfolio folder."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def output_root(spark: SparkSession) -> str:
@@ -68,14 +34,6 @@ def output_root(spark: SparkSession) -> str:
     return conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerspark"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for streaming checkpoints and lineage cuts."""
-    ckpt = spark.conf.get("spark.checkpoint.dir", None)
-    if ckpt:
-        return ckpt.rstrip("/")
-    return output_root(spark) + "/_checkpoints"
-
-
 def new_run_id() -> str:
     """A fresh, sortable identifier for one run of a job."""
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
@@ -109,9 +67,8 @@ def record_version(spark: SparkSession, table: str, path: str, **extra: str) ->
 def latest_version(spark: SparkSession, table: str) -> str | None:
     """Path of the newest committed version of a landed table, if any."""
     log_path = f"{output_root(spark)}/{table}/_versions"
-    try:
-        log = spark.read.parquet(log_path)
-    except Exception:  # no version committed yet
+    log = read_log(spark, log_path)
+    if log is None:
         return None
     last = log.orderBy(F.col("committed_at").desc(), F.col("path").desc()).select("path").first()
     return None if last is None else last["path"]
@@ -127,10 +84,16 @@ def job_state_path(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame | None:
-    """A progress log written as Parquet appends, or None before the first commit."""
+    """A progress log written as Parquet appends, or None before the first commit.
+
+    Any other failure to read it is an error: what was committed must not be
+    taken for missing.
+    """
     try:
         return spark.read.parquet(path)
-    except Exception:  # nothing committed yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
