@@ -94,11 +94,12 @@ def line_classes(documents: DataFrame, width: int = 8, bands: int = 16, rows_per
 
 def drop_repeated_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """``documents`` without the lines that ``line_classes`` doesn't keep."""
-    dropped = lines.where("not kept").groupBy("doc_id").agg(F.collect_set("line_no").alias("_dropped"))
-    rest = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i))
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    same = documents.doc_id.eqNullSafe(dropped.doc_id)
-    return documents.join(dropped.withColumnRenamed("doc_id", "_doc_id"), same, "left").withColumn("text", text).select(documents.columns)
+    dropped = lines.where("not kept").groupBy(F.col("doc_id").alias("from_id")).agg(F.collect_set("line_no").alias("dropped"))
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("own_id"))
+    rest = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("dropped", i))
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(rest, "\n"))
+    joined = rows.join(dropped, F.col("own_id").eqNullSafe(F.col("from_id")), "left")
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def fuzzy_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
