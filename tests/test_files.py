@@ -80,3 +80,37 @@ def test_approximate_quantiles_are_amounts_within_rank_tolerance(spark, sf01):
             ranks = [i + 1 for i, a in enumerate(amounts) if a == value]
             assert ranks, f"{value} is not an amount of group {key}"
             assert min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(amounts))
+
+
+def test_scan_reports_damaged_sheets_and_reads_the_rest(spark, tmp_path):
+    """One file has a made-up damaged sheet; another an upper-case ending and cells as other programs write them."""
+    import zipfile
+
+    import pytest
+
+    from ledgerspark.sources.tables import latest_version
+
+    cells = spark.createDataFrame(
+        [("good.xlsx", 1, "S", 1, ["a", "b"]), ("bad.xlsx", 1, "S", 1, ["a", "b"])],
+        "workbook_id string, sheet_idx int, sheet_name string, row_idx int, cells array<string>",
+    )
+    folder = tmp_path / "books"
+    files.export_grid(spark, cells, str(folder))
+
+    def changed(name, target, change):
+        with zipfile.ZipFile(folder / name) as old:
+            parts = {i.filename: old.read(i) for i in old.infolist()}
+        with zipfile.ZipFile(folder / target, "w") as new:
+            for part, data in parts.items():
+                new.writestr(part, change(data) if "worksheets/" in part else data)
+
+    row = b"<row><c><v>1E+05</v></c></row>"
+    changed("good.xlsx", "C.XLSX", lambda data: data.replace(b"</sheetData>", row + b"</sheetData>"))
+    changed("bad.xlsx", "bad.xlsx", lambda data: data[: len(data) // 2])
+    with pytest.warns(UserWarning, match="bad.xlsx"):
+        got = files.scan_workbooks(spark, f"file:{folder}")
+    assert sorted((r["workbook_id"], r["row_idx"], tuple(r["cells"])) for r in got.collect()) == [
+        ("C.XLSX", 1, ("a", "b")), ("C.XLSX", 2, ("100000",)), ("good.xlsx", 1, ("a", "b")),
+    ]
+    errors = spark.read.parquet(latest_version(spark, "workbook_scan_errors")).collect()
+    assert len(errors) == 1 and errors[0]["path"].endswith("bad.xlsx")
