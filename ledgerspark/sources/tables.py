@@ -22,7 +22,8 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder under which jobs land their tables.
 
     Taken from ``spark.ledgerspark.outputDir``; else a folder inside the
-    cluster's ``spark.checkpoint.dir``; else the SQL warehouse folder.
+    cluster's ``spark.checkpoint.dir``. Only a session in one local process may
+    have neither and uses its SQL warehouse folder.
     """
     conf = spark.conf
     root = conf.get(OUTPUT_DIR_KEY, None)
@@ -31,6 +32,9 @@ def output_root(spark: SparkSession) -> str:
     ckpt = conf.get("spark.checkpoint.dir", None)
     if ckpt:
         return ckpt.rstrip("/") + "/ledgerspark"
+    master = conf.get("spark.master", "")
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"set {OUTPUT_DIR_KEY} or spark.checkpoint.dir to a folder that all executors share")
     return conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerspark"
 
 
