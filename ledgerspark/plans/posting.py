@@ -98,13 +98,20 @@ def posting_plan(
     return plan_from_context(spark, ctx, rule_catalog(spark, tables_dir), mff_rate)
 
 
-def posting_plan_with_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+def posting_plan_with_overrides(
+    spark: SparkSession,
+    tables_dir: str,
+    ruleset_id: str = P.DEFAULT_RULESET,
+    scenario_id: str = P.DEFAULT_SCENARIO,
+    mff_rate: float = P.DEFAULT_MFF,
+) -> DataFrame:
     """The posting plan after the latest manual tag override of each row is applied."""
     acts = apply_overrides(
         activity_table(spark, tables_dir), read_table(spark, tables_dir, "tag_overrides")
     ).drop("overridden")
+    ctx = posting_context(acts, scenario_id, ruleset_id)
     return plan_from_context(
-        spark, posting_context(acts), rule_catalog(spark, tables_dir), table="posting_plan_with_overrides"
+        spark, ctx, rule_catalog(spark, tables_dir), mff_rate, table="posting_plan_with_overrides"
     )
 
 
