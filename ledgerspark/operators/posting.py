@@ -260,12 +260,17 @@ def missing_routes(case_lines: DataFrame, catalog: RuleCatalog) -> DataFrame:
 
 
 def validate_catalog_for(ctx: DataFrame, catalog: RuleCatalog) -> None:
+    """``validate_cases`` of the cases that these activities hold."""
+    validate_cases(case_counts(ctx), catalog)
+
+
+def validate_cases(counts: DataFrame, catalog: RuleCatalog) -> None:
     """Fail, naming them, if posting would produce unpriced or unrouted lines.
 
-    Works on the distinct cases of the input, so the check costs one
+    Works on the ``case_counts`` of the input, so the check costs one
     aggregation over the activities and touches no individual line.
     """
-    case_lines = lines_by_case(case_counts(ctx), catalog)
+    case_lines = lines_by_case(counts, catalog)
     checks = (
         missing_amounts(case_lines, catalog)
         .select(F.lit("amount").alias("kind"), F.lit(None).cast("string").alias("ruleset_id"),

@@ -163,12 +163,9 @@ def layout(grid: DataFrame) -> DataFrame:
         }
     )
     sound = F.col("header_row").isNotNull() & F.col("error").isNull()
-    workbooks = out.groupBy("workbook_id").agg(
-        F.bool_or(sound & (label_trim(F.col("sheet_name")) == SHEET_UNSCHEDULED)).alias(
-            "has_ua_sheet"
-        )
-    )
-    return out.join(workbooks, "workbook_id")
+    is_ua_sheet = sound & (label_trim(F.col("sheet_name")) == SHEET_UNSCHEDULED)
+    # One row per sheet by now, so a workbook's rows are few.
+    return out.withColumn("has_ua_sheet", F.bool_or(is_ua_sheet).over(Window.partitionBy("workbook_id")))
 
 
 def body_rows(grid: DataFrame, lay: DataFrame) -> DataFrame:

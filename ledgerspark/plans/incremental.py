@@ -21,7 +21,7 @@ from ledgerspark.operators import sheets as W
 from ledgerspark.operators.schedule import SCHEDULE_SCHEMA
 from ledgerspark.plans.posting import activity_table, posting_context, rule_catalog
 from ledgerspark.plans.workbooks import build_schedule, grid
-from ledgerspark.sources.tables import job_state_path, new_run_id, read_log, read_table
+from ledgerspark.sources.tables import job_state_path, new_run_id, read_log, read_table, scratch
 
 DEFAULT_PERIOD = "quarter"
 PROGRESS_SCHEMA = "workbook_id string, first_upload_id bigint, status string, schedule_rows bigint"
@@ -140,17 +140,20 @@ def workbook_ingest_resume(
     earliest_periods(firsts, "uploaded_at", period, max_periods).drop("uploaded_at").write.parquet(f"{path}/_new")
     new = spark.read.parquet(f"{path}/_new")
     if not new.isEmpty():
-        cells = grid(spark, tables_dir).join(new.select("workbook_id"), "workbook_id", "left_semi")
-        build_schedule(cells, W.layout(cells)).write.mode("overwrite").partitionBy(
-            "target_sheet"
-        ).parquet(f"{path}/schedule")
+        with scratch(spark, "workbook_ingest_resume") as land:
+            found = grid(spark, tables_dir).join(new.select("workbook_id"), "workbook_id", "left_semi")
+            cells = land(found, "cells")
+            build_schedule(cells, W.layout(cells)).write.mode("overwrite").partitionBy(
+                "target_sheet"
+            ).parquet(f"{path}/schedule")
+            cells.select("workbook_id").distinct().write.parquet(f"{path}/_present")
         rows = (
             spark.read.schema(SCHEDULE_SCHEMA)
             .parquet(f"{path}/schedule")
             .groupBy("workbook_id")
             .agg(F.count(F.lit(1)).alias("schedule_rows"))
         )
-        present = cells.select("workbook_id").distinct().withColumn("present", F.lit(True))
+        present = spark.read.parquet(f"{path}/_present").withColumn("present", F.lit(True))
         new.join(present, "workbook_id", "left").join(rows, "workbook_id", "left").select(
             "workbook_id",
             "first_upload_id",

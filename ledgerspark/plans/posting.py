@@ -73,9 +73,13 @@ def plan_from_context(
     catalog: P.RuleCatalog,
     mff_rate: float = P.DEFAULT_MFF,
     table: str | None = "posting_plan",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Validate the catalog for these activities, then post and publish them."""
-    P.validate_catalog_for(ctx, catalog)
+    """Validate the catalog for these activities, then post and publish them.
+
+    ``counts`` are the activities' ``case_counts``, where the caller has a shorter way to them.
+    """
+    P.validate_cases(P.case_counts(ctx) if counts is None else counts, catalog)
     lines = P.lines_from_context(ctx, catalog, mff_rate)
     if table is None:
         return P.plan_columns(lines)
@@ -115,21 +119,31 @@ def posting_plan_with_overrides(
     )
 
 
+def under_all_scenarios(rows: DataFrame) -> DataFrame:
+    """Every row repeated under each of the eight scenarios, instead of its own."""
+    scenarios = F.array(*[F.lit(s) for s in P.ALL_SCENARIOS])
+    return rows.withColumn("scenario_id", F.explode(scenarios))
+
+
 def all_scenario_context(activities: DataFrame) -> DataFrame:
     """Context with every activity repeated under each of the eight scenarios.
 
     Category, medic flag and cost do not depend on the scenario, so they are
     derived once per activity and the rows are repeated afterwards.
     """
-    scenarios = F.array(*[F.lit(s) for s in P.ALL_SCENARIOS])
-    return posting_context(activities).withColumn("scenario_id", F.explode(scenarios))
+    return under_all_scenarios(posting_context(activities))
 
 
 def posting_plan_all_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every activity posted under all eight scenarios; scenario is a key column."""
-    ctx = all_scenario_context(activity_table(spark, tables_dir))
-    catalog = rule_catalog(spark, tables_dir)
-    return plan_from_context(spark, ctx, catalog, table="posting_plan_all_scenarios")
+    ctx = posting_context(activity_table(spark, tables_dir))
+    return plan_from_context(
+        spark,
+        under_all_scenarios(ctx),
+        rule_catalog(spark, tables_dir),
+        table="posting_plan_all_scenarios",
+        counts=under_all_scenarios(P.case_counts(ctx)),
+    )
 
 
 # Step-by-step views of the posting chain -------------------------------------

@@ -16,11 +16,12 @@ from ledgerspark.operators import costs as C
 from ledgerspark.operators import posting as P
 from ledgerspark.operators import schedule as S
 from ledgerspark.operators import sheets as W
-from ledgerspark.operators.ordering import dense_index
+from ledgerspark.operators.ordering import dense_index_by_group
 from ledgerspark.sources.tables import (
     materialise,
     read_table,
     record_version,
+    scratch,
     versioned_path,
     write_version,
 )
@@ -34,19 +35,16 @@ def grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grid_and_layout(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The grid and its per-sheet layout, the layout landed once per job.
+    """The grid and its per-sheet layout, landed for jobs that use it in several branches.
 
-    The layout is one small row per sheet but costs two passes over the grid;
-    landing it lets every branch of a job (errors, activities, totals rows,
-    schedule) read it instead of recomputing it.
+    The layout is one small row per sheet but costs two passes over the grid.
     """
     g = grid(spark, tables_dir)
     return g, materialise(W.layout(g), "layout")
 
 
 def _acts_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g, lay = grid_and_layout(spark, tables_dir)
-    return W.activities_wide(g, lay)
+    return W.activities_wide(grid(spark, tables_dir))
 
 
 # Sheet structure --------------------------------------------------------------
@@ -74,13 +72,13 @@ def section_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def header_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sheet's first header row as sanitised, unique column names."""
-    _, lay = grid_and_layout(spark, tables_dir)
+    lay = W.layout(grid(spark, tables_dir))
     return lay.where(F.col("header_row").isNotNull()).select(*W.SK, "header_row", "names")
 
 
 def visit_block(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost anchors, the visit names between them, and an error where that fails."""
-    _, lay = grid_and_layout(spark, tables_dir)
+    lay = W.layout(grid(spark, tables_dir))
     return lay.where(F.col("header_row").isNotNull()).select(
         *W.SK, "cost_pos", "total_pos", "visit_names", "error"
     )
@@ -88,7 +86,7 @@ def visit_block(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visit_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard visit numbers beside the sanitised visit names of sound sheets."""
-    _, lay = grid_and_layout(spark, tables_dir)
+    lay = W.layout(grid(spark, tables_dir))
     return W.visit_labels(lay)
 
 
@@ -100,7 +98,7 @@ def sheet_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sheet_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sheets with a header that cannot be normalised, and why."""
-    _, lay = grid_and_layout(spark, tables_dir)
+    lay = W.layout(grid(spark, tables_dir))
     return W.sheet_errors(lay)
 
 
@@ -127,7 +125,8 @@ def study_identity_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The section flag of every body row."""
-    g, lay = grid_and_layout(spark, tables_dir)
+    g = grid(spark, tables_dir)
+    lay = W.layout(g)
     return W.with_flags(W.body_rows(g, lay)).select(*W.ROW_KEY, "flag")
 
 
@@ -166,15 +165,17 @@ def clean_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     Faulty sheets are written to the ``sheet_errors`` table and skipped; the
     rest of the portfolio is processed.
     """
-    g, lay = grid_and_layout(spark, tables_dir)
-    publish_sheet_errors(spark, lay)
-    return publish_activities(spark, W.activities(g, lay))
+    g = grid(spark, tables_dir)
+    with scratch(spark, "clean_workbooks") as land:
+        lay = land(W.layout(g), "layout")
+        publish_sheet_errors(spark, lay)
+        return publish_activities(spark, W.activities(g, lay))
 
 
 def row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense 1-based ids of cleaned activities in portfolio order."""
     acts = _acts_wide(spark, tables_dir).select(*W.ROW_KEY)
-    return dense_index(acts, list(W.ROW_KEY), out_col="row_id")
+    return dense_index_by_group(acts, W.SK, ["row_idx"])
 
 
 def activity_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,15 +279,13 @@ def read_schedule(spark: SparkSession, path: str) -> DataFrame:
 
 def reshape_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activities regrouped into target sheets and unpivoted to visits, published."""
-    g, lay = grid_and_layout(spark, tables_dir)
-    return read_schedule(spark, publish_schedule(spark, build_schedule(g, lay)))
+    g = grid(spark, tables_dir)
+    return read_schedule(spark, publish_schedule(spark, build_schedule(g, W.layout(g))))
 
 
 def schedule_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the schedule partitioned by target sheet and report what was written."""
-    g, lay = grid_and_layout(spark, tables_dir)
-    landed = read_schedule(spark, publish_schedule(spark, build_schedule(g, lay)))
-    return landed.groupBy("target_sheet").agg(
+    return reshape_schedule(spark, tables_dir).groupBy("target_sheet").agg(
         F.count(F.lit(1)).cast("bigint").alias("row_count"),
         F.count_distinct("workbook_id").cast("bigint").alias("workbooks"),
     )
@@ -294,8 +293,8 @@ def schedule_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schedule_visit_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled activities per study, target sheet and visit."""
-    g, lay = grid_and_layout(spark, tables_dir)
-    load = S.schedule_visit_load(build_schedule(g, lay))
+    g = grid(spark, tables_dir)
+    load = S.schedule_visit_load(build_schedule(g, W.layout(g)))
     return load.select(
         "cpms_id",
         "target_sheet",
@@ -313,9 +312,8 @@ def posting_plan_from_workbooks(
 ) -> DataFrame:
     """Post the workbook schedule directly, one job from grids to ledger lines.
 
-    The numbering lands the range-partitioned schedule rows once, so the
-    validation and posting passes read that table instead of normalising the
-    workbooks or range-shuffling the schedule again.
+    The numbering lands the schedule rows once, so the validation and posting
+    passes read that table instead of normalising the workbooks again.
     Schedule rows are numbered densely in (workbook, sheet, row, visit) order
     and carry no organisations, tag, scenario or ruleset, so the parameters
     apply. Visit costs are never posted: they already include the market
@@ -323,13 +321,12 @@ def posting_plan_from_workbooks(
     """
     from ledgerspark.plans.posting import plan_from_context, rule_catalog
 
-    g, lay = grid_and_layout(spark, tables_dir)
-    keys = ["workbook_id", "sheet_idx", "row_idx", "visit_number"]
-    sched = build_schedule(g, lay).select(*keys, "activity_type", "staff_role", "activity_cost")
-    numbered = dense_index(sched, keys, out_col="row_id").select(
-        "row_id", "activity_type", "staff_role", "activity_cost"
-    )
-    ctx = P.derive_context(P.conform_input(numbered, scenario_id, ruleset_id))
-    return plan_from_context(
-        spark, ctx, rule_catalog(spark, tables_dir), mff_rate, table="posting_plan_from_workbooks"
-    )
+    g = grid(spark, tables_dir)
+    posted = ["activity_type", "staff_role", "activity_cost"]
+    sched = build_schedule(g, W.layout(g)).select(*W.ROW_KEY, "visit_number", *posted)
+    with scratch(spark, "posting_plan_from_workbooks") as land:
+        numbered = dense_index_by_group(sched, W.SK, ["row_idx", "visit_number"], land=land)
+        ctx = P.derive_context(P.conform_input(numbered.select("row_id", *posted), scenario_id, ruleset_id))
+        return plan_from_context(
+            spark, ctx, rule_catalog(spark, tables_dir), mff_rate, table="posting_plan_from_workbooks"
+        )

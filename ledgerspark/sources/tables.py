@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -113,3 +115,24 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     path = versioned_path(spark, f"_materialised/{name}")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Land intermediate tables as ``materialise`` does, and remove them at the end of the block.
+
+    For jobs that write their result inside the block: nothing returned from it
+    may still read what was landed. Only this run's own folder is removed.
+    """
+    root = f"{output_root(spark)}/_scratch/{job}-{new_run_id()}"
+
+    def land(df: DataFrame, name: str) -> DataFrame:
+        path = f"{root}/{name}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    try:
+        yield land
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -20,10 +20,7 @@ from ledgerspark.operators import store as ST
 from ledgerspark.operators.schedule import SCHEDULE_COLUMNS, SCHEDULE_SCHEMA
 from ledgerspark.plans.store import BATCH_COLUMNS
 from ledgerspark.plans.workbooks import build_schedule, grid
-from ledgerspark.sources.tables import job_state_path, read_log
-
-COMMIT_SCHEMA = "epoch bigint, path string"
-
+from ledgerspark.sources.tables import job_state_path, read_log, scratch
 
 def source_path(tables_dir: str, name: str) -> str:
     """Stream source for one input table.
@@ -35,17 +32,11 @@ def source_path(tables_dir: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def committed_paths(spark: SparkSession, log_path: str) -> dict[int, str]:
-    """Committed epochs and their output folders."""
+def last_epoch(spark: SparkSession, log_path: str) -> int:
+    """The newest committed epoch, -1 before the first. Epochs are committed in order."""
     log = read_log(spark, log_path)
-    return {} if log is None else {r["epoch"]: r["path"] for r in log.collect()}
-
-
-def commit_epoch(spark: SparkSession, log_path: str, epoch: int, path: str) -> None:
-    """Append the commit record of a finished micro-batch."""
-    spark.createDataFrame([(epoch, path)], COMMIT_SCHEMA).withColumn(
-        "committed_at", F.current_timestamp()
-    ).write.mode("append").parquet(log_path)
+    newest = None if log is None else log.agg(F.max("epoch")).first()[0]
+    return -1 if newest is None else newest
 
 
 def run_stream(
@@ -65,40 +56,43 @@ def run_stream(
 
 
 STORE_BUCKETS = 64
-MANIFEST_SCHEMA = "epoch bigint, bucket int, path string"
+MANIFEST_SCHEMA = "epoch bigint, buckets int, bucket int, path string"
 
 
-def store_bucket(buckets: int = STORE_BUCKETS) -> F.Column:
+def store_bucket(buckets: int) -> F.Column:
     """The store bucket of a row: a hash of its (study, visit, arm) key."""
     return F.pmod(F.xxhash64(*ST.STORE_KEY), F.lit(buckets)).cast("int")
 
 
-def latest_manifest(spark: SparkSession, log_path: str) -> tuple[set[int], dict[int, str]]:
-    """Committed epochs, and the bucket folders of the newest one."""
-    log = read_log(spark, log_path)
-    if log is None:
-        return set(), {}
-    rows = log.collect()
-    epochs = {r["epoch"] for r in rows}
-    newest = max(epochs)
-    return epochs, {r["bucket"]: r["path"] for r in rows if r["epoch"] == newest}
+def newest_manifest(spark: SparkSession, log_path: str) -> tuple[int, int | None, dict[int, str]]:
+    """The last committed epoch, its number of buckets and the folder of each filled one."""
+    epoch = last_epoch(spark, log_path)
+    if epoch < 0:
+        return epoch, None, {}
+    log = spark.read.schema(MANIFEST_SCHEMA).parquet(log_path)
+    rows = log.where(F.col("epoch") == epoch).collect()  # one row per bucket, and one without
+    return epoch, rows[0]["buckets"], {r["bucket"]: r["path"] for r in rows if r["path"] is not None}
 
 
-def cost_batch_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cost_batch_stream_upsert(
+    spark: SparkSession, tables_dir: str, buckets: int = STORE_BUCKETS
+) -> DataFrame:
     """Merge cost batches into the stored cost table as they arrive on a stream.
 
-    The store is split into buckets by a hash of its (study, visit, arm) key.
-    A micro-batch rewrites only the buckets its keys fall in; its commit is a
-    manifest naming, per bucket, the folder holding it, so untouched buckets
-    are carried forward by reference. Rejected batches go to a quarantine
-    folder per micro-batch. Returns the store after the stream's current input.
+    All batches that wait are merged together. The store is split into
+    ``buckets`` by a hash of its (study, visit, arm) key. A micro-batch rewrites
+    only the buckets its keys fall in; its commit is a manifest naming, per
+    bucket, the folder holding it, so untouched buckets are carried forward by
+    reference. The manifest holds the number of buckets too: the first
+    micro-batch under another number deals the whole store out anew. Rejected
+    batches go to a quarantine folder per micro-batch. Returns the store after
+    the stream's current input.
     """
     state = job_state_path(spark, "cost_batch_stream_upsert", tables_dir)
     log_path = f"{state}/_manifests"
     schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/cost_batches.parquet").schema
     source = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
         .parquet(source_path(tables_dir, "cost_batches"))
         .select(*BATCH_COLUMNS)
     )
@@ -106,35 +100,40 @@ def cost_batch_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def handle(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        epochs, manifest = latest_manifest(session, log_path)
-        if epoch in epochs:
+        done, had_buckets, manifest = newest_manifest(session, log_path)
+        if epoch <= done:
             return
         batch = batch.persist()
         ST.quarantine(batch).write.mode("overwrite").parquet(f"{state}/quarantine/epoch={epoch}")
         incoming = (
             ST.accepted_rows(batch)
             .withColumn("source_batch_id", F.col("batch_id"))
-            .withColumn("bucket", store_bucket())
+            .withColumn("bucket", store_bucket(buckets))
         )
-        touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
-        old = [manifest[b] for b in touched if b in manifest]
+        touched = {r["bucket"] for r in incoming.select("bucket").distinct().collect()}
+        if had_buckets not in (None, buckets):
+            touched, old, kept = set(range(buckets)), list(manifest.values()), {}
+        else:
+            old = [path for bucket, path in manifest.items() if bucket in touched]
+            kept = {bucket: path for bucket, path in manifest.items() if bucket not in touched}
         stored = (
             session.read.schema(stored_schema).parquet(*old)
             if old
             else session.createDataFrame([], stored_schema)
         )
         path = f"{state}/store/epoch={epoch}"
-        ST.merge_into_store(stored, incoming).withColumn("bucket", store_bucket()).write.mode(
+        ST.merge_into_store(stored, incoming).withColumn("bucket", store_bucket(buckets)).write.mode(
             "overwrite"
         ).partitionBy("bucket").parquet(path)
-        new = {**manifest, **{b: f"{path}/bucket={b}" for b in touched}}
-        session.createDataFrame(
-            [(epoch, b, p) for b, p in sorted(new.items())], MANIFEST_SCHEMA
-        ).coalesce(1).write.mode("append").parquet(log_path)
+        written = session.read.schema(f"{stored_schema}, bucket int").parquet(path)
+        filled = {r["bucket"] for r in written.select("bucket").distinct().collect()}
+        new = kept | {bucket: f"{path}/bucket={bucket}" for bucket in filled}
+        entries = [(epoch, buckets, None, None), *((epoch, buckets, b, p) for b, p in sorted(new.items()))]
+        session.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
         batch.unpersist()
 
     run_stream(spark, source, state, handle)
-    _, manifest = latest_manifest(spark, log_path)
+    _, _, manifest = newest_manifest(spark, log_path)
     if not manifest:
         return spark.createDataFrame([], ST.COST_SCHEMA)
     return spark.read.schema(stored_schema).parquet(*manifest.values()).select(*ST.COST_COLUMNS)
@@ -143,44 +142,46 @@ def cost_batch_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def workbook_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the schedule table current as upload notices arrive on a stream.
 
-    Each workbook is processed once, on its first notice; repeated and late
-    notices of a processed workbook add nothing. Returns the schedule rows of
-    every workbook processed so far.
+    All notices that wait are taken together. Each workbook is processed once,
+    on its first notice; repeated and late notices of a processed workbook add
+    nothing. Returns the schedule rows of every workbook processed so far.
     """
     state = job_state_path(spark, "workbook_stream_ingest", tables_dir)
     log_path = f"{state}/_commits"
     schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/workbook_uploads.parquet").schema
     source = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
         .parquet(source_path(tables_dir, "workbook_uploads"))
         .select("workbook_id")
     )
     cells = grid(spark, tables_dir)
 
+    def committed(session: SparkSession, table: str, columns: str, epoch: int) -> DataFrame:
+        """Rows of ``table`` up to an epoch, without what a stopped micro-batch left."""
+        rows = session.read.schema(f"{columns}, epoch bigint").parquet(f"{state}/{table}")
+        return rows.where(F.col("epoch") <= epoch).drop("epoch")
+
     def handle(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        done = committed_paths(session, log_path)
-        if epoch in done:
+        done = last_epoch(session, log_path)
+        if epoch <= done:
             return
         ids = batch.distinct()
-        if done:
-            seen = session.read.schema("workbook_id string").parquet(
-                *[f"{p}/_workbooks" for p in done.values()]
-            )
+        if done >= 0:
+            seen = committed(session, "workbooks", "workbook_id string", done)
             ids = ids.join(seen, "workbook_id", "left_anti")
-        path = f"{state}/schedule/epoch={epoch}"
-        ids.write.mode("overwrite").parquet(f"{path}/_workbooks")
-        landed = session.read.schema("workbook_id string").parquet(f"{path}/_workbooks")
-        new_cells = cells.join(landed, "workbook_id", "left_semi")
-        build_schedule(new_cells, W.layout(new_cells)).write.mode("overwrite").parquet(
-            f"{path}/rows"
-        )
-        commit_epoch(session, log_path, epoch, path)
+        path = f"{state}/workbooks/epoch={epoch}"
+        ids.write.mode("overwrite").parquet(path)
+        new = session.read.schema("workbook_id string").parquet(path)
+        with scratch(session, "workbook_stream_ingest") as land:
+            new_cells = land(cells.join(new, "workbook_id", "left_semi"), "cells")
+            build_schedule(new_cells, W.layout(new_cells)).write.mode("overwrite").parquet(
+                f"{state}/schedule/epoch={epoch}"
+            )
+        session.createDataFrame([(epoch,)], "epoch bigint").write.mode("append").parquet(log_path)
 
     run_stream(spark, source, state, handle)
-    done = committed_paths(spark, log_path)
-    if not done:
+    done = last_epoch(spark, log_path)
+    if done < 0:
         return spark.createDataFrame([], SCHEDULE_SCHEMA)
-    rows = spark.read.schema(SCHEDULE_SCHEMA).parquet(*[f"{p}/rows" for p in done.values()])
-    return rows.select(*SCHEDULE_COLUMNS)
+    return committed(spark, "schedule", SCHEDULE_SCHEMA, done).select(*SCHEDULE_COLUMNS)
