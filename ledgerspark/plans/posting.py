@@ -149,9 +149,14 @@ def posting_plan_all_scenarios(spark: SparkSession, tables_dir: str) -> DataFram
 # Step-by-step views of the posting chain -------------------------------------
 
 
-def conform_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+def conform_input(
+    spark: SparkSession,
+    tables_dir: str,
+    ruleset_id: str = P.DEFAULT_RULESET,
+    scenario_id: str = P.DEFAULT_SCENARIO,
+) -> DataFrame:
     """Posting input checked for required columns and stamped with scenario and ruleset."""
-    acts = P.conform_input(activity_table(spark, tables_dir))
+    acts = P.conform_input(activity_table(spark, tables_dir), scenario_id, ruleset_id)
     return acts.select(
         "row_id",
         "activity_type",
@@ -214,28 +219,45 @@ def rule_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def posting_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+def posting_fanout(
+    spark: SparkSession,
+    tables_dir: str,
+    ruleset_id: str = P.DEFAULT_RULESET,
+    scenario_id: str = P.DEFAULT_SCENARIO,
+) -> DataFrame:
     """Each activity expanded into the distinct line types its case calls for."""
-    ctx = posting_context(activity_table(spark, tables_dir))
+    ctx = posting_context(activity_table(spark, tables_dir), scenario_id, ruleset_id)
     lines = P.fan_out(ctx, rule_catalog(spark, tables_dir))
     return lines.select(
         "row_id", "ruleset_id", "scenario_id", "row_category", "is_medic", "posting_line_type_id"
     )
 
 
-def posting_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def posting_amounts(
+    spark: SparkSession,
+    tables_dir: str,
+    ruleset_id: str = P.DEFAULT_RULESET,
+    scenario_id: str = P.DEFAULT_SCENARIO,
+    mff_rate: float = P.DEFAULT_MFF,
+) -> DataFrame:
     """Each fanned-out line priced from cost, market forces factor and multipliers."""
     catalog = rule_catalog(spark, tables_dir)
-    lines = P.price(P.fan_out(posting_context(activity_table(spark, tables_dir)), catalog), catalog)
+    ctx = posting_context(activity_table(spark, tables_dir), scenario_id, ruleset_id)
+    lines = P.price(P.fan_out(ctx, catalog), catalog, mff_rate)
     return lines.select(
         "row_id", "posting_line_type_id", "cost", "base_mult", "split_mult", "posting_amount"
     )
 
 
-def route_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_postings(
+    spark: SparkSession,
+    tables_dir: str,
+    ruleset_id: str = P.DEFAULT_RULESET,
+    scenario_id: str = P.DEFAULT_SCENARIO,
+) -> DataFrame:
     """The destination bucket, and the rule choosing it, of every line."""
     catalog = rule_catalog(spark, tables_dir)
-    lines = P.route(P.fan_out(posting_context(activity_table(spark, tables_dir)), catalog), catalog)
+    lines = P.route(P.fan_out(posting_context(activity_table(spark, tables_dir), scenario_id, ruleset_id), catalog), catalog)
     return lines.select(
         "row_id",
         "ruleset_id",
@@ -247,32 +269,50 @@ def route_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def destination_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def destination_entity(
+    spark: SparkSession,
+    tables_dir: str,
+    ruleset_id: str = P.DEFAULT_RULESET,
+    scenario_id: str = P.DEFAULT_SCENARIO,
+) -> DataFrame:
     """The receiving entity of every routed line."""
     catalog = rule_catalog(spark, tables_dir)
     lines = P.resolve_entity(
-        P.route(P.fan_out(posting_context(activity_table(spark, tables_dir)), catalog), catalog)
+        P.route(P.fan_out(posting_context(activity_table(spark, tables_dir), scenario_id, ruleset_id), catalog), catalog)
     )
     return lines.select(
         "row_id", "posting_line_type_id", "destination_bucket", "destination_entity", "cost_code"
     )
 
 
-def _case_lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, P.RuleCatalog]:
+def _case_lines(
+    spark: SparkSession, tables_dir: str, ruleset_id: str, scenario_id: str
+) -> tuple[DataFrame, P.RuleCatalog]:
     catalog = rule_catalog(spark, tables_dir)
-    counts = P.case_counts(posting_context(activity_table(spark, tables_dir)))
+    ctx = posting_context(activity_table(spark, tables_dir), scenario_id, ruleset_id)
+    counts = P.case_counts(ctx)
     return P.lines_by_case(counts, catalog), catalog
 
 
-def missing_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def missing_amounts(
+    spark: SparkSession,
+    tables_dir: str,
+    ruleset_id: str = P.DEFAULT_RULESET,
+    scenario_id: str = P.DEFAULT_SCENARIO,
+) -> DataFrame:
     """Produced line types lacking multipliers, which would stop a posting run."""
-    case_lines, catalog = _case_lines(spark, tables_dir)
+    case_lines, catalog = _case_lines(spark, tables_dir, ruleset_id, scenario_id)
     return P.missing_amounts(case_lines, catalog)
 
 
-def missing_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def missing_routes(
+    spark: SparkSession,
+    tables_dir: str,
+    ruleset_id: str = P.DEFAULT_RULESET,
+    scenario_id: str = P.DEFAULT_SCENARIO,
+) -> DataFrame:
     """Produced (ruleset, scenario, line type) lines no routing rule places."""
-    case_lines, catalog = _case_lines(spark, tables_dir)
+    case_lines, catalog = _case_lines(spark, tables_dir, ruleset_id, scenario_id)
     return P.missing_routes(case_lines, catalog)
 
 

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-RULESET = "COMM_AH_V1"
+from ledgerspark.operators.posting import DEFAULT_RULESET
+
+RULESET = DEFAULT_RULESET
 
 # Line type: (base_mult, split_mult, applies_to_row_category).
 MULTIPLIERS = {

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import sheets as W
 from ledgerspark.plans import files, workbooks
+from ledgerspark.sources import xlsx
 from ledgerspark.sources.csv import read_csv_text, write_csv
+from ledgerspark.sources.tables import latest_version
+from tests.test_workbook_golden import golden_rows
 
 
 def test_export_then_scan_returns_the_schedule_grid(spark, sf001, tmp_path):
@@ -86,10 +90,6 @@ def test_scan_reports_damaged_sheets_and_reads_the_rest(spark, tmp_path):
     """One file has a made-up damaged sheet; another an upper-case ending and cells as other programs write them."""
     import zipfile
 
-    import pytest
-
-    from ledgerspark.sources.tables import latest_version
-
     cells = spark.createDataFrame(
         [("good.xlsx", 1, "S", 1, ["a", "b"]), ("bad.xlsx", 1, "S", 1, ["a", "b"])],
         "workbook_id string, sheet_idx int, sheet_name string, row_idx int, cells array<string>",
@@ -114,3 +114,43 @@ def test_scan_reports_damaged_sheets_and_reads_the_rest(spark, tmp_path):
     ]
     errors = spark.read.parquet(latest_version(spark, "workbook_scan_errors")).collect()
     assert len(errors) == 1 and errors[0]["path"].endswith("bad.xlsx")
+
+
+def test_a_dominant_sheet_is_written_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_AT_ONCE", 100)
+    rows = [("w.xlsx", 2, "Long", i, [str(i)]) for i in range(1, 1001)] + [("w.xlsx", 1, "Short", 1, ["x"])]
+    cells = spark.createDataFrame(rows, files.GRID_SCHEMA)
+    manifest = files.export_grid(spark, cells, str(tmp_path / "long"))
+    assert {(r["sheet_name"], r["row_count"]) for r in manifest.collect()} == {("Long", 1000), ("Short", 1)}
+    parts = spark.read.parquet(str(next((tmp_path / "long").glob("_parts-*/_manifest"))))
+    assert parts.where("sheet_name = 'Long'").count() == 11  # rows 1-99, 100-199, ..., 1000
+    back = files.scan_workbooks(spark, str(tmp_path / "long")).collect()
+    assert sorted((r["workbook_id"], r["sheet_idx"], r["sheet_name"], r["row_idx"], list(r["cells"])) for r in back) == sorted(rows)
+
+
+def test_a_sheet_beyond_the_format_is_named_and_not_cut(spark, tmp_path):
+    rows = [("w.xlsx", 1, "Too long", xlsx.MAX_ROWS + 1, ["x"])]
+    with pytest.raises(ValueError, match="Too long of w.xlsx"):
+        files.export_grid(spark, spark.createDataFrame(rows, files.GRID_SCHEMA), str(tmp_path / "over"))
+
+
+def test_a_folder_of_workbooks_is_processed_end_to_end(spark, tmp_path):
+    """The scanned golden workbook gives its schedule, visit costs and exported file."""
+    books = [(wb, *row[1:]) for wb in ("a.xlsx", "b.xlsx") for row in golden_rows()]
+    files.export_grid(spark, spark.createDataFrame(books, files.GRID_SCHEMA), str(tmp_path / "in"))
+    before = latest_version(spark, "workbook_cost_quarantine")
+    sched = files.process_grid(spark, files.scan_workbooks(spark, str(tmp_path / "in")))
+    per_book = sched.groupBy("workbook_id").count().collect()
+    assert {(r["workbook_id"], r["count"]) for r in per_book} == {("a.xlsx", 10), ("b.xlsx", 10)}
+    stored = latest_version(spark, "workbook_visit_costs")
+    assert spark.read.parquet(stored).count() == 2 * 9
+    assert latest_version(spark, "workbook_cost_quarantine") == before
+    exported = files.scan_workbooks(spark, latest_version(spark, "workbook_export"))
+    assert exported.where("row_idx > 1").count() == 20
+
+    # A missing total leaves a cost without a value: the table stored before stays.
+    dirty = [(*r[:4], [None if c == "75.6" else c for c in r[4]]) for r in golden_rows()]
+    files.process_grid(spark, spark.createDataFrame(dirty, files.GRID_SCHEMA))
+    assert latest_version(spark, "workbook_visit_costs") == stored
+    refused = spark.read.parquet(latest_version(spark, "workbook_cost_quarantine")).collect()
+    assert [(r["visit_number"], r["reason"]) for r in refused] == [("VISIT - 002", "ict_cost")]

@@ -130,3 +130,38 @@ def test_upload_stream_over_several_files_and_a_restart(spark, sf01, tmp_path):
     deliver(2)
     resumed = ingest.workbook_stream_ingest(spark, str(tables))
     assert bag(resumed) == expected(3)
+
+
+def test_another_number_of_buckets_still_replaces_old_rows(spark, tables_dir):
+    """Made-up batches: the second repeats a key of the first, under another bucket count."""
+    from datetime import datetime
+
+    import pytest
+
+    from ledgerspark.plans.store import BATCH_COLUMNS
+
+    def deliver(batch, keys):
+        rows = [(batch, datetime(2025, 1, batch), c, "T", "VISIT - 001", "Arm", "V", float(batch)) for c in keys]
+        df = spark.createDataFrame(rows, "batch_id bigint, extracted_at timestamp, cpms_id string, study string, "
+                                   "visit_number string, study_arm string, visit_name string, ict_cost double")
+        df.select(*BATCH_COLUMNS).write.mode("append").parquet(f"{tables_dir}/cost_batches.parquet")
+
+    def stored(buckets):
+        found = ingest.cost_batch_stream_upsert(spark, tables_dir, buckets=buckets)
+        return sorted((r["cpms_id"], r["ict_cost"]) for r in found.collect())
+
+    deliver(1, "abcdefgh")
+    assert stored(4) == [(c, 1.0) for c in "abcdefgh"]
+    deliver(2, "ah")
+    assert stored(7) == [(c, 2.0 if c in "ah" else 1.0) for c in "abcdefgh"]
+
+    # A log that cannot be read stops the stream; it isn't taken for an empty store.
+    deliver(3, "b")
+    with pytest.MonkeyPatch.context() as broken:
+        def fails(*_):
+            raise OSError("listing failed")
+        broken.setattr(ingest, "read_log", fails)
+        with pytest.raises(Exception, match="listing failed"):
+            stored(7)
+    costs = {"a": 2.0, "b": 3.0, "h": 2.0}
+    assert stored(7) == [(c, costs.get(c, 1.0)) for c in "abcdefgh"]

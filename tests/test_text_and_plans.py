@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import text as T
-from ledgerspark.operators.ordering import dense_index
+from ledgerspark.operators.ordering import dense_index, dense_index_by_group
 from ledgerspark.plans import posting, workbooks
 
 
@@ -95,7 +95,22 @@ def test_workbook_windows_reuse_the_sheet_partitioning(spark, sf01):
     text = workbooks.flag_fill(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in text
     above_window = ancestors(text, "Window [")
-    below = text[text.index("Window ["):]
     # The window takes the join's hash partitioning on the sheet key as it is.
-    assert "Exchange hashpartitioning(workbook_id" in below
+    lines = text[text.index("Window ["):].splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    assert not [line for line in lines[:join] if "Exchange" in line]
     assert not [op for op in above_window if op.startswith("Exchange")]
+
+
+def test_totals_rows_are_picked_before_the_shuffle(spark, sf01):
+    text = workbooks.mff_visit_costs(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    picked = [line for line in text.splitlines() if "Filter" in line and "Including MFF" in line and "exists(" in line]
+    assert picked and "Join" not in text[text.index(picked[0]) + len(picked[0]):].split("Relation", 1)[0]
+
+
+def test_rows_numbered_by_group_follow_the_whole_order(spark):
+    rows = [(g, s, r) for g in "cab" for s in (2, 1) for r in (30, 10, 20)][:-1]
+    df = spark.createDataFrame(rows, "g string, s int, r int")
+    got = dense_index_by_group(df, ["g", "s"], ["r"]).collect()
+    assert [(x["g"], x["s"], x["r"]) for x in sorted(got, key=lambda x: x["row_id"])] == sorted(rows)
+    assert sorted(x["row_id"] for x in got) == list(range(1, len(rows) + 1))
