@@ -74,7 +74,7 @@ def line_classes(documents: DataFrame, width: int = 8, bands: int = 16, rows_per
                 weights = mix(np.arange(bands * rows_per_band, dtype=np.uint64)) | np.uint64(1)
                 # Neighbouring bins may hold one borrowed value, so a band takes bins that lie apart.
                 keys = mix((found * weights).reshape(-1, rows_per_band, bands).sum(axis=1, dtype=np.uint64))
-                yield packed_by_bucket(keys.ravel(), np.repeat(ids[first:end], bands), np.repeat(np.diff(offsets), bands), buckets)
+                yield packed_by_bucket(keys.ravel(), np.full(end - first, bands), ids[first:end], np.diff(offsets), buckets)
 
     written = lines.where("id is not null").select("id", "text")
     shared = work.land(repeated_keys(written.mapInArrow(banded, PACKED_KEYS)), "shared")

@@ -23,38 +23,63 @@ from ledgerspark.llm.text_arrays import mix, pack_rows, text_chunks
 BLOCK_SETS = 1500
 BLOCK_ITEMS = 1_000_000
 COLUMNS_AT_ONCE = 2048
+FREQUENT_IN_CHUNK = 4
+MANY = 2**62
 Sets = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 PACKED_KEYS = "bucket int, keys binary, ids binary, sizes binary"
 
 
-def packed_by_bucket(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Keys with the id and size of their sets as one row for each bucket of keys.
+def packed_by_bucket(keys: np.ndarray, per_set: np.ndarray, ids: np.ndarray, sizes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """The keys of a chunk of sets as one row for each bucket of keys, with the id and size of their sets.
 
-    Packed columns keep the shuffle at 20 bytes a key before compression and
-    spare the JVM a row for each of them.
+    ``keys`` holds ``per_set`` keys for each set. Packed columns keep the shuffle at 20
+    bytes a key before compression and spare the JVM a row for each of them. A key
+    that is frequent in the chunk goes to buckets by its sets' ids instead, all but
+    one entry, which marks the key in its own bucket. Its sizes are negative.
     """
-    bucket = (mix(keys) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    borders = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    columns = [pack_rows(x[order], borders) for x in (keys, ids, sizes.astype(np.int32))]
+    new = np.zeros(len(ids), bool)
+    new[np.unique(ids, return_index=True)[1]] = True  # copies of a set say nothing more
+    keys = keys[np.repeat(new, per_set)]
+    ids, sizes = (np.repeat(x[new], per_set[new]) for x in (ids, sizes.astype(np.int32)))
+    place = mix(keys)
+    order = np.argsort(place)
+    place, keys, ids, sizes = place[order], keys[order], ids[order], sizes[order]
+    starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]][: len(place)])
+    count = np.diff(np.r_[starts, len(place)])
+    frequent = np.repeat(count > FREQUENT_IN_CHUNK, count)
+    if frequent.any():
+        sizes = np.where(frequent, -sizes, sizes)
+        frequent[starts] = False
+        place[frequent] = mix(place[frequent] ^ mix(ids[frequent].view(np.uint64)))
+        order = np.argsort(place)
+        place, keys, ids, sizes = place[order], keys[order], ids[order], sizes[order]
+    bucket = (place >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    borders = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+    columns = [pack_rows(x, borders) for x in (keys, ids, sizes)]
     return pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), *columns], names=["bucket", "keys", "ids", "sizes"])
 
 
 def repeated_keys(packed: DataFrame) -> DataFrame:
-    """(id, key, size, sharers) for every key that at least two different ids gave."""
+    """(id, key, size, sharers) for every key that at least two different ids gave.
+
+    ``sharers`` is their number, or ``MANY`` for all rows of a key that was frequent in
+    any chunk. Such a key is spread over all tasks: its own one gets a few entries
+    of each chunk. A row of it can occur twice.
+    """
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
         keys, ids, sizes = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("keys", np.int64), ("ids", np.int64), ("sizes", np.int32)))
         order = np.lexsort((ids, keys))
         keys, ids, sizes = keys[order], ids[order], sizes[order]
-        if len(keys):
-            new = np.r_[True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])]
-            keys, ids, sizes = keys[new], ids[new], sizes[new]
-        _, group, count = np.unique(keys, return_inverse=True, return_counts=True)
-        sharers = count[group] if len(keys) else np.zeros(0, np.int64)
-        found = sharers > 1
-        return pd.DataFrame({"id": ids[found], "key": keys[found], "size": sizes[found], "sharers": sharers[found]})
+        new_key = np.r_[True, keys[1:] != keys[:-1]][: len(keys)]
+        new = new_key | np.r_[True, ids[1:] != ids[:-1]][: len(keys)]
+        group = np.cumsum(new_key) - 1
+        sharers = np.bincount(group[new])
+        sharers[group[sizes < 0]] = MANY
+        sharers = sharers[group]
+        found = new & (sharers > 1)
+        return pd.DataFrame({"id": ids[found], "key": keys[found], "size": np.abs(sizes[found]), "sharers": sharers[found]})
 
     return packed.groupBy("bucket").applyInPandas(shared, "id long, key long, size int, sharers long")
 

@@ -156,12 +156,12 @@ def _list_links(keyed: DataFrame, measured: DataFrame, width: int, top: int, wor
                 taken = np.where(sizes >= smallest, -(-LISTED_PERCENT * sizes // 100), 0)
                 rank = np.arange(len(items)) - np.repeat(rows[:-1], sizes)
                 low = rank < np.repeat(taken, sizes)
-                yield packed_by_bucket(items[low].view(np.int64).view(np.uint64), np.repeat(ids, taken), np.repeat(sizes, taken), buckets)
+                yield packed_by_bucket(items[low], taken, ids, sizes, buckets)
 
     shared = work.land(repeated_keys(keyed.select("text").mapInArrow(listed, PACKED_KEYS)), "shared")
     needed = F.expr(f"greatest(1, cast(ceil(size * {LISTED_PERCENT} / 100) as int) - cast(floor(size * {100 - PERCENT} / 100) as int) - 1)")
     of_set = Window.partitionBy("id")  # a set has as many rows as shingles at most
-    rarest = shared.withColumn("repeated", F.count("*").over(of_set)).withColumn("rank", F.row_number().over(of_set.orderBy("sharers", "key")))
+    rarest = shared.withColumn("rank", F.dense_rank().over(of_set.orderBy("sharers", "key"))).withColumn("repeated", F.max("rank").over(of_set))
     edges = rarest.where(F.col("rank") <= F.col("repeated") - needed + 1).select(F.col("id").alias("a"), F.xxhash64("key").alias("b"))
     groups = connected_components(edges, work).withColumnRenamed("component", "group")
     members = measured.groupBy("id").agg(F.min("text_id").alias("text_id"), F.min("n_shingles").alias("size")).join(groups, "id")

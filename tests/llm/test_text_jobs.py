@@ -90,6 +90,28 @@ def test_blocks_of_a_large_group_find_the_same_links(spark, monkeypatch):
     assert ordered(found.select("doc_id", "n_shingles", "component_id").collect()) == ordered(near_classes(rows))
 
 
+def test_frequent_keys_are_spread_and_none_is_lost(spark):
+    """Chunks of sets of which most, few or none give one key; sets repeat within and across chunks."""
+    buckets, everywhere, pairs, chunks = 16, 7, set(), []
+    for chunk, share in enumerate((50, 50, 3, 1, 0)):
+        ids = np.r_[np.arange(60), 5, 5] + 40 * chunk
+        sets = [[everywhere] * int(i % 60 < share) + [1000 + int(i) // 2, -int(i)] for i in ids]
+        pairs |= {(int(i), k) for i, keys in zip(ids, sets) for k in keys}
+        keys = np.array([k for keys in sets for k in keys]).view(np.uint64)
+        per_set = np.array([len(keys) for keys in sets])
+        chunks.append(near_links.packed_by_bucket(keys, per_set, ids, np.full(len(ids), 3), buckets).to_pandas())
+    held = [sum(len(c["keys"][b]) // 8 for c in chunks) for b in range(buckets)]
+    assert max(held) < sum(held) / 4
+    packed = spark.createDataFrame([tuple(r) for c in chunks for r in c.itertuples(index=False)], near_links.PACKED_KEYS)
+    got = near_links.repeated_keys(packed).collect()
+    givers = defaultdict(set)
+    for i, k in pairs:
+        givers[k].add(i)
+    assert {(r["id"], r["key"]) for r in got} == {(i, k) for i, k in pairs if len(givers[k]) > 1}
+    assert {r["size"] for r in got} == {3}
+    assert {(r["key"], r["sharers"]) for r in got} == {(k, near_links.MANY if k == everywhere else len(ids)) for k, ids in givers.items() if len(ids) > 1}
+
+
 def test_one_document_of_each_class_stays(odd_documents):
     left = ngram_join.one_of_each_class(odd_documents, ngram_join.shingle_classes(odd_documents))
     assert left.columns == odd_documents.columns
