@@ -44,17 +44,17 @@ def packed_by_bucket(keys: np.ndarray, per_set: np.ndarray, ids: np.ndarray, siz
     ids, sizes = (np.repeat(x[new], per_set[new]) for x in (ids, sizes.astype(np.int32)))
     place = mix(keys)
     order = np.argsort(place)
-    place, keys, ids, sizes = place[order], keys[order], ids[order], sizes[order]
-    starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]][: len(place)])
+    new_key = np.r_[True, np.diff(place[order]) != 0][: len(place)]
+    starts = np.flatnonzero(new_key)
     count = np.diff(np.r_[starts, len(place)])
-    frequent = np.repeat(count > FREQUENT_IN_CHUNK, count)
-    if frequent.any():
-        sizes = np.where(frequent, -sizes, sizes)
-        frequent[starts] = False
-        place[frequent] = mix(place[frequent] ^ mix(ids[frequent].view(np.uint64)))
-        order = np.argsort(place)
-        place, keys, ids, sizes = place[order], keys[order], ids[order], sizes[order]
+    if (count > FREQUENT_IN_CHUNK).any():
+        frequent = np.repeat(count > FREQUENT_IN_CHUNK, count)
+        sizes[order[frequent]] *= -1
+        moved = order[frequent & ~new_key]
+        place[moved] = mix(place[moved] ^ mix(ids[moved].view(np.uint64)))
     bucket = (place >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    order = np.argsort(bucket, kind="stable")  # ids stay in runs, which compress well
+    bucket, keys, ids, sizes = bucket[order], keys[order], ids[order], sizes[order]
     borders = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
     columns = [pack_rows(x, borders) for x in (keys, ids, sizes)]
     return pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), *columns], names=["bucket", "keys", "ids", "sizes"])
