@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,19 +13,32 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.graph import connected_components
 from ledgerspark.llm.near_links import PACKED_KEYS, links_in_groups, packed_by_bucket, repeated_keys
 from ledgerspark.llm.staging import Workspace
-from ledgerspark.llm.text_arrays import BYTE_CODES, LARGE_CHUNK_BYTES, character_shingles, mix, ragged_range, span_hashes, text_chunks, window_hashes
+from ledgerspark.llm.text_arrays import BYTE_CODES, LARGE_CHUNK_BYTES, character_shingles, mix, ragged_range, running_sum, span_hashes, text_chunks, window_hashes
 
 PERCENT = 80
 EMPTY = np.uint64(2**64 - 1)
 
 
+@lru_cache(maxsize=1)
+def lenders(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each bin's order of all bins, itself first and the others by hash.
+
+    Returns the rank of bin i for bin j at [i, j], and the bin that has rank r for j at [r, j].
+    """
+    draws = mix(np.arange(length * length, dtype=np.uint64) + np.uint64(1)).reshape(length, length)
+    np.fill_diagonal(draws, 0)
+    order = np.argsort(draws, axis=0)
+    return np.argsort(order, axis=0).astype(np.uint16 if length > 255 else np.uint8), order
+
+
 def signatures(data: np.ndarray, offsets: np.ndarray, width: int, length: int) -> np.ndarray:
     """MinHash signatures of texts, from a single hash of each shingle.
 
     Shingles are ``width`` bytes here, which finds the same candidates as characters
     do and needs no look at where these begin. Every shingle falls into one of
     ``length`` bins and each bin keeps its least hash. An empty bin borrows from the
-    nearest filled one before it, changed by the distance. Texts must not be empty.
+    first filled one in an order of its own, so that a shingle which two short texts
+    don't share spoils each bin independently. Texts must not be empty.
     """
     count, sizes = len(offsets) - 1, np.diff(offsets)
     codes = BYTE_CODES[data]
@@ -39,10 +53,18 @@ def signatures(data: np.ndarray, offsets: np.ndarray, width: int, length: int) -
     least = np.full(count * length, EMPTY)
     np.minimum.at(least, bins, hashes)
     least = least.reshape(count, length)
-    place = np.where(least == EMPTY, -1, np.arange(length))
-    place = np.maximum.accumulate(np.hstack([place, np.where(place < 0, -1, place + length)]), axis=1)[:, length:]
-    distance = (np.arange(length) + length - place).astype(np.uint64)
-    return mix(np.take_along_axis(least, place % length, axis=1) + distance)
+    ranks, order = lenders(length)
+    filled = least != EMPTY
+    number = filled.sum(axis=1)
+    rows = np.argsort(-number, kind="stable")
+    rows = rows[number[rows] < length]  # with empty bins, those with the most filled ones first
+    number, (_, lending) = number[rows], np.nonzero(filled[rows])
+    starts, best = running_sum(number)[:-1], np.full((len(rows), length), length - 1, ranks.dtype)
+    for turn in range(number.max(initial=0)):
+        having = np.searchsorted(-number, -turn)  # rows with more than ``turn`` filled bins
+        np.minimum(best[:having], ranks[lending[starts[:having] + turn]], out=best[:having])
+    least[rows] = np.take_along_axis(least[rows], order[best, np.arange(length)], axis=1)
+    return least
 
 
 def line_classes(documents: DataFrame, width: int = 8, bands: int = 16, rows_per_band: int = 6) -> DataFrame:
@@ -72,7 +94,6 @@ def line_classes(documents: DataFrame, width: int = 8, bands: int = 16, rows_per
             for first, end, data, offsets in text_chunks(batch.column("text"), LARGE_CHUNK_BYTES):
                 found = signatures(data, offsets, width, bands * rows_per_band)
                 weights = mix(np.arange(bands * rows_per_band, dtype=np.uint64)) | np.uint64(1)
-                # Neighbouring bins may hold one borrowed value, so a band takes bins that lie apart.
                 keys = mix((found * weights).reshape(-1, rows_per_band, bands).sum(axis=1, dtype=np.uint64))
                 yield packed_by_bucket(keys.ravel(), np.full(end - first, bands), ids[first:end], np.diff(offsets), buckets)
 

@@ -154,6 +154,17 @@ def test_lines_link_as_all_pairs_do(spark):
     assert sum(len(r.text.split("\n")) for r in left.collect() if r.text is not None) == sum(r.kept for r in got.values())
 
 
+def test_short_lines_link_to_longer_copies(spark):
+    draw, rows = np.random.default_rng(8), []
+    for i in range(900):
+        line = "".join(draw.choice(list(string.ascii_lowercase), 11 + i % 30))
+        rows += [(2 * i, line), (2 * i + 1, line + "#")]  # all but one shingle of at least five in common
+    found = line_dedup.line_classes(spark.createDataFrame(rows, "doc_id long, text string")).where("not kept").collect()
+    assert all((r.doc_id, r.keep_doc_id) == (r.keep_doc_id + 1, r.doc_id // 2 * 2) for r in found)
+    by_length = np.bincount([r.doc_id // 2 % 30 for r in found], minlength=30)
+    assert len(found) >= 0.99 * 900 and by_length.min() >= 27
+
+
 def test_exact_copies(odd_documents):
     sha = [hashlib.sha256((t or "").translate(LOWER).encode()).hexdigest() for _, t, _ in ODD]
     wanted = []
