@@ -18,6 +18,11 @@ def words_in(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def draw_of(doc_id: str, text: str) -> Column:
+    """A hash that tells documents apart, also those with one id, and decides their draws."""
+    return F.xxhash64(F.col(doc_id).cast("long"), text)
+
+
 def weighted_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """(source, source_size, target): each source's share of the total size.
 
@@ -50,7 +55,7 @@ aggregate(
   sort_array(collect_list(struct(size, draw, doc_id, mass)), false),
   cast(struct(null as held, array() as done) as struct<
     held: struct<size: bigint, draw: bigint, doc_id: bigint, mass: double>,
-    done: array<struct<doc_id: bigint, size: bigint, extra: int>>>),
+    done: array<struct<doc_id: bigint, draw: bigint, size: bigint, extra: int>>>),
   (s, x) -> case
     when s.held is null then struct(x as held, s.done as done)
     else {step}
@@ -73,7 +78,7 @@ def _pairing(level: int) -> str:
     moved = f"case when {chance} * ({up} + {down}) < {down} then {up} else -({down}) end"
     held = "named_struct('size', s.held.size, 'draw', s.held.draw, 'doc_id', s.held.doc_id, 'mass', s.held.mass + m)"
     other = "named_struct('size', x.size, 'draw', x.draw, 'doc_id', x.doc_id, 'mass', x.mass - m)"
-    settled = "named_struct('doc_id', {0}.doc_id, 'size', {0}.size, 'extra', if({0}.mass > {0}.size / 2, 1, 0))"
+    settled = "named_struct('doc_id', {0}.doc_id, 'draw', {0}.draw, 'size', {0}.size, 'extra', if({0}.mass > {0}.size / 2, 1, 0))"
     open_a = "(p.a.mass > 1e-6 * p.a.size and p.a.mass < (1 - 1e-6) * p.a.size)"
     pair = f"transform(array({moved}), m -> named_struct('a', {held}, 'b', {other}))"
     chosen = f"""transform({pair}, p -> if({open_a},
@@ -94,13 +99,13 @@ def copies_for_targets(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3
     target up to the size of its last open document.
 
     Returns (doc_id, source, size, source_size, target, copies, taken) for each
-    row. Draws depend on hashes of doc_id and size only, so reruns agree. Texts
-    without words take nothing. Rows equal in doc_id, source and size are decided
-    one by one. Other columns are ignored.
+    row, and draw, a hash of doc_id and text, for ``repeat_documents``. Draws depend
+    on it only, so reruns agree. Texts without words take nothing. Rows equal in
+    doc_id, source and text are decided one by one. Other columns are ignored.
     """
     spark = documents.sparkSession
     work = Workspace(spark, "source-mixing")
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "source", words_in("text").alias("size"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "source", draw_of("doc_id", "text").alias("draw"), words_in("text").alias("size"))
     sized = work.land(rows, "sizes")
     stats = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = work.land(weighted_targets(stats.select("source", "source_size"), weights), "targets").alias("t")
@@ -111,43 +116,43 @@ def copies_for_targets(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3
     whole = F.floor(F.col("rate") + 1e-9).cast("int")
     rated = rated.withColumn("whole", whole).withColumn("mass", F.greatest(F.lit(0.0), F.col("rate") - F.col("whole")) * F.col("size"))
     is_open = F.expr("mass > 1e-6 * size")
-    decided = [rated.where(~is_open).select("doc_id", "source", "size", F.lit(0).alias("extra"))]
+    decided = [rated.where(~is_open).select("doc_id", "source", "draw", "size", F.lit(0).alias("extra"))]
     level, left = 0, most
-    rest = rated.where(is_open).select("source", F.xxhash64("doc_id", "size").alias("draw"), "doc_id", "size", "mass")
+    rest = rated.where(is_open).select("source", "draw", "doc_id", "size", "mass")
     while True:
         buckets = math.ceil(left / BUCKET_ROWS)
         bucket = F.pmod(F.xxhash64("draw", F.lit(level)), F.lit(max(1, buckets))).alias("bucket")
         folded = work.land(rest.groupBy("source", bucket).agg(F.expr(_pairing(level)).alias("f")).select("source", "f.*"), "level")
-        decided.append(folded.select("source", F.explode("done").alias("d")).select("d.doc_id", "source", "d.size", "d.extra"))
+        decided.append(folded.select("source", F.explode("done").alias("d")).select("d.doc_id", "source", "d.draw", "d.size", "d.extra"))
         rest = folded.select("source", "held.*")
         if buckets <= 1:
             break
         level, left = level + 1, buckets
     last = F.when(F.pmod(F.xxhash64("draw", F.lit(-1)), F.lit(1000003)) < F.col("mass") / F.col("size") * 1000003, 1).otherwise(0)
-    decided.append(rest.select("doc_id", "source", "size", last.alias("extra")))
+    decided.append(rest.select("doc_id", "source", "draw", "size", last.alias("extra")))
     every = decided[0]
     for part in decided[1:]:
         every = every.unionByName(part)
     every = every.alias("e").join(targets, F.col("e.source").eqNullSafe(F.col("t.source")), "left")
     copies = F.expr("if(source_size > 0, cast(floor(target / source_size + 1e-9) as int), 0) + extra")
-    every = every.select("doc_id", "e.source", "size", "source_size", "target", copies.alias("copies"))
-    return every.withColumn("taken", F.col("copies") * F.col("size"))
+    every = every.select("doc_id", "e.source", "size", "source_size", "target", copies.alias("copies"), "draw")
+    return every.select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), "draw")
 
 
 def repeat_documents(documents: DataFrame, copies: DataFrame) -> DataFrame:
     """``documents``, each as often as ``copies_for_targets`` takes it.
 
-    Rows equal in doc_id, source and size share what they take together.
+    Rows equal in doc_id, source and text share what they take together.
     """
 
-    def key(size: Column) -> Column:
-        return F.to_json(F.struct(F.col("doc_id").cast("long").alias("doc_id"), "source", size.alias("size"))).alias("key")
+    def key(draw: Column) -> Column:
+        return F.to_json(F.struct(F.col("doc_id").cast("long").alias("doc_id"), "source", draw.alias("draw"))).alias("key")
 
-    taken = copies.groupBy(key(F.col("size"))).agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0")
-    rows = documents.select(F.struct("*").alias("row"), key(words_in("text"))).dropDuplicates(["key"])
+    taken = copies.groupBy(key(F.col("draw"))).agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0")
+    rows = documents.select(F.struct("*").alias("row"), key(draw_of("doc_id", "text"))).dropDuplicates(["key"])
     return rows.join(taken, "key").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources at weights 1, 2, 3 takes of each document."""
-    return copies_for_targets(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return copies_for_targets(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("draw")

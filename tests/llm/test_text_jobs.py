@@ -197,6 +197,12 @@ def test_mix_meets_targets(spark, odd_documents):
     assert source_mixing.copies_for_targets(odd_documents.where("false")).isEmpty()
 
 
+def test_texts_of_equal_length_without_ids_all_stay(spark):
+    rows = spark.createDataFrame([(None, f"text {i}", "a") for i in range(40)], COLUMNS)
+    copies = source_mixing.copies_for_targets(rows)  # a single source takes each text once
+    assert sorted(r.text for r in source_mixing.repeat_documents(rows, copies).collect()) == sorted(f"text {i}" for i in range(40))
+
+
 def test_urls_follow_rules_and_aliases(spark):
     pages = [
         (1, "http://A.Example.NET/en/x", None), (2, "https://x.net/", ""), (3, "http://ok.com/1", '<link rel="canonical" href="http://x.net/#top">'),
