@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,10 +46,19 @@ def longest_rule(host: str, path: str, rules: tuple[tuple[str, str, str], ...] =
     return rule, verdict
 
 
+def _unescaped(value: str) -> Column:
+    """An attribute's value with the html escapes of ASCII punctuation decoded, once."""
+    names, found = {"&": "|amp", "<": "|lt", ">": "|gt", '"': "|quot", "'": "|apos"}, F.col(value)
+    for mark in sorted(string.punctuation, key="&".__eq__):  # & last, as it may begin what looks like an escape
+        found = F.regexp_replace(found, f"(?i)&(#0*{ord(mark)}|#x0*{ord(mark):x}{names.get(mark, '')});", re.sub(r"([\\$])", r"\\\1", mark))
+    return found
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """(url, target) for every canonical link and every redirect that a page's html declares."""
-    found = F.explode(F.array(*(F.regexp_extract("html", pattern, 1) for pattern in (CANONICAL, REFRESH))))
-    links = pages.where(F.col("html").rlike("(?i)canonical|refresh")).select("url", found.alias("target")).where("target <> ''")
+    found = F.explode(F.concat(*(F.regexp_extract_all("html", F.lit(pattern), F.lit(1)) for pattern in (CANONICAL, REFRESH))))
+    links = pages.where(F.col("html").rlike("(?i)canonical|refresh")).select("url", found.alias("target"))
+    links = links.select("url", _unescaped("target").alias("target"))
     site = F.regexp_extract("url", r"^(?s)(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract("url", r"^(?s)(.*?://[^/?#]*/(?:[^?#]*/)?)", 1)
     absolute = (

@@ -203,6 +203,14 @@ def test_texts_of_equal_length_without_ids_all_stay(spark):
     assert sorted(r.text for r in source_mixing.repeat_documents(rows, copies).collect()) == sorted(f"text {i}" for i in range(40))
 
 
+def test_every_alias_of_a_page_is_found(spark):
+    html = """<link rel=canonical href="http://a.io/?x=1&amp;y=2"><link rel="canonical" href="/b&#x2F;c&#36;&amp;lt;">
+        <meta http-equiv=refresh content="0;url=http://c.io/"><meta http-equiv=refresh content="5;url=http://d.io/">"""
+    pages = spark.createDataFrame([("http://e.io/", html), ("http://f.io/", "<p>canonical"), ("http://g.io/", None)], "url string, html string")
+    wanted = ["http://a.io/?x=1&y=2", "http://c.io/", "http://d.io/", "http://e.io/b/c$&lt;"]
+    assert sorted(tuple(r) for r in url_filters.alias_links(pages).collect()) == [("http://e.io/", target) for target in wanted]
+
+
 def test_urls_follow_rules_and_aliases(spark):
     pages = [
         (1, "http://A.Example.NET/en/x", None), (2, "https://x.net/", ""), (3, "http://ok.com/1", '<link rel="canonical" href="http://x.net/#top">'),
