@@ -19,6 +19,8 @@ WIDTHS = (1, 2, 3)
 BITS = 13
 FEATURES = 1 << BITS
 ROWS_AT_ONCE = 64
+LEAST_BOUND = 50
+DRAWS = 1 << 40
 
 
 @dataclass
@@ -80,22 +82,37 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
     return total
 
 
+def rows_of_each(counts: np.ndarray, most_rows: int) -> float:
+    """The bound for each language at which all of them give ``most_rows`` rows; infinite if they have no more."""
+    ordered = np.sort(counts)
+    bounds = (most_rows - np.cumsum(ordered) + ordered) / np.arange(len(ordered), 0, -1)
+    above = np.flatnonzero(ordered > bounds)
+    return max(LEAST_BOUND, bounds[above[0]]) if len(above) else np.inf
+
+
 def fit_languages(labelled: DataFrame, most_rows: int = 4000) -> LanguageModel:
-    """Learn to tell languages from ``labelled`` (text, lang).
+    """Learn to tell languages from ``labelled`` (doc_id, text, lang).
 
     Document frequencies are taken over all rows. The weights are fitted to a
     sample of about ``most_rows`` rows, as a multinomial logistic regression with
-    an elastic net; every fifth of them is kept apart and sets the temperature
-    that makes the probabilities honest. Rows without a language are left out.
+    an elastic net. Rare languages give all their rows and the others equally many,
+    so every language is learned however few of the rows have it. Every fifth row
+    of a language is kept apart; these set the temperature that makes the
+    probabilities honest over all rows. Rows without a language are left out.
     """
-    labelled = labelled.where("lang is not null").select("text", "lang")
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(DRAWS)).alias("draw")
+    labelled = labelled.where("lang is not null").select("text", "lang", draw)
     frequencies = document_frequencies(labelled)
     rows = frequencies[-1]
     if not rows:
         raise ValueError("no text has a language to learn from")
     rarity = np.log((1 + rows) / (1 + frequencies[:-1])) + 1
-    share = min(1.0, most_rows / rows)
-    sample = labelled.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    found = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.min("draw").alias("least")).collect()  # one row for each language
+    totals = {row.lang: row.n for row in found}
+    bound = rows_of_each(np.array(list(totals.values())), most_rows)
+    limits = [(row.lang, max(row.least, int(min(1.0, bound / row.n) * DRAWS))) for row in found]
+    limits = labelled.sparkSession.createDataFrame(limits, "lang string, highest long")
+    sample = labelled.join(F.broadcast(limits), "lang").where("draw <= highest").select("text", "lang")
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,19 +132,21 @@ def fit_languages(labelled: DataFrame, most_rows: int = 4000) -> LanguageModel:
                 counts[i, np.frombuffer(rows["features"][row], np.int16)] = np.frombuffer(rows["counts"][row], np.float32)
             return np.hstack([weigh(counts, rarity), np.ones((len(chosen), 1))])
 
-        apart = np.arange(len(rows)) % 5 == 4
+        apart = (np.arange(len(rows)) - np.searchsorted(truth, truth)) % 5 == 4
         learned = np.flatnonzero(~apart)
+        weight = (len(learned) / len(languages) / np.bincount(truth[learned]))[truth]  # all languages count alike
         leader = ProximalLeader(FEATURES + 1, len(languages), rate=1.0, l1=0.01, l2=0.01)
         for batch in in_batches(len(learned), 64, epochs=6):
             inputs = dense(learned[batch])
             wrong = softmax(inputs @ leader.weights())
             wrong[np.arange(len(batch)), truth[learned[batch]]] -= 1
-            leader.learn(slice(None), inputs.T @ wrong / len(batch))
+            leader.learn(slice(None), inputs.T @ (wrong * weight[learned[batch], None]) / len(batch))
         weights, held = leader.weights(), np.flatnonzero(apart)
+        stands_for = (np.array([totals[name] for name in languages]) / np.bincount(truth))[truth[held]]
         scores = np.vstack([dense(held[i : i + 64]) @ weights for i in range(0, len(held), 64)]) if len(held) else np.zeros((0, len(languages)))
 
         def loss(temperature: float) -> float:
-            return -np.log(softmax(scores, temperature)[np.arange(len(held)), truth[held]] + 1e-12).mean()
+            return -np.average(np.log(softmax(scores, temperature)[np.arange(len(held)), truth[held]] + 1e-12), weights=stands_for)
 
         temperature = min(np.geomspace(0.02, 5, 60), key=loss) if len(held) else 1.0
         return pd.DataFrame({"lang": languages, "weights": [w.tobytes() for w in weights.T], "temperature": temperature})

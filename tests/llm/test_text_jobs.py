@@ -267,6 +267,23 @@ def test_classifiers_on_held_out_rows(spark, data_root, odd_documents):
     assert {r.doc_id for r in language_id.identify_languages(odd_documents, model).where("lang_pred = 'und'").collect()} == {3, 4, 5}
 
 
+def test_rare_languages_are_learned(spark):
+    """Made-up languages, each with letters of its own; two are rare among many rows of a third."""
+    draw = np.random.default_rng(9)
+    letters = {"common": "abcdefgh", "rare": "ijklmnop", "single": "qrstuvwx"}
+
+    def rows(lang, count):
+        return [(i, " ".join("".join(draw.choice(list(letters[lang]), 5)) for _ in range(8)), lang) for i in range(count)]
+
+    schema = "doc_id long, text string, lang string"
+    model = language_id.fit_languages(spark.createDataFrame(rows("common", 6000) + rows("rare", 12) + rows("single", 1), schema), most_rows=300)
+    assert model.languages == ["common", "rare", "single"]
+    asked = spark.createDataFrame([(i, text, lang) for i, (_, text, lang) in enumerate(r for lang in letters for r in rows(lang, 40))], schema)
+    told = language_id.identify_languages(asked, model).join(asked, "doc_id")
+    right = {r.lang: r.right for r in told.groupBy("lang").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")).alias("right")).collect()}
+    assert min(right.values()) > 0.9, right
+
+
 def test_swapped_groups_score_alike(spark):
     """Made-up labelled sentences in which one group is named more often in toxic ones."""
     draw, rows = np.random.default_rng(6), []
