@@ -7,7 +7,7 @@ needed: everything here is a projection or an explode over the activities.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import (
@@ -41,20 +41,20 @@ SCHEDULE_COLUMNS = (
 SCHEDULE_SCHEMA = ", ".join(
     f"{c} {'int' if c in ('sheet_idx', 'row_idx') else 'string'}" for c in SCHEDULE_COLUMNS
 )
+# The further columns of the sheet that a row comes from, as aligned lists.
+EXTRA_COLUMNS = ("extra_names", "extra_values")
 
 
-def move_unscheduled(acts_wide: DataFrame) -> DataFrame:
+def move_unscheduled(acts_wide: DataFrame, rows: Column | None = None) -> DataFrame:
     """Send itemised rows of ordinary sheets to 'Unscheduled Activities'.
 
     Only in workbooks without a sound sheet of that name; ``moved_ua`` marks
-    the moved rows. Sheet names are trimmed into ``target_sheet``.
+    the moved rows. Sheet names are trimmed into ``target_sheet``. ``rows`` is a
+    condition on activities that moves others instead.
     """
     trimmed = label_trim(F.col("sheet_name"))
-    move = (
-        ~F.col("has_ua_sheet")
-        & (F.col("flag") == MARKER_UA)
-        & ~trimmed.isin(*PROTECTED_SHEETS)
-    )
+    wanted = F.col("flag") == MARKER_UA if rows is None else rows
+    move = ~F.col("has_ua_sheet") & wanted & ~trimmed.isin(*PROTECTED_SHEETS)
     return acts_wide.withColumns(
         {
             "target_sheet": F.when(move, F.lit(SHEET_UNSCHEDULED)).otherwise(trimmed),
@@ -63,9 +63,13 @@ def move_unscheduled(acts_wide: DataFrame) -> DataFrame:
     )
 
 
-def move_pharmacy(moved: DataFrame) -> DataFrame:
-    """Send rows of the 'Pharmacy' department from unprotected targets to 'Pharmacy'."""
-    move = (F.col("department") == "Pharmacy") & ~F.col("target_sheet").isin(*PROTECTED_SHEETS)
+def move_pharmacy(moved: DataFrame, rows: Column | None = None) -> DataFrame:
+    """Send rows of the 'Pharmacy' department from unprotected targets to 'Pharmacy'.
+
+    ``rows`` is a condition on activities that moves others instead.
+    """
+    wanted = F.col("department") == "Pharmacy" if rows is None else rows
+    move = wanted & ~F.col("target_sheet").isin(*PROTECTED_SHEETS)
     move = F.coalesce(move, F.lit(False))
     return moved.withColumns(
         {
@@ -75,9 +79,12 @@ def move_pharmacy(moved: DataFrame) -> DataFrame:
     )
 
 
-def single_occurrence(regrouped: DataFrame) -> DataFrame:
-    """Rows targeted at the unscheduled or setup sheet count once, at the first visit."""
-    one = F.array(F.lit(1.0))
+def single_occurrence(regrouped: DataFrame, force_first_visit: bool = True) -> DataFrame:
+    """Rows targeted at the unscheduled or setup sheet count once, at the first visit.
+
+    Without ``force_first_visit`` they keep the count that their first visit has.
+    """
+    one = F.array(F.lit(1.0)) if force_first_visit else F.slice("visit_counts", 1, 1)
     return regrouped.withColumn(
         "visit_counts",
         F.when(F.col("target_sheet").isin(SHEET_UNSCHEDULED, SHEET_SETUP), one).otherwise(
@@ -94,14 +101,24 @@ def unpivot_visits(rows: DataFrame) -> DataFrame:
     ).drop("_p", "_count")
 
 
-def regroup(acts_wide: DataFrame) -> DataFrame:
+def regroup(
+    acts_wide: DataFrame,
+    unscheduled_rows: Column | None = None,
+    pharmacy_rows: Column | None = None,
+    force_first_visit: bool = True,
+) -> DataFrame:
     """Both moves, the unscheduled one first, then single occurrences."""
-    return single_occurrence(move_pharmacy(move_unscheduled(acts_wide)))
+    moved = move_pharmacy(move_unscheduled(acts_wide, unscheduled_rows), pharmacy_rows)
+    return single_occurrence(moved, force_first_visit)
+
 
+def schedule(acts_wide: DataFrame, extras: bool = False, **regrouping) -> DataFrame:
+    """The long activity-by-visit schedule; with ``extras``, the further columns of each sheet too.
 
-def schedule(acts_wide: DataFrame) -> DataFrame:
-    """The long activity-by-visit schedule."""
-    return unpivot_visits(regroup(acts_wide)).select(*SCHEDULE_COLUMNS)
+    ``regrouping`` are the arguments of ``regroup``.
+    """
+    columns = (*SCHEDULE_COLUMNS, *EXTRA_COLUMNS) if extras else SCHEDULE_COLUMNS
+    return unpivot_visits(regroup(acts_wide, **regrouping)).select(*columns)
 
 
 def schedule_visit_load(sched: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ sheets spreads over as many keys.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,13 +89,12 @@ def per_sheet_side(per_sheet: DataFrame) -> DataFrame:
     return per_sheet.hint("shuffle_hash")
 
 
-def is_header_row(cells: Column) -> Column:
+def is_header_row(cells: Column, headers: tuple[str, ...] = HEADER_SIGNATURE) -> Column:
     """The row holds each header signature cell exactly, at any position."""
-    conds = [F.array_position(cells, h) > 0 for h in HEADER_SIGNATURE]
-    return conds[0] & conds[1] & conds[2]
+    return reduce(and_, (F.array_position(cells, h) > 0 for h in headers))
 
 
-def sheet_facts(grid: DataFrame) -> DataFrame:
+def sheet_facts(grid: DataFrame, headers: tuple[str, ...] = HEADER_SIGNATURE) -> DataFrame:
     """One row per sheet: name, study label values and the first header row.
 
     For each label ('Study', 'Study Id') only the first row whose trimmed
@@ -103,7 +105,7 @@ def sheet_facts(grid: DataFrame) -> DataFrame:
     """
     label = label_trim(cell(F.col("cells"), 1))
     value = label_trim(cell(F.col("cells"), 2))
-    header = is_header_row(F.col("cells"))
+    header = is_header_row(F.col("cells"), headers)
     candidates = grid.where(label.isin("Study", "Study Id") | header).select(
         *SK, "row_idx", "cells", label.alias("_label"), value.alias("_value"), header.alias("_is_header")
     )
@@ -122,15 +124,17 @@ def sheet_facts(grid: DataFrame) -> DataFrame:
     return sheets.join(found, SK, "left")
 
 
-def layout(grid: DataFrame) -> DataFrame:
+def layout(grid: DataFrame, headers: tuple[str, ...] = HEADER_SIGNATURE) -> DataFrame:
     """Per-sheet structure: metadata, header, sanitised names and visit block.
 
     ``error`` is null for a sheet whose visit block is sound, 'missing_anchor'
     when either cost column is absent and 'no_visits' when nothing lies
     between them. ``has_ua_sheet`` tells whether the sheet's workbook already
-    has a sound 'Unscheduled Activities' sheet.
+    has a sound 'Unscheduled Activities' sheet. ``extra_pos`` are the positions of
+    further columns, neither visits nor named ones. ``headers`` are the cells that make a
+    row a header.
     """
-    facts = sheet_facts(grid).withColumn(
+    facts = sheet_facts(grid, headers).withColumn(
         "_clean", F.transform(F.col("_header.v"), sanitise_name)
     )
     out = facts.select(
@@ -160,6 +164,7 @@ def layout(grid: DataFrame) -> DataFrame:
             **{f"{k}_pos": _pos(F.col("names"), v) for k, v in NAMED_COLUMNS.items()
                if k not in ("activity_cost", "total_activity_cost")},
             "first_name": F.element_at("names", 1),
+            "extra_pos": F.filter(F.sequence(F.lit(1), F.size("names")), _is_extra),
         }
     )
     sound = F.col("header_row").isNotNull() & F.col("error").isNull()
@@ -168,6 +173,11 @@ def layout(grid: DataFrame) -> DataFrame:
     return out.withColumn("has_ua_sheet", F.bool_or(is_ua_sheet).over(Window.partitionBy("workbook_id")))
 
 
+def _is_extra(pos: Column) -> Column:
+    outside = (pos <= F.col("cost_pos")) | (pos >= F.col("total_pos"))
+    return outside & ~F.element_at("names", pos).isin(*NAMED_COLUMNS.values())
+
+
 def body_rows(grid: DataFrame, lay: DataFrame) -> DataFrame:
     """Rows after the first header of every sheet that has one, with its layout."""
     with_header = lay.where(F.col("header_row").isNotNull()).drop("sheet_name")
@@ -216,8 +226,12 @@ def activities_wide(grid: DataFrame, lay: DataFrame | None = None) -> DataFrame:
         F.sequence(F.lit(1), F.col("n_visits")),
         lambda i: visit_count(cell(cells, F.col("cost_pos") + i)),
     )
+    extras = {
+        "extra_names": F.transform("extra_pos", lambda i: F.element_at("names", i)),
+        "extra_values": F.transform("extra_pos", lambda i: blank_to_null(cell(cells, i))),
+    }
     return kept.withColumns(
-        {**named, "visit_counts": counts, "study_name": F.col("study")}
+        {**named, **extras, "visit_counts": counts, "study_name": F.col("study")}
     )
 
 

@@ -8,7 +8,7 @@ the order-dependent windows reuse that key's partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import blank_to_null
@@ -254,9 +254,9 @@ def unpivot_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long.select(*W.ROW_KEY, "visit_number", "target_sheet", "activity")
 
 
-def build_schedule(g: DataFrame, lay: DataFrame) -> DataFrame:
-    """The long schedule from a grid and its layout."""
-    return S.schedule(W.activities_wide(g, lay))
+def build_schedule(g: DataFrame, lay: DataFrame, **options) -> DataFrame:
+    """The long schedule from a grid and its layout; ``options`` are those of ``schedule``."""
+    return S.schedule(W.activities_wide(g, lay), **options)
 
 
 def publish_schedule(spark: SparkSession, sched: DataFrame, table: str = "schedule") -> str:
@@ -265,16 +265,27 @@ def publish_schedule(spark: SparkSession, sched: DataFrame, table: str = "schedu
     Rows are rebalanced on the target sheet first, so each task writes few
     partition folders; adaptive execution splits a target sheet too large
     for one task and merges small ones, so a dominant sheet is not one file.
+    Folders are named by ``sheet_key``, as a folder name can be neither blank nor
+    told from a number or date; the exact name is in the files.
     """
-    balanced = sched.hint("rebalance", "target_sheet")
-    path = write_version(balanced, versioned_path(spark, table), partition_by=["target_sheet"])
+    keyed = sched.withColumn("sheet_key", sheet_key(F.col("target_sheet"))).hint("rebalance", "sheet_key")
+    path = write_version(keyed, versioned_path(spark, table), partition_by=["sheet_key"])
     record_version(spark, table, path)
     return path
 
 
-def read_schedule(spark: SparkSession, path: str) -> DataFrame:
-    """A landed schedule with its columns back in their published order."""
-    return spark.read.parquet(path).select(*S.SCHEDULE_COLUMNS)
+def sheet_key(target_sheet: Column) -> Column:
+    """The partition of a schedule table that holds a target sheet."""
+    return F.concat(F.lit("sheet "), target_sheet)
+
+
+def read_schedule(spark: SparkSession, path: str, target_sheet: str | None = None, extras: bool = False) -> DataFrame:
+    """A landed schedule with its columns in their published order, or one target sheet of it."""
+    more = ", extra_names array<string>, extra_values array<string>" if extras else ""
+    rows = spark.read.schema(f"{S.SCHEDULE_SCHEMA}{more}, sheet_key string").parquet(path)
+    if target_sheet is not None:
+        rows = rows.where(F.col("sheet_key") == sheet_key(F.lit(target_sheet)))
+    return rows.drop("sheet_key")
 
 
 def reshape_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,7 +122,7 @@ def scratch(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame, str]
     """Land intermediate tables as ``materialise`` does, and remove them at the end of the block.
 
     For jobs that write their result inside the block: nothing returned from it
-    may still read what was landed. Only this run's own folder is removed.
+    may still read what was landed. Only this run's own folder, ``land.root``, is removed.
     """
     root = f"{output_root(spark)}/_scratch/{job}-{new_run_id()}"
 
@@ -131,6 +131,7 @@ def scratch(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame, str]
         df.write.parquet(path)
         return spark.read.parquet(path)
 
+    land.root = root
     try:
         yield land
     finally:

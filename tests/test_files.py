@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zipfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from ledgerspark.plans import files, workbooks
 from ledgerspark.sources import xlsx
 from ledgerspark.sources.csv import read_csv_text, write_csv
 from ledgerspark.sources.tables import latest_version
+from tests.conftest import land
 from tests.test_workbook_golden import golden_rows
 
 
@@ -37,15 +40,16 @@ def test_export_then_scan_returns_the_schedule_grid(spark, sf001, tmp_path):
 
 def test_xml_escapes_survive(spark, tmp_path):
     # Made-up cell text with characters a spreadsheet part must escape.
-    odd_text = ["a & b < c", "tab\there", "ctrl\x01char", "_x0041_ literal", " padded ", "Día ü"]
+    odd_text = ["a & b < c", "tab\there", "ctrl\x01char", "_x0041_ literal", " padded ", "Día ü", "a\rb\r\nc\nd"]
+    odd_name = 'S & "T"\n\tx\r\x02_x0041_ '
     cells = spark.createDataFrame(
-        [("book.xlsx", 1, "S & T", 1, odd_text)],
+        [("book.xlsx", 1, odd_name, 1, odd_text)],
         "workbook_id string, sheet_idx int, sheet_name string, row_idx int, cells array<string>",
     )
     folder = str(tmp_path / "x")
     files.export_grid(spark, cells, folder)
     got = files.scan_workbooks(spark, folder).collect()
-    assert [(r["sheet_name"], list(r["cells"])) for r in got] == [("S & T", odd_text)]
+    assert [(r["sheet_name"], list(r["cells"])) for r in got] == [(odd_name, odd_text)]
 
 
 def test_csv_keeps_values_exactly(spark, tmp_path):
@@ -88,8 +92,6 @@ def test_approximate_quantiles_are_amounts_within_rank_tolerance(spark, sf01):
 
 def test_scan_reports_damaged_sheets_and_reads_the_rest(spark, tmp_path):
     """One file has a made-up damaged sheet; another an upper-case ending and cells as other programs write them."""
-    import zipfile
-
     cells = spark.createDataFrame(
         [("good.xlsx", 1, "S", 1, ["a", "b"]), ("bad.xlsx", 1, "S", 1, ["a", "b"])],
         "workbook_id string, sheet_idx int, sheet_name string, row_idx int, cells array<string>",
@@ -154,3 +156,64 @@ def test_a_folder_of_workbooks_is_processed_end_to_end(spark, tmp_path):
     assert latest_version(spark, "workbook_visit_costs") == stored
     refused = spark.read.parquet(latest_version(spark, "workbook_cost_quarantine")).collect()
     assert [(r["visit_number"], r["reason"]) for r in refused] == [("VISIT - 002", "ict_cost")]
+
+
+def portfolio(spark, tables_dir, names=("Arm 1",)):
+    """The golden workbook as a table, its first arm repeated under other sheet names."""
+    golden, arm = golden_rows(), [r for r in golden_rows() if r[2] == "Arm 1"]
+    rows = golden + [(wb, 10 + i, name, r, cells) for i, name in enumerate(names) for wb, _, _, r, cells in arm]
+    return land(tables_dir, sheet_cells=spark.createDataFrame(rows, files.GRID_SCHEMA))
+
+
+def test_target_sheets_keep_their_exact_names(spark, tables_dir):
+    names = ["", "007", "2024-01-01", "null", "a/b=c%41"]
+    portfolio(spark, tables_dir, names)
+    uploads = "upload_id long, workbook_id string, base_name string, uploaded_at timestamp, size_bytes long, content_sha256 string, uploaded_from string"
+    land(tables_dir, workbook_uploads=spark.createDataFrame([], uploads))
+    for job in (workbooks.reshape_schedule, files.process_workbooks, workbooks.schedule_table_write):
+        got = job(spark, tables_dir)
+        assert got.schema["target_sheet"].dataType.simpleString() == "string"
+        assert set(names) < {r["target_sheet"] for r in got.collect()}
+    one = workbooks.read_schedule(spark, latest_version(spark, "schedule"), "007")
+    assert one.count() == 4 and "PartitionFilters: [isnotnull(sheet_key" in one._jdf.queryExecution().toString()
+
+
+def test_round_trip_of_an_export(spark, tables_dir, monkeypatch):
+    """A sound export matches wholly, also where a sheet is too long for the format; any change shows."""
+    monkeypatch.setattr(xlsx, "MAX_ROWS", 3)
+    portfolio(spark, tables_dir, ["Long"])
+    got = files.workbook_export_round_trip(spark, tables_dir).collect()
+    manifest = {(r["workbook_id"], r["target_sheet"], r["row_count"]) for r in files.workbook_export(spark, tables_dir).collect()}
+    assert {(r["workbook_id"], r["target_sheet"], r["schedule_rows"]) for r in got} == manifest
+    assert all(r["schedule_rows"] == r["file_rows"] == r["matched_rows"] for r in got)
+    export = latest_version(spark, "workbook_export")
+    sheets = {r["sheet_name"] for r in files.scan_workbooks(spark, export).select("sheet_name").distinct().collect()}
+    assert {"Long", "Long "} < sheets
+
+    file = xlsx.filesystem(f"{export}/wb/golden.xlsx")[1]
+    with zipfile.ZipFile(file) as old:
+        parts = {i.filename: old.read(i) for i in old.infolist()}
+    with zipfile.ZipFile(file, "w") as new:
+        for part, data in parts.items():
+            new.writestr(part, data.replace(b">Site setup<", b">site setup<"))
+    changed = files.workbook_export_round_trip(spark, tables_dir, export).collect()
+    assert [(r["target_sheet"], r["file_rows"] - r["matched_rows"]) for r in changed if r["matched_rows"] < r["schedule_rows"]] == [("Setup & Closedown", 1)]
+
+
+def test_strings_are_read_once_for_all_sheets(tmp_path):
+    """A made-up file whose cells refer to shared strings, some formatted and with a reading aid."""
+    main = f'xmlns="{xlsx.MAIN_NS}"'
+    sheet = f'<worksheet {main}><sheetData><row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1"><f>1+1</f><v>2</v></c></row></sheetData></worksheet>'
+    parts = xlsx._package_parts(["One", "Two"]) | {
+        "xl/worksheets/sheet1.xml": sheet, "xl/worksheets/sheet2.xml": sheet,
+        "xl/sharedStrings.xml": f"<sst {main}><si><r><t>Acti</t></r><r><rPr><b/></rPr><t>vity</t></r><rPh sb='0' eb='1'><t>aid</t></rPh></si></sst>",
+    }
+    with zipfile.ZipFile(tmp_path / "s.xlsx", "w") as package:
+        for part, data in parts.items():
+            package.writestr(part, data)
+    with xlsx.Workbook(str(tmp_path / "s.xlsx")) as book:
+        opened, plain = [], book.package.open
+        book.package.open = lambda name, *args: opened.append(name) or plain(name, *args)
+        for found in book.sheets():
+            assert list(book.rows(found.part)) == [(1, ["Activity", "2"])]
+        assert opened.count("xl/sharedStrings.xml") == 1
