@@ -51,27 +51,53 @@ def commit_run(spark: SparkSession, log_path: str, path: str) -> None:
     record.coalesce(1).write.mode("append").parquet(log_path)
 
 
-def new_copies(rows: DataFrame, account: DataFrame | None) -> DataFrame:
-    """One row for each distinct row of ``rows`` with ``copies``, how many the account lacks.
-
-    The account counts the copies taken of each row, named by its row_id and a hash
-    of its columns, and its export day. Days on which nothing was added are left out
-    before any row is compared; a null day is a day of its own.
+def changed_rows(rows: DataFrame, account: DataFrame | None) -> DataFrame:
+    """What to post and what to take back so that the account holds ``rows`` as often as they occur.
+
+    One row for each distinct row to post, with ``copies``. A row that occurs less often than
+    it was posted, as after a correction, is first taken back whole: ``withdrawn`` rows have
+    negative copies and only the columns that name them. The account names rows by their
+    row_id and a hash of their columns. Days whose rows are the same in number and
+    in the sum of their hashes are left out before any row is compared.
     """
     named = rows.withColumns({"row_hash": F.xxhash64(*rows.columns), "day": F.to_date("exported_at")})
-    if account is not None:
-        days = named.groupBy("day").count().alias("n")
-        known = account.groupBy("day").agg(F.sum("copies").alias("taken")).alias("k")
-        grown = days.join(known, F.col("n.day").eqNullSafe(F.col("k.day")), "left").where("taken is null or taken <> count")
-        grown = grown.select(F.col("n.day").alias("grown_day"))
-        named = named.join(grown, named["day"].eqNullSafe(F.col("grown_day")), "left_semi")
-    counted = named.groupBy(*named.columns).agg(F.count("*").alias("copies"))
     if account is None:
-        return counted
-    taken = account.groupBy(F.col("row_id").alias("taken_id"), F.col("row_hash").alias("taken_hash")).agg(F.sum("copies").alias("taken"))
-    same = F.col("row_id").eqNullSafe(F.col("taken_id")) & (F.col("row_hash") == F.col("taken_hash"))
-    left = F.col("copies") - F.coalesce("taken", F.lit(0))
-    return counted.join(taken, same, "left").withColumn("copies", left).drop("taken_id", "taken_hash", "taken").where("copies > 0")
+        return named.groupBy(*named.columns).agg(F.count("*").alias("copies")).withColumn("withdrawn", F.lit(False))
+    wide = F.col("row_hash").cast("decimal(38,0)")
+    days = named.groupBy("day").agg(F.count("*").alias("n"), F.sum(wide).alias("hashes"))
+    known = account.groupBy(F.col("day").alias("known_day")).agg(
+        F.sum("copies").alias("known_n"), F.sum((wide * F.col("copies")).cast("decimal(38,0)")).alias("known_hashes")
+    )
+    same_day = F.col("day").eqNullSafe(F.col("known_day"))
+    same = F.col("n").eqNullSafe(F.col("known_n")) & F.col("hashes").eqNullSafe(F.col("known_hashes"))
+    changed = days.join(known, same_day, "full").where(~same)
+    changed = changed.select(F.when(F.col("n").isNull(), F.col("known_day")).otherwise(F.col("day")).alias("changed_day")).distinct()
+
+    def on_changed_days(part: DataFrame) -> DataFrame:
+        return part.join(changed, part["day"].eqNullSafe(F.col("changed_day")), "left_semi")
+
+    counted = on_changed_days(named).groupBy(*named.columns).agg(F.count("*").alias("present"))
+    taken = on_changed_days(account).groupBy(
+        F.col("row_id").alias("taken_id"), F.col("row_hash").alias("taken_hash"), F.col("day").alias("taken_day")
+    ).agg(F.sum("copies").alias("taken")).where("taken <> 0")
+    found = counted.join(taken, F.col("row_id").eqNullSafe(F.col("taken_id")) & (F.col("row_hash") == F.col("taken_hash")), "full")
+    present, before = F.coalesce("present", F.lit(0)), F.coalesce("taken", F.lit(0))
+    added = found.withColumn("copies", F.when(present < before, present).otherwise(present - before)).where("copies > 0")
+    gone = found.where(present < before).select(
+        F.col("taken_id").alias("row_id"), F.col("taken_hash").alias("row_hash"), F.col("taken_day").alias("day"),
+        F.col("taken_day").cast("timestamp").alias("exported_at"), (-before).alias("copies"), F.lit(True).alias("withdrawn"),
+    )
+    added = added.select(*named.columns, "copies", F.lit(False).alias("withdrawn"))
+    return added.unionByName(gone, allowMissingColumns=True)
+
+
+def standing_lines(spark: SparkSession, runs: list[str]) -> DataFrame:
+    """The plan lines of all runs, without those that a later run took back."""
+    lines = spark.read.parquet(*(f"{path}/lines" for path in runs))
+    gone = spark.read.parquet(*(f"{path}/account" for path in runs)).where("withdrawn")
+    gone = gone.select(F.col("row_id").alias("gone_id"), F.col("row_hash").alias("gone_hash"), F.col("run").alias("gone_in"))
+    taken_back = F.col("row_id").eqNullSafe(F.col("gone_id")) & (F.col("row_hash") == F.col("gone_hash")) & (F.col("run") < F.col("gone_in"))
+    return lines.join(gone, taken_back, "left_anti").select(*P.PLAN_COLUMNS)
 
 
 def posting_plan_incremental(
@@ -82,29 +108,51 @@ def posting_plan_incremental(
 ) -> DataFrame:
     """Post activities that no earlier run has posted, appending to the plan table.
 
-    Repeated activity rows are posted as often as they occur. Multipliers and
-    routes are validated for the new rows before anything is written. Returns the
-    plan table as committed so far.
+    Repeated activity rows are posted as often as they occur. The lines of a row that
+    was corrected or removed since are taken back. Multipliers and routes are
+    validated for the new rows before anything is written. Returns the plan table
+    as committed so far.
     """
     state = job_state_path(spark, "posting_plan_incremental", tables_dir)
     log_path = f"{state}/_commits"
     runs = committed_runs(spark, log_path)
     account = spark.read.parquet(*(f"{path}/account" for path in runs)) if runs else None
-    pending = new_copies(activity_table(spark, tables_dir, "exported_at"), account)
+    pending = changed_rows(activity_table(spark, tables_dir, "exported_at"), account)
     path = f"{state}/runs/{new_run_id()}"
-    earliest_periods(pending, "exported_at", period, max_periods).write.parquet(f"{path}/account")
+    taking = earliest_periods(pending, "exported_at", period, max_periods)
+    taking.withColumn("run", F.lit(len(runs))).write.parquet(f"{path}/account")
     taken = spark.read.parquet(f"{path}/account")
     if not taken.isEmpty():
         catalog = rule_catalog(spark, tables_dir)
-        rows = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        ctx = posting_context(rows.drop("copy", "copies", "row_hash", "day", "exported_at"))
+        rows = taken.where("not withdrawn").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        ctx = posting_context(rows.drop("copy", "copies", "withdrawn", "day", "exported_at"))
         P.validate_catalog_for(ctx, catalog)
-        P.plan_columns(P.lines_from_context(ctx, catalog)).write.parquet(f"{path}/lines")
+        P.lines_from_context(ctx, catalog).select(*P.PLAN_COLUMNS, "row_hash", "run").write.parquet(f"{path}/lines")
         commit_run(spark, log_path, path)
         runs.append(path)
     if not runs:
         return spark.createDataFrame([], P.PLAN_SCHEMA)
-    return spark.read.parquet(*(f"{path}/lines" for path in runs)).select(*P.PLAN_COLUMNS)
+    return standing_lines(spark, runs)
+
+
+def schedule_waiting(
+    spark: SparkSession, tables_dir: str, waiting: DataFrame, path: str
+) -> None:
+    """Write the schedule of the workbooks in ``waiting`` that have cells, and the list of these.
+
+    The grid is read once for all of them.
+    """
+    with scratch(spark, "schedule_waiting") as land:
+        cells = land(grid(spark, tables_dir).join(waiting.select("workbook_id"), "workbook_id", "left_semi"), "cells")
+        build_schedule(cells, W.layout(cells)).write.parquet(f"{path}/schedule")
+        cells.select("workbook_id").distinct().write.parquet(f"{path}/processed")
+
+
+def processed_workbooks(spark: SparkSession, runs: list[str]) -> DataFrame:
+    """(done_id) of every workbook that a finished run has scheduled."""
+    if not runs:
+        return spark.createDataFrame([], "done_id string")
+    return spark.read.schema("workbook_id string").parquet(*(f"{p}/processed" for p in runs)).withColumnRenamed("workbook_id", "done_id")
 
 
 def workbook_ingest_resume(
@@ -115,53 +163,41 @@ def workbook_ingest_resume(
 ) -> DataFrame:
     """Process workbook uploads in upload order; resume after a stop.
 
-    A workbook is processed once, in the first run that finds it; its
-    schedule rows are appended to the job's schedule table. Workbooks without
-    grid rows are recorded as missing. Each call reads the grid once for all
-    the workbooks it processes. Returns one progress row per committed
-    workbook.
+    A workbook is processed once, in the first run that finds its cells; its
+    schedule rows are appended to the job's schedule table. One without cells is
+    missing until they arrive. Returns one row for each workbook taken so far, with its
+    first upload by all notices that are known now.
     """
     state = job_state_path(spark, "workbook_ingest_resume", tables_dir)
     log_path = f"{state}/_commits"
-    notices = (
-        read_table(spark, tables_dir, "workbook_uploads")
-        .select("upload_id", "workbook_id", "uploaded_at")
-        .distinct()
-    )
-    committed = committed_runs(spark, log_path)
-    firsts = notices.groupBy("workbook_id").agg(
+    runs = committed_runs(spark, log_path)
+    firsts = read_table(spark, tables_dir, "workbook_uploads").groupBy("workbook_id").agg(
         F.min(F.struct("uploaded_at", "upload_id")).alias("first")
     ).select("workbook_id", F.col("first.upload_id").alias("first_upload_id"), "first.uploaded_at")
-    if committed:
-        seen = spark.read.schema(PROGRESS_SCHEMA).parquet(*[f"{p}/progress" for p in committed])
-        seen = seen.select(F.col("workbook_id").alias("seen_id"))
-        firsts = firsts.join(seen, F.col("workbook_id").eqNullSafe(F.col("seen_id")), "left_anti")
+    waiting = firsts.join(processed_workbooks(spark, runs), F.col("workbook_id").eqNullSafe(F.col("done_id")), "left_anti")
+    if runs:  # those found missing before are only taken again once they have cells
+        missed = spark.read.schema("workbook_id string").parquet(*(f"{p}/taken" for p in runs))
+        missed = missed.join(grid(spark, tables_dir).select("workbook_id").distinct(), "workbook_id", "left_anti")
+        missed = missed.select(F.col("workbook_id").alias("missed_id"))
+        waiting = waiting.join(missed, F.col("workbook_id").eqNullSafe(F.col("missed_id")), "left_anti")
     path = f"{state}/runs/{new_run_id()}"
-    earliest_periods(firsts, "uploaded_at", period, max_periods).drop("uploaded_at").write.parquet(f"{path}/_new")
-    new = spark.read.parquet(f"{path}/_new")
+    earliest_periods(waiting, "uploaded_at", period, max_periods).select("workbook_id").write.parquet(f"{path}/taken")
+    new = spark.read.parquet(f"{path}/taken")
     if not new.isEmpty():
-        with scratch(spark, "workbook_ingest_resume") as land:
-            found = grid(spark, tables_dir).join(new.select("workbook_id"), "workbook_id", "left_semi")
-            cells = land(found, "cells")
-            build_schedule(cells, W.layout(cells)).write.mode("overwrite").partitionBy(
-                "target_sheet"
-            ).parquet(f"{path}/schedule")
-            cells.select("workbook_id").distinct().write.parquet(f"{path}/_present")
-        rows = (
-            spark.read.schema(SCHEDULE_SCHEMA)
-            .parquet(f"{path}/schedule")
-            .groupBy("workbook_id")
-            .agg(F.count(F.lit(1)).alias("schedule_rows"))
-        )
-        present = spark.read.parquet(f"{path}/_present").withColumn("present", F.lit(True))
-        new.join(present, "workbook_id", "left").join(rows, "workbook_id", "left").select(
-            "workbook_id",
-            "first_upload_id",
-            F.when(F.col("present"), F.lit("processed")).otherwise(F.lit("missing")).alias("status"),
-            F.coalesce(F.col("schedule_rows"), F.lit(0)).cast("bigint").alias("schedule_rows"),
-        ).write.mode("overwrite").parquet(f"{path}/progress")
+        schedule_waiting(spark, tables_dir, new, path)
         commit_run(spark, log_path, path)
-        committed.append(path)
-    if not committed:
+        runs.append(path)
+    if not runs:
         return spark.createDataFrame([], PROGRESS_SCHEMA)
-    return spark.read.schema(PROGRESS_SCHEMA).parquet(*[f"{p}/progress" for p in committed])
+    taken = spark.read.schema("workbook_id string").parquet(*(f"{p}/taken" for p in runs)).distinct()
+    rows = spark.read.schema(SCHEDULE_SCHEMA).parquet(*(f"{p}/schedule" for p in runs)).groupBy("workbook_id").agg(
+        F.count(F.lit(1)).alias("schedule_rows")
+    )
+    found = firsts.join(taken, "workbook_id", "left_semi").join(rows, "workbook_id", "left")
+    found = found.join(processed_workbooks(spark, runs), F.col("workbook_id") == F.col("done_id"), "left")
+    return found.select(
+        "workbook_id",
+        "first_upload_id",
+        F.when(F.col("done_id").isNotNull(), "processed").otherwise("missing").alias("status"),
+        F.coalesce("schedule_rows", F.lit(0)).cast("bigint").alias("schedule_rows"),
+    )

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import posting as P
+from ledgerspark.operators import sheets as W
+from ledgerspark.operators.income import income
 from ledgerspark.plans.posting import (
     activity_table,
     all_scenario_context,
     posting_context,
     rule_catalog,
 )
+from ledgerspark.plans.workbooks import build_schedule, grid
 from ledgerspark.sources.tables import read_table
 
 
@@ -43,13 +46,40 @@ def posting_totals_by_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def study_income_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Income per study and receiving entity under each ruleset and scenario."""
-    return _lines(spark, tables_dir).groupBy(
-        "study_id", "ruleset_id", "scenario_id", "destination_entity"
-    ).agg(
-        F.count_distinct("row_id").alias("activities"),
-        F.count(F.lit(1)).alias("lines"),
-        _sum_or_null(F.col("posting_amount")).alias("total_amount"),
-    )
+    ctx = posting_context(activity_table(spark, tables_dir))
+    keys = ["study_id", "ruleset_id", "scenario_id"]
+    return income(ctx, rule_catalog(spark, tables_dir), keys, ["destination_entity"]).drop("null_amount_lines")
+
+
+def study_income_by_quarter(
+    spark: SparkSession,
+    tables_dir: str,
+    ruleset_id: str = P.DEFAULT_RULESET,
+    scenario_id: str = P.DEFAULT_SCENARIO,
+    mff_rate: float = P.DEFAULT_MFF,
+) -> DataFrame:
+    """Income per study, receiving entity and quarter of export, the quarters being those of UTC."""
+    ctx = posting_context(activity_table(spark, tables_dir, "exported_at"), scenario_id, ruleset_id)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("exported_at") / 86400).cast("int"))
+    ctx = ctx.withColumn("quarter_start", F.trunc(day, "quarter"))
+    found = income(ctx, rule_catalog(spark, tables_dir), ["study_id", "quarter_start"], ["destination_entity"], mff_rate)
+    return found.select("study_id", "destination_entity", "quarter_start", "activities", "lines", "total_amount")
+
+
+def visit_income(
+    spark: SparkSession,
+    tables_dir: str,
+    ruleset_id: str = P.DEFAULT_RULESET,
+    scenario_id: str = P.DEFAULT_SCENARIO,
+    mff_rate: float = P.DEFAULT_MFF,
+) -> DataFrame:
+    """What each visit of a costing workbook earns, per destination."""
+    g = grid(spark, tables_dir)
+    row = F.struct("workbook_id", "sheet_idx", "row_idx", "visit_number").alias("row_id")
+    keys = ["workbook_id", "cpms_id", "target_sheet", "visit_number"]
+    sched = build_schedule(g, W.layout(g)).select(row, *keys, "activity_type", "staff_role", "activity_cost")
+    ctx = posting_context(sched, scenario_id, ruleset_id)
+    return income(ctx, rule_catalog(spark, tables_dir), keys, ["destination_bucket"], mff_rate)
 
 
 def scenario_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """Structured Streaming jobs that keep stored tables current as inputs arrive.
 
 Both jobs read their input folder as a file stream and handle each
-micro-batch in ``foreachBatch``. A micro-batch writes its output to a folder
-named by its epoch, replacing anything a failed attempt left there, and then
-appends a commit record. An epoch already in the commit log is skipped, so a
-restart from the stream checkpoint never applies a micro-batch twice, and the
-checkpoint guarantees none is skipped. Readers use only committed folders.
+micro-batch in ``foreachBatch``. A micro-batch writes its output to a folder of its
+own and then appends a commit record, so that a restart from the stream
+checkpoint never applies one twice, and the checkpoint guarantees that none is
+skipped. Readers use only committed folders.
 """
 
 from __future__ import annotations
@@ -15,12 +14,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import sheets as W
 from ledgerspark.operators import store as ST
-from ledgerspark.operators.schedule import SCHEDULE_COLUMNS, SCHEDULE_SCHEMA
+from ledgerspark.operators.schedule import SCHEDULE_SCHEMA
+from ledgerspark.plans.incremental import commit_run, committed_runs, processed_workbooks, schedule_waiting
 from ledgerspark.plans.store import BATCH_COLUMNS
-from ledgerspark.plans.workbooks import build_schedule, grid
-from ledgerspark.sources.tables import job_state_path, read_log, scratch
+from ledgerspark.plans.workbooks import grid
+from ledgerspark.sources.tables import job_state_path, new_run_id, read_log
+
 
 def source_path(tables_dir: str, name: str) -> str:
     """Stream source for one input table.
@@ -142,46 +142,42 @@ def cost_batch_stream_upsert(
 def workbook_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the schedule table current as upload notices arrive on a stream.
 
-    All notices that wait are taken together. Each workbook is processed once,
-    on its first notice; repeated and late notices of a processed workbook add
-    nothing. Returns the schedule rows of every workbook processed so far.
+    All notices that wait are taken together. Each workbook is processed once, as
+    soon as it has both a notice and cells; repeated and late notices of it add
+    nothing. One whose cells arrive after its notice is taken by the next micro-batch
+    or, without one, by the next call. Returns the schedule rows of every workbook
+    processed so far.
     """
     state = job_state_path(spark, "workbook_stream_ingest", tables_dir)
-    log_path = f"{state}/_commits"
+    log_path, notices = f"{state}/_commits", f"{state}/notices"
     schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/workbook_uploads.parquet").schema
     source = (
         spark.readStream.schema(schema)
         .parquet(source_path(tables_dir, "workbook_uploads"))
         .select("workbook_id")
     )
-    cells = grid(spark, tables_dir)
 
-    def committed(session: SparkSession, table: str, columns: str, epoch: int) -> DataFrame:
-        """Rows of ``table`` up to an epoch, without what a stopped micro-batch left."""
-        rows = session.read.schema(f"{columns}, epoch bigint").parquet(f"{state}/{table}")
-        return rows.where(F.col("epoch") <= epoch).drop("epoch")
+    def process_waiting(session: SparkSession) -> None:
+        runs = committed_runs(session, log_path)
+        known = session.read.schema("workbook_id string, epoch bigint").parquet(notices).select("workbook_id").distinct()
+        path = f"{state}/runs/{new_run_id()}"
+        known.join(processed_workbooks(session, runs), F.col("workbook_id") == F.col("done_id"), "left_anti").join(
+            grid(session, tables_dir).select("workbook_id").distinct(), "workbook_id", "left_semi"
+        ).write.parquet(f"{path}/taken")
+        waiting = session.read.parquet(f"{path}/taken")
+        if not waiting.isEmpty():
+            schedule_waiting(session, tables_dir, waiting, path)
+            commit_run(session, log_path, path)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        session = batch.sparkSession
-        done = last_epoch(session, log_path)
-        if epoch <= done:
-            return
-        ids = batch.distinct()
-        if done >= 0:
-            seen = committed(session, "workbooks", "workbook_id string", done)
-            ids = ids.join(seen, "workbook_id", "left_anti")
-        path = f"{state}/workbooks/epoch={epoch}"
-        ids.write.mode("overwrite").parquet(path)
-        new = session.read.schema("workbook_id string").parquet(path)
-        with scratch(session, "workbook_stream_ingest") as land:
-            new_cells = land(cells.join(new, "workbook_id", "left_semi"), "cells")
-            build_schedule(new_cells, W.layout(new_cells)).write.mode("overwrite").parquet(
-                f"{state}/schedule/epoch={epoch}"
-            )
-        session.createDataFrame([(epoch,)], "epoch bigint").write.mode("append").parquet(log_path)
+        # The same notices again after a restart replace themselves and change nothing.
+        batch.distinct().write.mode("overwrite").parquet(f"{notices}/epoch={epoch}")
+        process_waiting(batch.sparkSession)
 
     run_stream(spark, source, state, handle)
-    done = last_epoch(spark, log_path)
-    if done < 0:
+    if read_log(spark, notices) is not None:
+        process_waiting(spark)
+    runs = committed_runs(spark, log_path)
+    if not runs:
         return spark.createDataFrame([], SCHEDULE_SCHEMA)
-    return committed(spark, "schedule", SCHEDULE_SCHEMA, done).select(*SCHEDULE_COLUMNS)
+    return spark.read.schema(SCHEDULE_SCHEMA).parquet(*(f"{p}/schedule" for p in runs))

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.plans import incremental, posting
+from ledgerspark.plans.files import GRID_SCHEMA
+from ledgerspark.streaming import ingest
+from tests.test_workbook_golden import golden_rows
 
 RULE_TABLES = ("dist_rules", "amount_map", "routing_rules")
 
@@ -46,6 +50,48 @@ def test_later_rows_of_any_time_are_posted_once(spark, sf001, folder):
     assert bag(incremental.posting_plan_incremental(spark, folder)) == bag(posting.posting_plan(spark, folder))
 
 
+def test_corrected_and_removed_rows_replace_their_lines(spark, sf001, folder):
+    source = spark.read.parquet(f"{sf001}/activity_rows.parquet")
+    rows = spark.createDataFrame(source.orderBy("row_id").limit(40).collect(), source.schema)
+    path, corrected = f"{folder}/activity_rows.parquet", F.col("row_id") % 4 == 0  # the corrections are made up for this test
+    versions = [
+        rows.unionByName(rows),
+        rows,  # each row once less
+        rows.withColumn("activity_cost", F.when(corrected, "77").otherwise(F.col("activity_cost"))),
+        rows.withColumn("exported_at", F.when(corrected, F.lit("2026-02-02").cast("timestamp")).otherwise(F.col("exported_at"))),
+        rows.where(~corrected),
+        rows,
+    ]
+    for version in versions:
+        version.write.mode("overwrite").parquet(path)
+        assert bag(incremental.posting_plan_incremental(spark, folder)) == bag(posting.posting_plan(spark, folder))
+
+
+def test_workbooks_whose_cells_come_late_are_processed(spark, tables_dir):
+    """Made-up notices: one comes before its cells, and an earlier notice comes last."""
+    def deliver(table, rows, schema):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{tables_dir}/{table}.parquet")
+
+    def notice(upload_id, workbook_id, day):
+        deliver("workbook_uploads", [(upload_id, workbook_id, datetime(2025, 5, day))], "upload_id bigint, workbook_id string, uploaded_at timestamp")
+
+    def found():
+        resumed = {tuple(r) for r in incremental.workbook_ingest_resume(spark, tables_dir).collect()}
+        streamed = Counter(r["workbook_id"] for r in ingest.workbook_stream_ingest(spark, tables_dir).collect())
+        assert streamed == Counter({wb: n for wb, _, _, n in resumed if n})
+        return resumed
+
+    books = {name: [(name, *r[1:]) for r in golden_rows()] for name in ("a", "b")}
+    deliver("sheet_cells", books["a"], GRID_SCHEMA)
+    notice(7, "a", 7)
+    notice(8, "b", 8)
+    assert found() == {("a", 7, "processed", 10), ("b", 8, "missing", 0)}
+    deliver("sheet_cells", books["b"], GRID_SCHEMA)
+    assert found() == {("a", 7, "processed", 10), ("b", 8, "processed", 10)}
+    notice(9, "a", 1)
+    assert found() == {("a", 9, "processed", 10), ("b", 8, "processed", 10)}
+
+
 def test_missing_columns_are_named_together_or_added(spark, sf001, folder):
     rows = spark.read.parquet(f"{sf001}/activity_rows.parquet")
     rows.drop("provider_org", "pi_org", "calc_tag").write.parquet(f"{folder}/activity_rows.parquet")
