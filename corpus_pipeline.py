@@ -17,6 +17,8 @@ from ledgerspark.llm.staging import Workspace
 
 def drop_bad_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    if docs.isEmpty():
+        return docs
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~is_held_out(1, 3))
     measured = Workspace(spark, "quality").land(quality.measure_texts(docs), "measured")
     return quality.keep_good(docs, quality.fit_quality(measured, labels))
