@@ -24,8 +24,8 @@ def copy_groups(documents: DataFrame) -> DataFrame:
     Texts are equal when they are identical with A-Z in lower case; null counts
     as empty. The row with the largest doc_id stays. Groups are refined in three
     steps: by length, then by a hash of the first characters, then by the SHA-256
-    of the whole text. A row leaves as soon as nothing shares its fingerprint, so
-    only likely copies take part in the shuffle of full hashes. Counts are
+    of the whole text. A row whose fingerprint nothing shares goes straight to the
+    result, so only likely copies are shuffled by their full hashes. Counts are
     combined before every shuffle, so a text copied a billion times is no
     obstacle. The hash is part of the result, hence taken for every text in the
     only pass over them.
@@ -45,10 +45,12 @@ def copy_groups(documents: DataFrame) -> DataFrame:
     same_length = rows.groupBy("length").count().where("count > 1").select("length")
     same_prefix = rows.select("length", "prefix").join(same_length, "length", "left_semi")
     same_prefix = same_prefix.groupBy("length", "prefix").count().where("count > 1").select("length", "prefix")
-    likely = rows.join(same_prefix, ["length", "prefix"], "left_semi")
+    told = rows.join(same_prefix.withColumn("likely", F.lit(True)), ["length", "prefix"], "left")
+    single, likely = told.where("likely is null"), told.where("likely")
     copies = likely.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
-    return rows.join(copies, "text_sha256", "left").select(
+    single = single.select("doc_id", "text_sha256", F.lit(None).cast("long").alias("keep_id"), F.lit(None).cast("long").alias("group_size"))
+    return likely.join(copies, "text_sha256", "left").select(*single.columns).unionByName(single).select(
         "doc_id",
         keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),

@@ -183,9 +183,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them.
 
-    A quarter, chosen by a checksum of doc_id, is held out to measure accuracy.
+    A quarter, chosen by a checksum of doc_id, is held out to measure accuracy. Without
+    documents the result is empty; documents of which none has a language are an error.
     """
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    if documents.isEmpty():
+        return documents.selectExpr("doc_id", "false as held_out", "'' as lang_pred", "0D as score")
     held_out = is_held_out(2, 4)
     model = fit_languages(documents.where(~held_out))
     return identify_languages(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -67,7 +67,7 @@ def signatures(data: np.ndarray, offsets: np.ndarray, width: int, length: int) -
     return least
 
 
-def line_classes(documents: DataFrame, width: int = 8, bands: int = 16, rows_per_band: int = 6) -> DataFrame:
+def line_classes(documents: DataFrame, width: int = 8, bands: int = 16, rows_per_band: int = 6, with_texts: bool = False) -> DataFrame:
     """For every line of every text, which nearly equal line is kept in its place.
 
     Lines are parts between newlines. Two lines link when their sets of shingles
@@ -80,12 +80,15 @@ def line_classes(documents: DataFrame, width: int = 8, bands: int = 16, rows_per
 
     Returns (doc_id, line_no, class_id, keep_doc_id, keep_line_no, kept), line_no
     from 0. Blank lines have no class and are kept. A null text has no lines.
-    Rows that repeat a document are decided alike. Other columns are ignored.
+    Rows that repeat a document are decided alike. Other columns are ignored. With
+    ``with_texts`` there is a text_id too, a hash that tells texts under one doc_id apart.
     """
     spark = documents.sparkSession
     work = Workspace(spark, "line-dedup")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    split = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    own = ["doc_id", "text_id"] if with_texts else ["doc_id"]
+    named = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
+    split = named.select(*own, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     lines = split.withColumn("id", F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.xxhash64("text")))
 
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,21 +108,22 @@ def line_classes(documents: DataFrame, width: int = 8, bands: int = 16, rows_per
     links = links_in_groups(members.withColumn("text_id", F.col("id")), written.withColumnRenamed("id", "text_id"), lambda data, offsets: character_shingles(data, offsets, width), PERCENT)
     classes = connected_components(links, work)
 
-    placed = lines.select("doc_id", "line_no", "id").join(classes, "id", "left")
-    placed = placed.select("doc_id", "line_no", F.coalesce("component", "id").alias("class_id"))
-    place = F.struct(F.col("doc_id").alias("keep_doc_id"), F.col("line_no").alias("keep_line_no"))
+    placed = lines.select(*own, "line_no", "id").join(classes, "id", "left")
+    placed = placed.select(*own, "line_no", F.coalesce("component", "id").alias("class_id"))
+    place = F.struct(*(F.col(c).alias(f"keep_{c}") for c in (own[0], "line_no", *own[1:])))
     first = placed.where("class_id is not null").groupBy("class_id").agg(F.min(place).alias("first"))
-    kept = F.col("first").isNull() | F.struct("doc_id", "line_no").eqNullSafe(F.col("first"))
-    return placed.join(first, "class_id", "left").select("doc_id", "line_no", "class_id", "first.*", kept.alias("kept"))
+    kept = F.col("first").isNull() | F.struct(own[0], "line_no", *own[1:]).eqNullSafe(F.col("first"))
+    return placed.join(first, "class_id", "left").select(*own, "line_no", "class_id", "first.keep_doc_id", "first.keep_line_no", kept.alias("kept"))
 
 
 def drop_repeated_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """``documents`` without the lines that ``line_classes`` doesn't keep."""
-    dropped = lines.where("not kept").groupBy(F.col("doc_id").alias("from_id")).agg(F.collect_set("line_no").alias("dropped"))
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("own_id"))
+    """``documents`` without the lines that ``line_classes``, called ``with_texts``, doesn't keep."""
+    ids = [F.col("doc_id").alias("from_id"), F.col("text_id").alias("from_text")]
+    dropped = lines.where("not kept").groupBy(*ids).agg(F.collect_set("line_no").alias("dropped"))
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_text"))
     rest = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("dropped", i))
     text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(rest, "\n"))
-    joined = rows.join(dropped, F.col("own_id").eqNullSafe(F.col("from_id")), "left")
+    joined = rows.join(dropped, F.col("own_id").eqNullSafe(F.col("from_id")) & (F.col("own_text") == F.col("from_text")), "left")
     return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 

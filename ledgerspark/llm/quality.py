@@ -180,8 +180,11 @@ def quality_of(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score, predicted) for each row of ``documents``.
 
     A third of the labels is held out to measure accuracy. Null and empty texts
-    are scored by their statistics, which are all 0.
+    are scored by their statistics, which are all 0. Without documents the result is
+    empty; documents without any label are an error.
     """
+    if documents.isEmpty():
+        return documents.selectExpr("doc_id", "false as held_out", "0D as score", "0 as predicted")
     measured = Workspace(documents.sparkSession, "quality").land(measure_texts(documents), "measured")
     model = fit_quality(measured, labels.where(~is_held_out(1, 3)))
     return score_quality(measured, model).select("doc_id", is_held_out(1, 3).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +22,16 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not spark.conf.get("spark.master", "").startswith("local[") and spark.conf.get("spark.master", "") != "local":
             raise ValueError(f"{CHECKPOINT_KEY} must name a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ledgerspark-")
-        spark.conf.set(CHECKPOINT_KEY, folder)
+        folder = own_folder()
     return folder.rstrip("/")
 
 
+@cache
+def own_folder() -> str:
+    """The temporary folder of this process, for sessions that share nothing."""
+    return tempfile.mkdtemp(prefix="ledgerspark-")
+
+
 class Workspace:
     """Tables that one run of a job lands and may drop again once they are used up."""
 

@@ -154,8 +154,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The toxicity score of every document; a third of the labels is held out to measure accuracy."""
+    """The toxicity score of every document; a third of the labels is held out to measure accuracy.
+
+    Without documents the result is empty; documents without any label are an error.
+    """
     documents, labels = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("documents", "labels"))
+    if documents.isEmpty():
+        return documents.selectExpr("doc_id", "false as held_out", "0D as score", "0 as predicted")
     model = fit_toxicity(documents, labels.where(~is_held_out(1, 3)))
     scored = score_toxicity(documents, model)
     return scored.select("doc_id", is_held_out(1, 3).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import code_search, exact_dedup, graph, language_id, line_dedup, near_links, ngram_join, piece_codec, quality, source_mixing, toxicity, url_filters
+from ledgerspark.llm import code_search, exact_dedup, graph, language_id, line_dedup, near_links, ngram_join, piece_codec, quality, source_mixing, staging, toxicity, url_filters
 from ledgerspark.llm.staging import Workspace
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -136,7 +136,7 @@ def test_lines_link_as_all_pairs_do(spark):
         line = "".join(draw.choice(list("abcdefghij klmno"), 90))
         lines += [line, line[:40] + "#" + line[41:], line.upper(), "".join(draw.choice(list("xyz "), 12))]
     rows = [(i, "\n".join([*lines[i::10], "", "é"])) for i in range(10)] + [(90, None), (91, "")]
-    found = line_dedup.line_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = line_dedup.line_classes(spark.createDataFrame(rows, "doc_id long, text string"), with_texts=True)
     every = [(d, n, t) for d, text in rows if text is not None for n, t in enumerate(text.split("\n"))]
     got = {(r.doc_id, r.line_no): r for r in found.collect()}
     assert len(got) == len(every)
@@ -154,6 +154,27 @@ def test_lines_link_as_all_pairs_do(spark):
     assert sum(len(r.text.split("\n")) for r in left.collect() if r.text is not None) == sum(r.kept for r in got.values())
 
 
+def test_only_repeated_lines_go_from_rows_that_share_an_id(spark):
+    once, twice = "a line that the corpus has only once", "a line that the corpus has in two of its texts"
+    rows = spark.createDataFrame([(1, f"{twice}\nfirst text here"), (2, f"{twice}\nanother second text"), (2, f"{once}\n{twice}"), (2, f"{once} more or less\n\nend")], "doc_id long, text string")
+    left = line_dedup.drop_repeated_lines(rows, line_dedup.line_classes(rows, with_texts=True))
+    assert sorted(r.text for r in left.collect()) == sorted([f"{twice}\nfirst text here", "another second text", once, f"{once} more or less\n\nend"])
+
+
+def test_nothing_comes_of_no_documents(spark, sf01, tables_dir):
+    for name in ("documents", "labels"):
+        spark.read.parquet(f"{sf01}/{name}.parquet").limit(0).write.parquet(f"{tables_dir}/{name}.parquet")
+    for job in (language_id.document_languages, quality.document_quality, toxicity.document_toxicity):
+        full, empty = job(spark, sf01), job(spark, tables_dir)
+        assert empty.columns == full.columns and empty.isEmpty()
+
+
+def test_a_session_without_a_shared_folder_uses_its_own(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(staging, "CHECKPOINT_KEY", "spark.ledgerspark.unset")
+    folder = staging.shared_folder(spark)
+    assert os.path.isdir(folder) and folder == staging.shared_folder(spark)
+
+
 def test_short_lines_link_to_longer_copies(spark):
     draw, rows = np.random.default_rng(8), []
     for i in range(900):
