@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from ledgerspark.llm.pair_merging import LONG_WORD, NO_MERGE, merge_by_rank
 from ledgerspark.llm.text_arrays import LARGE_CHUNK_BYTES, mix, ragged_range, running_sum, span_hashes, text_chunks
 
 MARK = 0x2581  # stands for a space
@@ -129,25 +130,39 @@ def by_word_and_rank(start: np.ndarray, piece: np.ndarray, word: np.ndarray, pie
     return start.astype(np.int32), by_rank[(key >> place) & ((1 << ranks) - 1)].astype(np.int32)
 
 
-def merge_words(text: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
-    """(starts, ids) of the symbols of all words, a 0 ending each word in ``text``.
-
-    Starting from single letters, an edge may be taken when it covers two
-    neighbouring symbols. Every round relaxes the best edge of each word, at all
-    its places that don't overlap, until none is left. ``ids`` are -1 for letters
-    without a piece.
-    """
-    start, piece = piece_edges(text, pieces)
-    size = np.diff(pieces.offsets)[piece]
-    symbol, after = np.full(len(text) + 1, -1), np.arange(1, len(text) + 2)
-    after[-1] = len(text)
-    symbol[start[size == 1]] = pieces.ids[piece[size == 1]]
-    begins = np.ones(len(text) + 1, bool)
-    begins[:-1] = text != 0
-    word = running_sum((text == 0).astype(np.int64))[:-1]
-    several = size > 1
-    start, piece = by_word_and_rank(start[several], piece[several], word, pieces)
-    word, after, end = word.astype(np.int32), after.astype(np.int32), start + np.diff(pieces.offsets).astype(np.int32)[piece]
+def relax_by_rank(text: np.ndarray, start: np.ndarray, piece: np.ndarray, pieces: Pieces, symbol: np.ndarray, after: np.ndarray, begins: np.ndarray) -> None:
+    """Relax the given edges of long words in the arrays of ``merge_words``."""
+    if not len(start):
+        return
+    wide = pieces.longest + 1
+    edge = start * wide + np.diff(pieces.offsets)[piece]
+    order = np.argsort(edge)
+    edge, rank = edge[order], pieces.rank[piece[order]]
+    by_rank = pieces.ids[np.argsort(pieces.rank)]
+    ends = np.ones(len(begins), bool)
+    ends[:-2] = text[1:] == 0
+
+    def rank_of(at: np.ndarray) -> np.ndarray:
+        covers = after[after[at]] - at
+        wanted = at * wide + covers
+        place = np.minimum(np.searchsorted(edge, wanted), len(edge) - 1)
+        return np.where((covers < wide) & (edge[place] == wanted), rank[place], NO_MERGE)
+
+    def taken(at: np.ndarray, rank: int) -> None:
+        symbol[at] = by_rank[rank]
+
+    merge_by_rank(begins, after, ends, rank_of, taken)
+
+
+def relax_in_rounds(
+    text: np.ndarray, start: np.ndarray, piece: np.ndarray, word: np.ndarray, pieces: Pieces, symbol: np.ndarray, after: np.ndarray, begins: np.ndarray
+) -> None:
+    """Relax the given edges of short words in the arrays of ``merge_words``."""
+    if not len(start):
+        return
+    start, piece = by_word_and_rank(start, piece, word, pieces)
+    word = word.astype(np.int32)
+    end = start + np.diff(pieces.offsets).astype(np.int32)[piece]
     while len(start):
         ready = np.flatnonzero(after[after[start]] == end)
         if not len(ready):
@@ -165,6 +180,31 @@ def merge_words(text: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarra
         # An edge lives on while symbols begin at both its ends and it isn't a symbol yet.
         alive = begins[start] & (begins[end] | (text[np.minimum(end, len(text) - 1)] == 0)) & (after[start] != end)
         start, piece, end = start[alive], piece[alive], end[alive]
+
+
+def merge_words(text: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, ids) of the symbols of all words, a 0 ending each word in ``text``.
+
+    Starting from single letters, an edge may be taken when it covers two
+    neighbouring symbols. Every round relaxes the best edge of each word, at all
+    its places that don't overlap, until none is left. Long words, as in texts
+    without spaces, take their edges from a queue instead, with the same result. ``ids``
+    are -1 for letters without a piece.
+    """
+    start, piece = piece_edges(text, pieces)
+    size = np.diff(pieces.offsets)[piece]
+    symbol, after = np.full(len(text) + 1, -1), np.arange(1, len(text) + 2, dtype=np.int32)
+    after[-1] = len(text)
+    symbol[start[size == 1]] = pieces.ids[piece[size == 1]]
+    begins = np.ones(len(text) + 1, bool)
+    begins[:-1] = text != 0
+    word = running_sum((text == 0).astype(np.int64))[:-1]
+    several = size > 1
+    in_long_word = np.bincount(word)[word[start]] > LONG_WORD
+    chosen = several & ~in_long_word
+    relax_in_rounds(text, start[chosen], piece[chosen], word, pieces, symbol, after, begins)
+    chosen = several & in_long_word
+    relax_by_rank(text, start[chosen], piece[chosen], pieces, symbol, after, begins)
     found = np.flatnonzero(begins[:-1])
     return found, symbol[found]
 

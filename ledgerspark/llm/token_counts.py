@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
@@ -16,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
+from ledgerspark.llm.pair_merging import LONG_WORD, NO_MERGE, merge_by_rank, overlapping
 from ledgerspark.llm.text_arrays import mix, ragged_range, running_sum, span_hashes
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 LETTERS_AT_ONCE = 1 << 20
-LONG_WORD = 256  # symbols; longer words are merged rank by rank instead of round by round
-NO_MERGE = np.int64(1 << 40)
 # How this kind of tokenizer splits lower-cased text into words, and the endings it cuts off after an apostrophe.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -118,13 +116,6 @@ def words_of(letters: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts[words], ends[words]
 
 
-def overlapping(at: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Which of the pairs at ``at`` start within the one taken before them, where pairs follow each other like in a run of one letter."""
-    chained = np.r_[False, after[at[:-1]] == at[1:]]
-    place = np.arange(len(at)) - np.maximum.accumulate(np.where(chained, 0, np.arange(len(at))))
-    return place % 2 == 1
-
-
 def merge_rounds(symbols: np.ndarray, offsets: np.ndarray, merges: Merges) -> np.ndarray:
     """How many symbols are left of each word when no pair of neighbours merges any more.
 
@@ -160,49 +151,17 @@ def merge_rounds(symbols: np.ndarray, offsets: np.ndarray, merges: Merges) -> np
     return left
 
 
-def merge_by_rank(symbols: np.ndarray, offsets: np.ndarray, merges: Merges) -> np.ndarray:
-    """What ``merge_rounds`` gives, for long words: all words merge the pairs of one rank after the other.
-
-    A merge only makes pairs of higher rank, so that every rank comes up once, and
-    only the neighbours of a merge are looked at again. Work grows with the length.
-    """
+def merge_long_words(symbols: np.ndarray, offsets: np.ndarray, merges: Merges) -> np.ndarray:
+    """What ``merge_rounds`` gives, in a time that grows with the length of the words only."""
     size = len(symbols)
-    symbols, after, before = np.r_[symbols, 0], np.arange(1, size + 2), np.arange(-1, size)
-    ends = np.zeros(size + 1, bool)  # no pair reaches over the end of a word
-    ends[np.r_[offsets[1:] - 1, size]] = True
-    stays = np.ones(size, bool)
-    waiting: dict[int, list[np.ndarray]] = {}
-    queue: list[int] = []
-
-    def put(at: np.ndarray) -> None:
-        at = at[~ends[at]]
-        ranks = merges.rank(symbols[at], symbols[after[at]])
-        at, ranks = at[ranks < NO_MERGE], ranks[ranks < NO_MERGE]
-        order = np.argsort(ranks, kind="stable")
-        at, ranks = at[order], ranks[order]
-        starts = np.flatnonzero(np.r_[True, ranks[1:] != ranks[:-1]][: len(ranks)])
-        for rank, places in zip(ranks[starts].tolist(), np.split(at, starts[1:]), strict=False):
-            if rank not in waiting:
-                waiting[rank] = []
-                heapq.heappush(queue, rank)
-            waiting[rank].append(places)
-
-    put(np.arange(size))
-    while queue:
-        rank = heapq.heappop(queue)
-        at = np.unique(np.concatenate(waiting.pop(rank)))
-        at = at[stays[at] & ~ends[at]]
-        at = at[merges.rank(symbols[at], symbols[after[at]]) == rank]
-        if not len(at):
-            continue
-        at = at[~overlapping(at, after)]
-        gone = after[at]
-        symbols[at], stays[gone], ends[at] = 512 + rank, False, ends[gone]
-        after[at] = after[gone]
-        before[after[at]] = at
-        previous = before[at]
-        put(np.union1d(at, previous[previous >= 0]))
-    return np.add.reduceat(stays, offsets[:-1], dtype=np.int64) if len(offsets) > 1 else np.zeros(0, np.int64)
+    begins, after, ends = np.ones(size, bool), np.arange(1, size + 1), np.zeros(size, bool)
+    ends[offsets[1:] - 1] = True
+
+    def taken(at: np.ndarray, rank: int) -> None:
+        symbols[at] = 512 + rank
+
+    merge_by_rank(begins, after, ends, lambda at: merges.rank(symbols[at], symbols[after[at]]), taken)
+    return np.add.reduceat(begins, offsets[:-1], dtype=np.int64) if len(offsets) > 1 else np.zeros(0, np.int64)
 
 
 def count_pieces(pieces: list[str], merges: Merges) -> np.ndarray:
@@ -227,7 +186,7 @@ def count_pieces(pieces: list[str], merges: Merges) -> np.ndarray:
     symbols[offsets[1:] - 1] += 256
     long = np.diff(offsets) > LONG_WORD
     counts = np.zeros(len(sizes), np.int64)
-    for chosen, merge in ((~long, merge_rounds), (long, merge_by_rank)):
+    for chosen, merge in ((~long, merge_rounds), (long, merge_long_words)):
         lengths = np.diff(offsets)[chosen]
         counts[chosen] = merge(symbols[ragged_range(offsets[:-1][chosen], lengths)], running_sum(lengths), merges)
     borders = running_sum(np.array([len(x) + 1 for x in pieces]))

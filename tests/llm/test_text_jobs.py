@@ -268,6 +268,8 @@ def test_pieces_equal_the_models_own(odd_documents):
     for r in piece_codec.encode_documents(odd_documents, file, and_back=True).collect():
         assert r.pieces == (None if r.text is None else own.encode(r.text)) and r.decoded == r.text
     texts = ["aaaa" * 50, "a\x00b", "   x  y ", "<0x0A></s>", "==)) \r\n{", "ab" * 2000]
+    draw = np.random.default_rng(7)
+    texts += ["".join(draw.choice(list(letters), size)) for letters in ("etaoinshrdlu", "=-_.", "的一是不了人我在有他", "aab") for size in (255, 257, 6000)]
     ids, offsets = piece_codec.encode_texts(texts, piece_codec.load_pieces(file))
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)] == own.encode(texts)
 
