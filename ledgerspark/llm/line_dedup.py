@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.graph import connected_components
-from ledgerspark.llm.near_links import PACKED_KEYS, links_in_groups, packed_by_bucket, repeated_keys
+from ledgerspark.llm.near_links import PACKED_KEYS, candidate_groups, links_in_groups, packed_by_bucket, repeated_keys
 from ledgerspark.llm.staging import Workspace
 from ledgerspark.llm.text_arrays import BYTE_CODES, LARGE_CHUNK_BYTES, character_shingles, mix, ragged_range, running_sum, span_hashes, text_chunks, window_hashes
 
@@ -102,9 +102,9 @@ def line_classes(documents: DataFrame, width: int = 8, bands: int = 16, rows_per
 
     written = lines.where("id is not null").select("id", "text")
     shared = work.land(repeated_keys(written.mapInArrow(banded, PACKED_KEYS)), "shared")
-    groups = connected_components(shared.select(F.col("id").alias("a"), F.xxhash64("key").alias("b")), work)
+    groups = candidate_groups(shared.select("id", "key"), work)
     sizes = shared.groupBy("id").agg(F.min("size").alias("size"))
-    members = work.land(sizes.join(groups.withColumnRenamed("component", "group"), "id"), "candidates")
+    members = work.land(sizes.join(groups, "id"), "candidates")
     links = links_in_groups(members.withColumn("text_id", F.col("id")), written.withColumnRenamed("id", "text_id"), lambda data, offsets: character_shingles(data, offsets, width), PERCENT)
     classes = connected_components(links, work)
 

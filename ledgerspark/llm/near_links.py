@@ -2,8 +2,9 @@
 
 1. ``repeated_keys`` keeps the keys (shingles or signature bands) that several
    sets share. Sets that could link always share one of the keys they give.
-2. Connected components over (set, key) edges gather such sets into candidate
-   groups: no link leaves its group.
+2. ``candidate_groups`` gathers sets that share keys, so that every two of them are in a
+   group together: as the connected components over (set, key) edges or, where common
+   passages chain unrelated sets into large components, as the sets of each key.
 3. ``links_in_groups`` compares the sets of a group exactly. A group beyond a
    block is cut into blocks, and each pair of blocks is a task of its own.
 """
@@ -18,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.graph import connected_components
+from ledgerspark.llm.staging import Workspace
 from ledgerspark.llm.text_arrays import mix, pack_rows, text_chunks
 
 BLOCK_SETS = 1500
@@ -84,11 +87,35 @@ def repeated_keys(packed: DataFrame) -> DataFrame:
     return packed.groupBy("bucket").applyInPandas(shared, "id long, key long, size int, sharers long")
 
 
+def candidate_groups(edges: DataFrame, work: Workspace) -> DataFrame:
+    """(id, group) such that any two sets that share a key in ``edges`` (id, key) share a group.
+
+    A component that fits a block is a group. A larger one is a group too if its sets
+    are close to each other, as copies are. Else the sets of each key are a group,
+    keys with the same sets counting once, and a set can be in several. Whichever
+    compares fewer pairs is taken. So unrelated sets that a chain of
+    common passages connects are only compared with those that they share a key with.
+    """
+    vertex = F.xxhash64("key")
+    components = connected_components(edges.select(F.col("id").alias("a"), vertex.alias("b")), work)
+    members = work.land(edges.select("id").distinct().join(components, "id"), "members")
+    large = members.groupBy("component").agg(F.count("*").cast("double").alias("sets")).where(F.col("sets") > BLOCK_SETS)
+    listed = work.land(edges.distinct().join(members.join(large, "component"), "id"), "listed")
+    lists = listed.groupBy("component", "key").agg(F.count("*").cast("double").alias("n"), F.sum(F.col("id").cast("decimal(38,0)")).alias("print")).where("n > 1")
+    lists = lists.groupBy("component", "n", "print").agg(F.min("key").alias("key"))
+    chained = lists.groupBy("component").agg(F.sum(F.col("n") * F.col("n")).alias("pairs")).join(large, "component")
+    chained = chained.where(F.col("pairs") < F.col("sets") * F.col("sets")).select("component")
+    lists = work.land(lists.join(chained, "component").select("component", "key"), "lists")
+    by_key = listed.join(lists, ["component", "key"]).select("id", F.xxhash64("component", "key").alias("group"))
+    whole = members.join(lists.select("component").distinct(), "component", "left_anti")
+    return whole.select("id", F.col("component").alias("group")).unionByName(by_key)
+
+
 def links_in_groups(members: DataFrame, texts: DataFrame, sets: Sets, percent: int) -> DataFrame:
     """(a, b) edges that connect all sets of a group linked by Jaccard similarity.
 
-    ``members`` (id, text_id, group, size) are the candidates, ``texts`` (text_id,
-    text) holds their texts, perhaps repeated and among others, and ``sets`` makes
+    ``members`` (id, text_id, group, size) are the candidates, with a row for each group
+    that a set is in, ``texts`` (text_id, text) holds their texts, perhaps repeated and among others, and ``sets`` makes
     packed sets of them. Two sets link when 100 * intersection >= percent * union. Of
     the links between compared sets a spanning forest is returned, so a group
     of thousands of copies gives thousands of rows, not millions. The larger a
@@ -97,7 +124,8 @@ def links_in_groups(members: DataFrame, texts: DataFrame, sets: Sets, percent: i
     totals = members.groupBy("group").agg(F.count("*").alias("sets"), F.sum("size").alias("items"))
     cut = F.greatest(F.ceil(F.col("sets") / BLOCK_SETS), F.ceil(F.col("items") / BLOCK_ITEMS)).cast("int")
     totals = totals.where("sets > 1").select("group", cut.alias("blocks"))
-    placed = members.join(totals, "group").select("id", "text_id", "group", "blocks", F.expr("cast(pmod(xxhash64(id), blocks) as int)").alias("block"))
+    place = F.struct("group", "blocks", F.expr("cast(pmod(xxhash64(id), blocks) as int)").alias("block"))
+    placed = members.join(totals, "group").groupBy("id", "text_id").agg(F.collect_list(place).alias("places"))  # no more than the set has keys
     # Groups of one block share tasks; as many tasks as the whole volume needs.
     packs = F.greatest(F.lit(1), F.ceil(F.sum("size") / BLOCK_ITEMS)).alias("packs")
     placed = placed.crossJoin(F.broadcast(members.agg(packs)))  # one row
@@ -108,10 +136,11 @@ def links_in_groups(members: DataFrame, texts: DataFrame, sets: Sets, percent: i
                 rows = batch.slice(first, end - first)
                 yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), pack_rows(*sets(data, offsets))], names=[*kept, "items"])
 
-    kept = ["id", "group", "blocks", "block", "packs"]
+    kept = ["id", "places", "packs"]
     # The same plan at every size; texts are shuffled once, as both steps need them by text_id.
     ready = texts.join(placed.hint("merge"), "text_id").dropDuplicates(["text_id"]).select(*kept, "text")
-    ready = ready.mapInArrow(with_sets, "id long, group long, blocks int, block int, packs long, items binary")
+    ready = ready.mapInArrow(with_sets, "id long, places array<struct<group: long, blocks: int, block: int>>, packs long, items binary")
+    ready = ready.select("id", "packs", "items", F.inline("places"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     task = F.when(F.col("blocks") == 1, F.expr("pmod(group, packs)")).otherwise(
         F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.graph import connected_components
-from ledgerspark.llm.near_links import PACKED_KEYS, links_in_groups, packed_by_bucket, repeated_keys
+from ledgerspark.llm.near_links import PACKED_KEYS, candidate_groups, links_in_groups, packed_by_bucket, repeated_keys
 from ledgerspark.llm.staging import Workspace
 from ledgerspark.llm.text_arrays import LARGE_CHUNK_BYTES, mix, running_sum, text_chunks, word_shingles
 
@@ -162,8 +162,8 @@ def _list_links(keyed: DataFrame, measured: DataFrame, width: int, top: int, wor
     needed = F.expr(f"greatest(1, cast(ceil(size * {LISTED_PERCENT} / 100) as int) - cast(floor(size * {100 - PERCENT} / 100) as int) - 1)")
     of_set = Window.partitionBy("id")  # a set has as many rows as shingles at most
     rarest = shared.withColumn("rank", F.dense_rank().over(of_set.orderBy("sharers", "key"))).withColumn("repeated", F.max("rank").over(of_set))
-    edges = rarest.where(F.col("rank") <= F.col("repeated") - needed + 1).select(F.col("id").alias("a"), F.xxhash64("key").alias("b"))
-    groups = connected_components(edges, work).withColumnRenamed("component", "group")
+    edges = work.land(rarest.where(F.col("rank") <= F.col("repeated") - needed + 1).select("id", "key"), "rarest")
+    groups = candidate_groups(edges, work)
     members = measured.groupBy("id").agg(F.min("text_id").alias("text_id"), F.min("n_shingles").alias("size")).join(groups, "id")
     members = work.land(members, "candidates")
     return links_in_groups(members, keyed.select("text_id", "text"), lambda data, offsets: word_shingles(data, offsets, width), PERCENT)

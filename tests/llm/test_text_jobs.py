@@ -90,6 +90,32 @@ def test_blocks_of_a_large_group_find_the_same_links(spark, monkeypatch):
     assert ordered(found.select("doc_id", "n_shingles", "component_id").collect()) == ordered(near_classes(rows))
 
 
+def stock_texts(count):
+    """Made-up texts of five sentences each, every sentence being in about 20 of the texts; none are alike."""
+    draw, pool = np.random.default_rng(12), count // 4
+    sentences = [" ".join(f"w{x}" for x in draw.integers(0, 10**6, 20)) for _ in range(pool)]
+    return [(i, " ".join(sentences[s] for s in draw.choice(pool, 5, replace=False)), "s") for i in range(count)]
+
+
+def test_common_sentences_cause_work_in_proportion(spark, monkeypatch):
+    """Unrelated texts that stock sentences chain together are not all compared; copies among them are found."""
+    monkeypatch.setattr(near_links, "BLOCK_SETS", 30)
+    compared, plain = [], near_links.links_in_groups
+
+    def counted(members, *rest):
+        sizes = [r["count"] for r in members.groupBy("group").count().collect()]
+        compared.append(sum(n * (n - 1) // 2 for n in sizes))
+        return plain(members, *rest)
+
+    monkeypatch.setattr(ngram_join, "links_in_groups", counted)
+    for count in (400, 1600):
+        rows = stock_texts(count)
+        rows += [(count + i, text + " and more", "s") for i, (_, text, _) in enumerate(rows[:40])]
+        found = ngram_join.shingle_classes(spark.createDataFrame(rows, COLUMNS)).collect()
+        assert {r.doc_id: r.component_id for r in found} == {i: i - count if i >= count else i for i, _, _ in rows}
+    assert compared[1] < 6 * compared[0] and compared[1] < 0.1 * 1640 * 1639 / 2, compared
+
+
 def test_frequent_keys_are_spread_and_none_is_lost(spark):
     """Chunks of sets of which most, few or none give one key; sets repeat within and across chunks."""
     buckets, everywhere, pairs, chunks = 16, 7, set(), []
