@@ -28,15 +28,16 @@ def dense_index(
     order_cols: list[str],
     out_col: str = "row_id",
     num_partitions: int | None = None,
+    land: Callable[[DataFrame, str], DataFrame] = materialise,
 ) -> DataFrame:
     """Add ``out_col``, the 1-based position of each row in ``order_cols`` order.
 
     The ordering keys should identify rows; rows equal in every key get
-    consecutive numbers in an unspecified order.
+    consecutive numbers in an unspecified order. The result reads what ``land`` stores.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialise(
+    ranged = land(
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_pid", F.spark_partition_id())

@@ -16,7 +16,7 @@ from ledgerspark.operators import rules as R
 from ledgerspark.operators.ordering import dense_index
 from ledgerspark.operators.overrides import apply_overrides, latest_overrides
 from ledgerspark.sources.csv import read_csv_text, write_csv
-from ledgerspark.sources.tables import read_table, record_version, versioned_path, write_version
+from ledgerspark.sources.tables import read_table, record_version, scratch, versioned_path, write_version
 
 ACTIVITY_COLUMNS = (
     "row_id",
@@ -320,9 +320,7 @@ def ordered_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plan's published columns numbered in (row_id, line type name) order."""
     ctx = posting_context(activity_table(spark, tables_dir))
     plan = plan_from_context(spark, ctx, rule_catalog(spark, tables_dir), table=None)
-    numbered = dense_index(plan, ["row_id", "posting_line_type_id"], out_col="seq")
-    return numbered.select(
-        "seq",
+    columns = (
         "row_id",
         "scenario_id",
         "row_category",
@@ -331,6 +329,11 @@ def ordered_output(spark: SparkSession, tables_dir: str) -> DataFrame:
         "destination_bucket",
         "destination_entity",
     )
+    with scratch(spark, "ordered_output") as land:
+        numbered = dense_index(plan.select(*columns), ["row_id", "posting_line_type_id"], out_col="seq", land=land)
+        path = write_version(numbered.select("seq", *columns), versioned_path(spark, "ordered_output"))
+    record_version(spark, "ordered_output", path)
+    return spark.read.parquet(path)
 
 
 def trace_first_row(spark: SparkSession, tables_dir: str, category: str = "BASELINE") -> DataFrame:

@@ -175,7 +175,10 @@ def clean_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense 1-based ids of cleaned activities in portfolio order."""
     acts = _acts_wide(spark, tables_dir).select(*W.ROW_KEY)
-    return dense_index_by_group(acts, W.SK, ["row_idx"])
+    with scratch(spark, "row_ids") as land:
+        path = write_version(dense_index_by_group(acts, W.SK, ["row_idx"], land=land), versioned_path(spark, "row_ids"))
+    record_version(spark, "row_ids", path)
+    return spark.read.parquet(path)
 
 
 def activity_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:

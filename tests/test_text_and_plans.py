@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import text as T
 from ledgerspark.operators.ordering import dense_index, dense_index_by_group
 from ledgerspark.plans import posting, workbooks
+from ledgerspark.sources.tables import output_root
 
 
 @pytest.mark.parametrize(
@@ -114,3 +117,13 @@ def test_rows_numbered_by_group_follow_the_whole_order(spark):
     got = dense_index_by_group(df, ["g", "s"], ["r"]).collect()
     assert [(x["g"], x["s"], x["r"]) for x in sorted(got, key=lambda x: x["row_id"])] == sorted(rows)
     assert sorted(x["row_id"] for x in got) == list(range(1, len(rows) + 1))
+
+
+def test_numbered_results_leave_no_other_copy(spark, sf001):
+    """What numbering stores on the way is gone; only the published table stays."""
+    def stored():
+        return {str(p) for pattern in ("_materialised/*/*", "_scratch/*") for p in Path(output_root(spark).removeprefix("file:")).glob(pattern)}
+
+    before = stored()
+    assert posting.ordered_output(spark, sf001).count() and workbooks.row_ids(spark, sf001).count()
+    assert stored() == before
