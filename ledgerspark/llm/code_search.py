@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.text_arrays import ragged_range
 
 SEGMENT_BITS = 16
-CODES_IN_BLOCK = 1 << 18
-QUERIES_IN_BLOCK = 1 << 12
+CODES_IN_BLOCK = 1 << 20
+QUERIES_IN_BLOCK = 1 << 16
+LOOKUP_COST = 4  # of a code met through the index, against one compared in order
 
 
 def sign_codes(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -46,30 +48,43 @@ def _flips(radius: int) -> np.ndarray:
 def search_block(queries: np.ndarray, query_ids: np.ndarray, codes: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(query, ids, distances) of the k nearest codes for each query, rows being segments.
 
-    Each segment has an index of the codes by their value. The search radius in
-    all segments grows by one bit at a time. After radius r, every code within
-    ``segments * (r + 1) - 1`` bits has been met, as one further away in each
-    segment would be further in all; so the search ends when the k-th best is
-    within that distance. Ties go to the smaller id.
+    Each segment has an index of the codes by their value. The search radius grows
+    by one bit at a time, segment after segment. When segments 0 to s are searched
+    to radius r and the others to r - 1, a code not met yet is at least
+    ``segments * r + s + 1`` bits away; so the search ends when the k-th best is
+    nearer than that. Where the next radius would look up so many codes that
+    comparing all of them is cheaper, that is done instead. Ties go to the smaller id.
     """
     segments = codes.shape[1]
     orders = [np.argsort(codes[:, s], kind="stable") for s in range(segments)]
     borders = [np.searchsorted(codes[o, s], np.arange((1 << SEGMENT_BITS) + 1)) for s, o in enumerate(orders)]
-    for query, (code, own) in enumerate(zip(queries, query_ids, strict=True)):
-        met = ids == own  # a code is no neighbour of itself
+    words, asked = (np.pad(x, ((0, 0), (0, -segments % 4))).view(np.uint64).T.copy() for x in (codes, queries))
+    for query, own in enumerate(query_ids):
+
+        def nearest(found: np.ndarray, distances: np.ndarray, rows: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+            """The best of those found and of ``rows``, or of all codes."""
+            apart = sum(np.bitwise_count((w if rows is None else w[rows]) ^ a[query]).astype(np.int32) for w, a in zip(words, asked, strict=True))
+            bound = distances[-1] if len(found) == k else apart.max(initial=0)
+            if rows is None and len(found) < k < len(ids):
+                bound = np.partition(np.where(ids == own, bound, apart), k - 1)[k - 1]
+            near = np.flatnonzero(apart <= bound)
+            rows, first = np.unique(np.r_[found, near if rows is None else rows[near]], return_index=True)
+            distances = np.r_[distances, apart[near]][first]
+            others = ids[rows] != own  # a code is no neighbour of itself
+            rows, distances = rows[others], distances[others]
+            best = np.lexsort((ids[rows], distances))[:k]
+            return rows[best], distances[best]
+
         found, distances = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for radius in range(SEGMENT_BITS + 1):
-            for s in range(segments):
-                values = code[s] ^ _flips(radius)
-                low = borders[s][values]
-                rows = orders[s][ragged_range(low, borders[s][values + 1] - low)]
-                rows = rows[~met[rows]]
-                met[rows] = True
-                found = np.r_[found, rows]
-                distances = np.r_[distances, np.bitwise_count(codes[rows] ^ code).sum(axis=1, dtype=np.int64)]
-            best = np.lexsort((ids[found], distances))[:k]
-            found, distances = found[best], distances[best]
-            if len(found) == k and distances[-1] <= segments * (radius + 1) - 1:
+        for radius, s in product(range(SEGMENT_BITS + 1), range(segments)):
+            flips = _flips(radius)
+            if LOOKUP_COST * len(flips) * (1 + len(ids) / (1 << SEGMENT_BITS)) > len(ids):
+                found, distances = nearest(found, distances, None)
+                break
+            values = queries[query, s] ^ flips
+            low = borders[s][values]
+            found, distances = nearest(found, distances, orders[s][ragged_range(low, borders[s][values + 1] - low)])
+            if len(found) == k and distances[-1] <= segments * radius + s:
                 break
         yield query, ids[found], distances
 
@@ -91,7 +106,11 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         count = max(least, -(-frame.count() // size))
         return frame.withColumn("block", F.pmod(F.xxhash64("id", "code"), F.lit(count))), count
 
-    index, code_blocks = blocks(codes, CODES_IN_BLOCK, spark.sparkContext.defaultParallelism)
+    # Of equal codes, only the k smallest ids other than the query's own can be in a result.
+    of_code = Window.partitionBy("code").orderBy("id")
+    told = codes.where("id is not null and code is not null").select("id", "code").distinct()
+    told = told.withColumn("place", F.row_number().over(of_code)).where(F.col("place") <= k + 1)
+    index, code_blocks = blocks(told, CODES_IN_BLOCK, spark.sparkContext.defaultParallelism)
     asked, query_blocks = blocks(queries, QUERIES_IN_BLOCK, 1)
 
     def across(count: int) -> Column:
@@ -104,7 +123,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         out = []
         for _, same in rows.groupby(rows["code"].str.len()):
             asks = same["asks"].to_numpy()
-            values = np.stack([np.frombuffer(c, np.uint16) for c in same["code"]]).astype(np.int64)
+            values = np.stack([np.frombuffer(c, np.uint16) for c in same["code"]])
             ids = same["id"].to_numpy()
             for query, near, distances in search_block(values[asks], ids[asks], values[~asks], ids[~asks], k):
                 out.append(pd.DataFrame({"query_id": ids[asks][query], "code": same["code"][asks].iloc[query], "neighbour_id": near, "distance": distances}))

@@ -286,6 +286,25 @@ def test_nearest_codes_equal_brute_force(spark):
     assert found == {q: sorted((int((bits[q] != bits[i]).sum()), i) for i in range(300) if i != q)[:7] for q in range(0, 300, 50)}
 
 
+def test_search_by_segments_equals_a_scan_and_looks_at_few_codes(monkeypatch):
+    """Random codes, near copies, many equal ones and ids with several codes, in a block worth an index."""
+    draw = np.random.default_rng(11)
+    codes = draw.integers(0, 1 << 16, (1 << 18, 5)).astype(np.uint16)
+    codes[:5000] = codes[0]
+    codes[5000:5400] = codes[6000:6400] ^ (1 << draw.integers(0, 16, (400, 5))).astype(np.uint16)
+    ids = draw.permutation(len(codes))
+    ids[7000:7020] = ids[6000]
+    codes[7000:7020] = codes[6000]
+    asked, looked, plain = [0, 1, *range(6000, 6040), 7000], [], code_search.ragged_range
+    monkeypatch.setattr(code_search, "ragged_range", lambda low, counts: looked.append(counts.sum()) or plain(low, counts))
+    for query, near, distances in code_search.search_block(codes[asked], ids[asked], codes, ids, 2):
+        apart = np.bitwise_count(codes ^ codes[asked[query]]).sum(axis=1, dtype=np.int64)
+        apart[ids == ids[asked[query]]] = 1000
+        best = np.lexsort((ids, apart))[:2]
+        assert near.tolist() == ids[best].tolist() and distances.tolist() == apart[best].tolist()
+    assert 0 < sum(looked) < 0.5 * len(asked) * len(codes)
+
+
 def test_pieces_equal_the_models_own(odd_documents):
     from sentencepiece import SentencePieceProcessor
 
