@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 18  # what the processor's cache holds with its working arrays
 LARGE_CHUNK_BYTES = 1 << 20  # where a step gains from many words at once
+LONG_TEXT_WORDS = 1 << 18  # shingles of a longer text are made in pieces
 CHUNK_ROWS = 4096  # a row number takes the upper 12 bits of a sort key
 HASH_BITS = 52
 HASH_MASK = np.uint64((1 << HASH_BITS) - 1)
@@ -117,7 +119,23 @@ def token_spans(breaks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the offsets of each text's words among them."""
+    """Hashes of all words in order, and the offsets of each text's words among them.
+
+    A long text is hashed in pieces that end at white space, so that the working arrays stay small.
+    """
+    if len(offsets) == 2 and len(data) > 2 * LARGE_CHUNK_BYTES:
+        cuts, end = [0], len(data)
+        while cuts[-1] < end:
+            cut = min(cuts[-1] + LARGE_CHUNK_BYTES, end)
+            while cut < end and not (gaps := SPACE[data[cut : cut + LARGE_CHUNK_BYTES]]).any():
+                cut = min(cut + LARGE_CHUNK_BYTES, end)
+            cuts.append(cut if cut == end else cut + int(gaps.argmax()))
+        found = np.concatenate([_word_hashes(data[a:b], np.array([0, b - a]))[0] for a, b in pairwise(cuts)])
+        return found, np.array([0, len(found)])
+    return _word_hashes(data, offsets)
+
+
+def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, words = token_spans(SPACE[data], offsets)
     return span_hashes(BYTE_CODES[data], starts, ends), words
 
@@ -146,6 +164,15 @@ def windows(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np
 def word_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles of ``width`` words; fewer words make one shingle."""
     words, word_offsets = word_hashes(data, offsets)
+    if len(offsets) == 2 and len(words) > 2 * LONG_TEXT_WORDS:
+        parts = (words[i : i + LONG_TEXT_WORDS + width - 1] for i in range(0, len(words) - width + 1, LONG_TEXT_WORDS))
+        found = np.sort(np.concatenate([_shingles(part, np.array([0, len(part)]), width)[0] for part in parts]))
+        found = found[np.r_[True, found[1:] != found[:-1]]]
+        return found, np.array([0, len(found)])
+    return _shingles(words, word_offsets, width)
+
+
+def _shingles(words: np.ndarray, word_offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, rows = windows(word_offsets, width)
     return distinct_by_row(span_hashes(words, starts, ends), rows)
 

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import code_search, exact_dedup, graph, language_id, line_dedup, near_links, ngram_join, piece_codec, quality, source_mixing, staging, toxicity, url_filters
+from ledgerspark.llm import code_search, exact_dedup, graph, language_id, line_dedup, near_links, ngram_join, piece_codec, quality, source_mixing, staging, text_arrays, toxicity, url_filters
 from ledgerspark.llm.staging import Workspace
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -138,6 +138,20 @@ def test_frequent_keys_are_spread_and_none_is_lost(spark):
     assert {(r["key"], r["sharers"]) for r in got} == {(k, near_links.MANY if k == everywhere else len(ids)) for k, ids in givers.items() if len(ids) > 1}
 
 
+def test_long_texts_in_pieces_have_the_same_shingles(monkeypatch):
+    """Pieces end between words, wherever these are longer than a piece or white space comes in runs."""
+    draw = np.random.default_rng(13)
+    words = ["".join(draw.choice(list("abcé "), n)) for n in draw.integers(1, 60, 400)]
+    for text in (" ".join(words), "x" * 300, " " * 300, "x " * 200 + "y" * 500, "y" * 500 + " z" * 200):
+        data = np.frombuffer(text.encode(), np.uint8)
+        whole = text_arrays.word_shingles(data, np.array([0, len(data)]), 5)
+        with monkeypatch.context() as patched:
+            patched.setattr(text_arrays, "LARGE_CHUNK_BYTES", 40)
+            patched.setattr(text_arrays, "LONG_TEXT_WORDS", 7)
+            cut = text_arrays.word_shingles(data, np.array([0, len(data)]), 5)
+        assert all(np.array_equal(a, b) for a, b in zip(whole, cut, strict=True))
+
+
 def test_one_document_of_each_class_stays(odd_documents):
     left = ngram_join.one_of_each_class(odd_documents, ngram_join.shingle_classes(odd_documents))
     assert left.columns == odd_documents.columns
