@@ -141,11 +141,6 @@ def unique_names(clean: Column) -> Column:
     return F.aggregate(clean, start, step, lambda acc: acc["out"])
 
 
-def sanitise_names(cells: Column) -> Column:
-    """Sanitise a header row and make the names unique (for a small frame or a test)."""
-    return unique_names(F.transform(cells, sanitise_name))
-
-
 def cell(cells: Column, pos: Column | int) -> Column:
     """Cell ``pos`` (1-based) of a row, null past the end or for a null position."""
     p = F.lit(pos) if isinstance(pos, int) else pos
