@@ -217,3 +217,13 @@ def test_strings_are_read_once_for_all_sheets(tmp_path):
         for found in book.sheets():
             assert list(book.rows(found.part)) == [(1, ["Activity", "2"])]
         assert opened.count("xl/sharedStrings.xml") == 1
+
+
+def test_workbooks_are_packed_by_all_tasks(spark, tmp_path):
+    """Many small workbooks spread over the cluster, however short the list of their sheets is."""
+    rows = [(f"{i}.xlsx", 1, "S", r, [str(r), None, "<&>"]) for i in range(80) for r in (1, 2)]
+    files.export_grid(spark, spark.createDataFrame(rows, files.GRID_SCHEMA), str(tmp_path / "many"))
+    packed = next((tmp_path / "many").glob("_parts-*/_files"))
+    assert len(list(packed.glob("part-*.parquet"))) == 8  # one from each of the session's shuffle partitions
+    back = files.scan_workbooks(spark, str(tmp_path / "many")).collect()
+    assert sorted((r["workbook_id"], r["row_idx"], *r["cells"]) for r in back) == sorted((r[0], r[3], r[4][0], "<&>") for r in rows)
