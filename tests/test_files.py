@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -227,3 +228,16 @@ def test_workbooks_are_packed_by_all_tasks(spark, tmp_path):
     assert len(list(packed.glob("part-*.parquet"))) == 8  # one from each of the session's shuffle partitions
     back = files.scan_workbooks(spark, str(tmp_path / "many")).collect()
     assert sorted((r["workbook_id"], r["row_idx"], *r["cells"]) for r in back) == sorted((r[0], r[3], r[4][0], "<&>") for r in rows)
+
+
+def test_a_short_sheet_is_read_once_and_a_long_one_is_not_held(tmp_path, monkeypatch):
+    cells = pa.array([["a", None, "NA"], None, ["b", None, "c"]])
+    xml = xlsx.row_fragments(pa.array([1, 2, 5]), cells)
+    xlsx.assemble_workbook(str(tmp_path / "b.xlsx"), [("S", [xml(0, 2), xml(2, 3)])])
+    for held, times in ((xlsx.HELD_BYTES, 1), (0, 2)):
+        monkeypatch.setattr(xlsx, "HELD_BYTES", held)
+        with xlsx.Workbook(str(tmp_path / "b.xlsx")) as book:
+            opened, plain = [], book.package.open
+            book.package.open = lambda name, *args: opened.append(name) or plain(name, *args)
+            assert list(book.rows("xl/worksheets/sheet1.xml")) == [(1, ["a"]), (5, ["b", "c"])]
+            assert len(opened) == times
