@@ -87,8 +87,10 @@ def dense_index_by_group(
     starts = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).join(
         F.broadcast(offsets), "_pid"
     )
+    # Numbered rows compress so well that the planner would take them for the small side and broadcast them all.
+    per_group = starts.select(*group_cols, "_before", "_offset").hint("shuffle_hash")
     return (
-        rows.join(starts.select(*group_cols, "_before", "_offset"), group_cols)
+        rows.join(per_group, group_cols)
         .withColumn(out_col, (F.col("_offset") + F.col("_before") + F.col("_local")).cast("bigint"))
         .drop("_local", "_before", "_offset")
     )

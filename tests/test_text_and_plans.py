@@ -127,3 +127,12 @@ def test_numbered_results_leave_no_other_copy(spark, sf001):
     before = stored()
     assert posting.ordered_output(spark, sf001).count() and workbooks.row_ids(spark, sf001).count()
     assert stored() == before
+
+
+def test_numbering_by_group_never_broadcasts_the_rows(spark):
+    """Rows that compress to a small file stay where they are; only the groups' starts are looked up."""
+    df = spark.range(20_000).selectExpr("id % 50 AS g", "id AS r")
+    got = dense_index_by_group(df, ["g"], ["r"])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [g" in plan and "BuildLeft" not in plan
+    assert got.where("row_id != g * 400 + (r - g) / 50 + 1").count() == 0
