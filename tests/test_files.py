@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import zipfile
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pytest
@@ -179,6 +181,29 @@ def test_target_sheets_keep_their_exact_names(spark, tables_dir):
     assert one.count() == 4 and "PartitionFilters: [isnotnull(sheet_key" in one._jdf.queryExecution().toString()
 
 
+def test_folders_of_a_schedule_stay_few_however_many_sheets_it_has(spark, tables_dir, monkeypatch):
+    monkeypatch.setattr(workbooks, "SHEET_PARTITIONS", 4)
+    names = [f"Arm {i}" for i in range(20, 60)]
+    portfolio(spark, tables_dir, names)
+    assert set(names) < {r["target_sheet"] for r in workbooks.reshape_schedule(spark, tables_dir).collect()}
+    path = latest_version(spark, "schedule")
+    fs, folder = xlsx.filesystem(path)
+    found = fs.get_file_info(xlsx.pafs.FileSelector(folder))
+    assert len([f for f in found if f.base_name.startswith("sheet_key=")]) <= 4
+    one = workbooks.read_schedule(spark, path, "Arm 33").collect()
+    assert len(one) == 4 and {r["target_sheet"] for r in one} == {"Arm 33"}
+
+
+def test_rows_are_laid_out_in_the_order_of_their_sheets(spark, tables_dir, monkeypatch):
+    """Every sheet leaves in one piece with its head first, so that an export need not shuffle it again."""
+    monkeypatch.setattr(xlsx, "MAX_ROWS", 3)
+    g = workbooks.grid(spark, portfolio(spark, tables_dir, ["Long", "Other"]))
+    laid_out = files.schedule_as_grid(workbooks.build_schedule(g, W.layout(g))).collect()
+    pieces = [(sheet, [r["row_idx"] for r in rows]) for sheet, rows in groupby(laid_out, key=itemgetter("workbook_id", "sheet_idx", "sheet_name"))]
+    assert len({sheet for sheet, _ in pieces}) == len(pieces) > 5
+    assert all(numbers == list(range(1, len(numbers) + 1)) for _, numbers in pieces)
+
+
 def test_round_trip_of_an_export(spark, tables_dir, monkeypatch):
     """A sound export matches wholly, also where a sheet is too long for the format; any change shows."""
     monkeypatch.setattr(xlsx, "MAX_ROWS", 3)
@@ -241,3 +266,53 @@ def test_a_short_sheet_is_read_once_and_a_long_one_is_not_held(tmp_path, monkeyp
             book.package.open = lambda name, *args: opened.append(name) or plain(name, *args)
             assert list(book.rows("xl/worksheets/sheet1.xml")) == [(1, ["a"]), (5, ["b", "c"])]
             assert len(opened) == times
+
+
+class CountingParser:
+    """An XML parser that counts the bytes it gets."""
+
+    def __init__(self, parser):
+        self.__dict__.update(parser=parser, size=0)
+
+    def __setattr__(self, name, value):
+        setattr(self.parser, name, value)
+
+    def Parse(self, data, last=False):
+        self.__dict__["size"] += len(data)
+        return self.parser.Parse(data, last)
+
+
+def test_rows_of_the_usual_form_need_no_parser_and_others_get_one(tmp_path, monkeypatch):
+    """Made-up rows as several programs write them: what patterns read equals what the parser reads."""
+    usual = [
+        '<row r="2" spans="1:3" x14ac:dyDescent="0.25"><c r="A2" s="4" t="s"><v>1</v></c><c r="C2" s="1"/><c r="D2"><f>1+1</f><v>2</v></c></row>',
+        '<row><c t="inlineStr"><is><t>a &amp; b &lt;c&gt; _x0041_</t></is></c><c><v>1E+05</v></c><c t="b"><v>1</v></c><c t="str"><v>NA</v></c></row>',
+        '<row r="7"/><row r="9"><c r="AB9" t="inlineStr"><is><t xml:space="preserve"> p\n </t></is></c></row>',
+    ]
+    other = [
+        '<row r="11"><c r="A11" t="inlineStr"><is><r><t>ri</t></r><r><t>ch</t></r></is></c></row>',
+        '<row r="12"><c r="A12" t="inlineStr"><is><t>&#233;\r\n</t></is></c><!-- <row r="1"><c><v>5</v></c></row> --></row>',
+        '<row r="13"> <c r="A13"><v>3</v></c> </row>',
+        '<row r="14"><c r="B14" t="inlineStr"><v>unseen</v></c><c r="C14"><v>4</v></c></row>',
+    ]
+    parsers, create = [], xlsx.expat.ParserCreate
+    monkeypatch.setattr(xlsx.expat, "ParserCreate", lambda **options: parsers.append(CountingParser(create(**options))) or parsers[-1])
+    head = f'<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="{xlsx.MAIN_NS}" xmlns:x14ac="x"><sheetData>'
+    strings = f'<sst xmlns="{xlsx.MAIN_NS}"><si><t>zero</t></si><si><t>one</t></si></sst>'
+
+    def read(rows, chunk):
+        monkeypatch.setattr(xlsx, "CHUNK", chunk)
+        with zipfile.ZipFile(tmp_path / "u.xlsx", "w") as package:
+            package.writestr("xl/worksheets/sheet1.xml", f"{head}{''.join(rows)}</sheetData><pageMargins/></worksheet>")
+            package.writestr("xl/sharedStrings.xml", strings)
+        with xlsx.Workbook(str(tmp_path / "u.xlsx")) as book:
+            return list(book.values("xl/worksheets/sheet1.xml"))
+
+    got = read(usual, 1 << 18)
+    assert got == [(2, {1: "one", 4: "2"}), (3, {1: "a & b <c> A", 2: "100000", 3: "TRUE", 4: "NA"}), (7, {}), (9, {28: " p\n "})]
+    assert parsers[-1].size < len(head) + 50
+    mixed = [row for pair in zip(usual + usual[:1], other) for row in pair]
+    by_pattern = [read(mixed, chunk) for chunk in (300, 400, 1 << 18)]
+    monkeypatch.setattr(xlsx.Workbook, "_plain_rows", lambda *_: None)
+    assert by_pattern == [read(mixed, 1 << 18)] * 3
+    assert read(usual, 1 << 18) == got
