@@ -316,3 +316,17 @@ def test_rows_of_the_usual_form_need_no_parser_and_others_get_one(tmp_path, monk
     monkeypatch.setattr(xlsx.Workbook, "_plain_rows", lambda *_: None)
     assert by_pattern == [read(mixed, 1 << 18)] * 3
     assert read(usual, 1 << 18) == got
+
+
+def test_rows_are_compressed_before_they_are_put_together(tmp_path):
+    """A sheet of several packed pieces is a sound part of its package, and packing it compresses no row again."""
+    cells = pa.array([["a", None, " b"], None, ["1"] * 30, ["é & <"]])
+    packed = xlsx.row_fragments(pa.array([1, 2, 3, 4]), cells)
+    pieces = [packed(0, 1), packed(1, 3), packed(3, 4)]
+    xlsx.assemble_workbook(str(tmp_path / "p.xlsx"), [("S", pieces), ("None", [])])
+    with zipfile.ZipFile(tmp_path / "p.xlsx") as package:
+        assert package.testzip() is None
+    assert all(piece.data in (tmp_path / "p.xlsx").read_bytes() for piece in pieces)
+    with xlsx.Workbook(str(tmp_path / "p.xlsx")) as book:
+        one, two = (dict(book.values(sheet.part)) for sheet in book.sheets())
+    assert one == {1: {1: "a", 3: " b"}, 2: {}, 3: dict.fromkeys(range(1, 31), "1"), 4: {1: "é & <"}} and two == {}
