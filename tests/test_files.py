@@ -330,3 +330,14 @@ def test_rows_are_compressed_before_they_are_put_together(tmp_path):
     with xlsx.Workbook(str(tmp_path / "p.xlsx")) as book:
         one, two = (dict(book.values(sheet.part)) for sheet in book.sheets())
     assert one == {1: {1: "a", 3: " b"}, 2: {}, 3: dict.fromkeys(range(1, 31), "1"), 4: {1: "é & <"}} and two == {}
+
+
+def test_cells_that_recur_are_taken_apart_once(tmp_path):
+    """Also where a text or a style looks like the end of a reference to the row."""
+    rows = [["x", 'size 7"', None, "y"]] * 500
+    packed = xlsx.row_fragments(pa.array(range(1, 501)), pa.array(rows))
+    xlsx.assemble_workbook(str(tmp_path / "r.xlsx"), [("S", [packed(0, 500)])])
+    xlsx._recurring_cell.cache_clear()
+    with xlsx.Workbook(str(tmp_path / "r.xlsx")) as book:
+        assert list(book.values("xl/worksheets/sheet1.xml")) == [(i, {1: "x", 2: 'size 7"', 4: "y"}) for i in range(1, 501)]
+    assert xlsx._recurring_cell.cache_info().misses < 10
