@@ -48,6 +48,13 @@ def test_visit_numbers(spark):
     assert tuple(got) == ("VISIT - 001", "VISIT - 1000")
 
 
+def test_visit_numbers_are_made_without_a_format(spark):
+    """A format string is read again for each row of a schedule, of which a visit number is made several times."""
+    got = spark.createDataFrame([(n,) for n in (9, 10, 99, 100, 999)], "n int").select(T.visit_number(F.col("n")).alias("v"))
+    assert [r["v"] for r in got.collect()] == ["VISIT - 009", "VISIT - 010", "VISIT - 099", "VISIT - 100", "VISIT - 999"]
+    assert "format_string" not in got._jdf.queryExecution().toString()
+
+
 def test_dense_index_matches_row_number(spark):
     df = spark.range(0, 5000).select(
         (F.col("id") % 37).cast("string").alias("a"), (F.col("id") * 7 % 101).alias("b")
